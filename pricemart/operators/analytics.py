@@ -15,6 +15,11 @@ from pyspark.sql.window import Window
 from pricemart.functions.scalars import MONEY
 
 
+def _mean(c: str):
+    """Mean as a double from the exact decimal sum (decimal avg keeps too few places)."""
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def day_prices(staging: DataFrame) -> DataFrame:
     """Lowest non-null shelf price per (product, batch date)."""
     return (staging.where(F.col("id").isNotNull() & F.col("pricing_now").isNotNull())
@@ -64,7 +69,7 @@ def category_weekly_price_stats(staging: DataFrame) -> DataFrame:
                  F.countDistinct("id").alias("n_products"),
                  F.min("pricing_now").cast(MONEY).alias("min_price"),
                  F.max("pricing_now").cast(MONEY).alias("max_price"),
-                 F.avg("pricing_now").cast("double").alias("mean_price")))
+                 _mean("pricing_now").alias("mean_price")))
 
 
 def specials_share_by_category(staging: DataFrame) -> DataFrame:
@@ -182,7 +187,7 @@ def price_volatility(staging: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_dates"),
                  F.min("price").cast(MONEY).alias("min_price"),
                  F.max("price").cast(MONEY).alias("max_price"),
-                 F.avg("price").cast("double").alias("mean_price"),
+                 _mean("price").alias("mean_price"),
                  F.stddev_samp(F.col("price").cast("double")).alias("stddev_price")))
 
 
@@ -193,12 +198,13 @@ def cheapest_unit_price_by_subcategory(staging: DataFrame) -> DataFrame:
                     F.col("pricing_unit_of_measure_type").alias("unit"),
                     F.col("id").alias("product_id"),
                     F.col("pricing_unit_price").cast(MONEY).alias("unit_price")))
-    mins = rows.groupBy("subcategory", "unit").agg(F.min("unit_price").alias("min_price"))
-    joined = rows.join(mins, rows["subcategory"].eqNullSafe(mins["subcategory"])
-                       & rows["unit"].eqNullSafe(mins["unit"])
-                       & (rows["unit_price"] == mins["min_price"]))
-    return (joined.where(rows["product_id"].isNotNull())
-            .select(rows["subcategory"], rows["unit"], rows["product_id"], rows["unit_price"])
+    mins = rows.groupBy(F.col("subcategory").alias("m_sub"), F.col("unit").alias("m_unit")).agg(
+        F.min("unit_price").alias("min_price"))
+    joined = rows.join(mins, F.col("subcategory").eqNullSafe(F.col("m_sub"))
+                       & F.col("unit").eqNullSafe(F.col("m_unit"))
+                       & (F.col("unit_price") == F.col("min_price")))
+    return (joined.where(F.col("product_id").isNotNull())
+            .select("subcategory", "unit", "product_id", "unit_price")
             .distinct())
 
 
@@ -279,3 +285,195 @@ def chained_price_index(staging: DataFrame, base: float = 100.0) -> DataFrame:
     """).alias("rows"))
     return folded.select(F.explode("rows").alias("r")).select(
         "r.date_extracted", "r.index_value", "r.n_matched")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_DAY_PRICES_SQL = """
+  SELECT id AS product_id, date_extracted, MIN(pricing_now) AS price
+  FROM staging_rows WHERE id IS NOT NULL AND pricing_now IS NOT NULL GROUP BY 1, 2
+"""
+
+_DATES_SQL = """
+  SELECT date_extracted, CAST(ROW_NUMBER() OVER (ORDER BY date_extracted) - 1 AS BIGINT) AS date_idx
+  FROM (SELECT DISTINCT date_extracted FROM staging_rows)
+"""
+
+LATEST_PRICE_PER_PRODUCT_SQL = """
+WITH p AS (SELECT id, date_extracted, pricing_now FROM staging_rows WHERE id IS NOT NULL AND pricing_now IS NOT NULL),
+     l AS (SELECT id, MAX(date_extracted) AS d FROM p GROUP BY id)
+SELECT p.id AS product_id, l.d AS latest_date, MIN(p.pricing_now) AS price_aud,
+       CAST(COUNT(*) AS BIGINT) AS n_sightings
+FROM p JOIN l ON p.id = l.id AND p.date_extracted = l.d GROUP BY p.id, l.d
+"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH dp AS ({_DAY_PRICES_SQL}),
+     l AS (SELECT *, LAG(date_extracted) OVER w AS prev_date, LAG(price) OVER w AS old_price
+           FROM dp WINDOW w AS (PARTITION BY product_id ORDER BY date_extracted))
+SELECT product_id, prev_date, date_extracted AS change_date, old_price, price AS new_price,
+       CAST(price - old_price AS DECIMAL(19,4)) AS delta
+FROM l WHERE prev_date IS NOT NULL AND old_price <> price
+"""
+
+CATEGORY_WEEKLY_PRICE_STATS_SQL = """
+SELECT date_extracted, merchandise_heir_category AS category, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(DISTINCT id) AS BIGINT) AS n_products, MIN(pricing_now) AS min_price,
+       MAX(pricing_now) AS max_price, CAST(AVG(pricing_now) AS DOUBLE) AS mean_price
+FROM staging_rows WHERE pricing_now IS NOT NULL GROUP BY 1, 2
+"""
+
+SPECIALS_SHARE_BY_CATEGORY_SQL = """
+SELECT date_extracted, merchandise_heir_category AS category, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE pricing_promotion_type = 'SPECIAL') AS BIGINT) AS n_special,
+       CAST(COUNT(*) FILTER (WHERE pricing_promotion_type = 'LOCKED') AS BIGINT) AS n_locked,
+       CAST(COUNT(*) FILTER (WHERE pricing_promotion_type IS NOT NULL AND pricing_special_type = 'MULTI_SAVE')
+            AS BIGINT) AS n_multi_save,
+       CAST(COUNT(pricing_promotion_type) AS DOUBLE) / COUNT(*) AS promo_share
+FROM staging_rows GROUP BY 1, 2
+"""
+
+PROMOTION_RUNS_SQL = f"""
+WITH dates AS ({_DATES_SQL}),
+     p AS (SELECT DISTINCT id AS product_id, date_extracted FROM staging_rows
+           WHERE id IS NOT NULL AND pricing_promotion_type IS NOT NULL),
+     g AS (SELECT p.product_id, p.date_extracted,
+                  d.date_idx - ROW_NUMBER() OVER (PARTITION BY p.product_id ORDER BY d.date_idx) AS grp
+           FROM p JOIN dates d USING (date_extracted))
+SELECT product_id, MIN(date_extracted) AS run_start, MAX(date_extracted) AS run_end, CAST(COUNT(*) AS INT) AS n_dates
+FROM g GROUP BY product_id, grp
+"""
+
+MULTIBUY_OFFER_GAP_SQL = """
+SELECT id AS product_id, date_extracted, pricing_multi_buy_promotion_min_quantity AS min_quantity,
+       pricing_now AS shelf_price, pricing_multi_buy_promotion_reward AS offer_price,
+       CAST(pricing_now - pricing_multi_buy_promotion_reward AS DECIMAL(19,4)) AS saving_per_item,
+       CAST((pricing_now - pricing_multi_buy_promotion_reward) * pricing_multi_buy_promotion_min_quantity
+            AS DECIMAL(30,4)) AS saving_total
+FROM staging_rows
+WHERE pricing_promotion_type IS NOT NULL AND pricing_multi_buy_promotion_min_quantity IS NOT NULL
+  AND pricing_multi_buy_promotion_reward IS NOT NULL AND pricing_now IS NOT NULL
+"""
+
+PRODUCT_PRESENCE_GAPS_SQL = """
+WITH dates AS (SELECT DISTINCT date_extracted AS d FROM staging_rows),
+     span AS (SELECT id, MIN(date_extracted) AS f, MAX(date_extracted) AS l FROM staging_rows
+              WHERE id IS NOT NULL GROUP BY id),
+     seen AS (SELECT DISTINCT id, date_extracted FROM staging_rows WHERE id IS NOT NULL)
+SELECT s.id AS product_id, d.d AS missing_date
+FROM span s JOIN dates d ON d.d > s.f AND d.d < s.l
+WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.id = s.id AND seen.date_extracted = d.d)
+"""
+
+DESCRIPTION_CHANGES_SQL = """
+WITH dd AS (SELECT id AS product_id, date_extracted, MIN(description) AS d FROM staging_rows
+            WHERE id IS NOT NULL AND description IS NOT NULL GROUP BY 1, 2),
+     l AS (SELECT *, LAG(date_extracted) OVER w AS prev_date, LAG(d) OVER w AS old
+           FROM dd WINDOW w AS (PARTITION BY product_id ORDER BY date_extracted))
+SELECT product_id, prev_date, date_extracted AS change_date, old AS old_description, d AS new_description
+FROM l WHERE prev_date IS NOT NULL AND old <> d
+"""
+
+ORPHAN_PRICE_FACTS_SQL = """
+SELECT pricing_date, CAST(COUNT(*) AS BIGINT) AS n_facts, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS n_products,
+       CAST(SUM(price_aud) AS DECIMAL(28,4)) AS orphan_price_aud
+FROM price_facts
+WHERE product_id IS NULL
+   OR product_id NOT IN (SELECT product_id FROM dim_current WHERE product_id IS NOT NULL)
+GROUP BY pricing_date
+"""
+
+STAGING_DUPLICATES_SQL = """
+WITH c AS (SELECT _id, COUNT(*) AS n FROM staging_rows GROUP BY _id HAVING COUNT(*) >= 2),
+     d AS (SELECT _id, COUNT(*) AS n FROM (SELECT DISTINCT * FROM staging_rows) GROUP BY _id)
+SELECT c._id, CAST(c.n AS BIGINT) AS n_copies, CAST(d.n AS BIGINT) AS n_distinct_rows
+FROM c JOIN d USING (_id)
+"""
+
+TOP_PRICE_INCREASES_SQL = f"""
+WITH dp AS ({_DAY_PRICES_SQL}),
+     d AS (SELECT DISTINCT date_extracted FROM staging_rows ORDER BY date_extracted DESC LIMIT 2),
+     d1 AS (SELECT MIN(date_extracted) AS v FROM d), d2 AS (SELECT MAX(date_extracted) AS v FROM d),
+     r AS (SELECT a.product_id, a.price AS old_price, b.price AS new_price,
+                  CAST(b.price - a.price AS DECIMAL(19,4)) AS increase
+           FROM dp a JOIN dp b ON a.product_id = b.product_id
+           WHERE a.date_extracted = (SELECT v FROM d1) AND b.date_extracted = (SELECT v FROM d2)
+             AND (SELECT v FROM d1) < (SELECT v FROM d2))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY increase DESC, product_id) AS INT) AS rank, product_id,
+       old_price, new_price, increase
+FROM r WHERE increase > 0 ORDER BY increase DESC, product_id LIMIT 10
+"""
+
+PRICE_VOLATILITY_SQL = f"""
+WITH dp AS ({_DAY_PRICES_SQL})
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS n_dates, MIN(price) AS min_price, MAX(price) AS max_price,
+       CAST(AVG(price) AS DOUBLE) AS mean_price, STDDEV_SAMP(CAST(price AS DOUBLE)) AS stddev_price
+FROM dp GROUP BY product_id
+"""
+
+CHEAPEST_UNIT_PRICE_BY_SUBCATEGORY_SQL = """
+WITH r AS (SELECT merchandise_heir_sub_category AS subcategory, pricing_unit_of_measure_type AS unit,
+                  id AS product_id, pricing_unit_price AS unit_price
+           FROM staging_rows
+           WHERE date_extracted = (SELECT MAX(date_extracted) FROM staging_rows)
+             AND pricing_unit_price IS NOT NULL),
+     m AS (SELECT subcategory, unit, MIN(unit_price) AS mp FROM r GROUP BY 1, 2)
+SELECT DISTINCT r.subcategory, r.unit, r.product_id, r.unit_price
+FROM r JOIN m ON r.subcategory IS NOT DISTINCT FROM m.subcategory AND r.unit IS NOT DISTINCT FROM m.unit
+             AND r.unit_price = m.mp
+WHERE r.product_id IS NOT NULL
+"""
+
+NEW_PRODUCTS_PER_BATCH_SQL = """
+WITH f AS (SELECT id, MIN(date_extracted) AS d FROM staging_rows WHERE id IS NOT NULL GROUP BY id),
+     dates AS (SELECT DISTINCT date_extracted FROM staging_rows)
+SELECT dates.date_extracted,
+       CAST((SELECT COUNT(*) FROM f WHERE f.d = dates.date_extracted) AS BIGINT) AS n_new,
+       CAST((SELECT COUNT(DISTINCT id) FROM staging_rows s WHERE s.date_extracted = dates.date_extracted) AS BIGINT)
+         AS n_seen
+FROM dates
+"""
+
+STALE_DIMENSION_PRODUCTS_SQL = """
+SELECT product_id, MAX(date_last_updated) AS last_dim_date FROM dim_current
+WHERE product_id IS NOT NULL
+  AND product_id NOT IN (SELECT id FROM staging_rows
+                         WHERE date_extracted = (SELECT MAX(date_extracted) FROM staging_rows) AND id IS NOT NULL)
+GROUP BY product_id
+"""
+
+SPONSORED_TILE_EXPOSURE_SQL = """
+WITH t AS (SELECT date_extracted, COUNT(*) AS n FROM staging_rows GROUP BY 1)
+SELECT s.date_extracted, s.id AS product_id, CAST(COUNT(*) AS BIGINT) AS n_featured,
+       CAST(COUNT(*) AS DOUBLE) / MAX(t.n) AS share
+FROM staging_rows s JOIN t USING (date_extracted) WHERE s.featured GROUP BY 1, 2
+"""
+
+COMPARABLE_TEXT_MISMATCH_SQL = """
+WITH m AS (SELECT *, regexp_extract(pricing_comparable, '^\\$([0-9]+(?:\\.[0-9]+)?) per ([0-9]+)([A-Za-z]+)$', 1) AS a,
+                  regexp_extract(pricing_comparable, '^\\$([0-9]+(?:\\.[0-9]+)?) per ([0-9]+)([A-Za-z]+)$', 3) AS u
+           FROM staging_rows
+           WHERE regexp_full_match(pricing_comparable, '\\$([0-9]+(?:\\.[0-9]+)?) per ([0-9]+)([A-Za-z]+)'))
+SELECT _id, id AS product_id, date_extracted, CAST(a AS DECIMAL(18,4)) AS shown_amount, pricing_unit_price AS unit_price
+FROM m
+WHERE CAST(a AS DECIMAL(18,4)) IS DISTINCT FROM
+        CAST(floor(abs(pricing_unit_price) * 100 + 0.5) * sign(pricing_unit_price) / 100 AS DECIMAL(18,4))
+   OR u IS DISTINCT FROM pricing_unit_of_measure_type
+"""
+
+CHAINED_PRICE_INDEX_SQL = f"""
+WITH RECURSIVE dates AS ({_DATES_SQL}),
+     dp AS (SELECT p.*, d.date_idx FROM ({_DAY_PRICES_SQL}) p JOIN dates d USING (date_extracted)),
+     links AS (SELECT c.date_idx, SUM(c.price) AS cur, SUM(p.price) AS prv, COUNT(*) AS n
+               FROM dp c JOIN dp p ON c.product_id = p.product_id AND p.date_idx = c.date_idx - 1
+               GROUP BY c.date_idx),
+     per AS (SELECT d.date_idx, d.date_extracted, COALESCE(l.n, 0) AS n,
+                    CASE WHEN d.date_idx > 0 AND l.prv IS NOT NULL AND l.prv <> 0
+                         THEN CAST(l.cur AS DOUBLE) / CAST(l.prv AS DOUBLE) ELSE 1.0 END AS link
+             FROM dates d LEFT JOIN links l USING (date_idx)),
+     chain AS (SELECT date_idx, date_extracted, n, CAST(100.0 AS DOUBLE) AS v FROM per WHERE date_idx = 0
+               UNION ALL
+               SELECT per.date_idx, per.date_extracted, per.n, chain.v * per.link
+               FROM chain JOIN per ON per.date_idx = chain.date_idx + 1)
+SELECT date_extracted, v AS index_value, CAST(n AS BIGINT) AS n_matched FROM chain
+"""

@@ -26,7 +26,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Null target keys never match a batch key, so they are always kept.
     """
     keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    kept = target.join(keys, key, "left_anti")
+    kept = target.join(keys, key, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -168,3 +168,105 @@ def weekly_totals(mart: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count("price_aud").alias("n_priced"),
                  F.sum("price_aud").cast("decimal(28,4)").alias("total_price_aud")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names). The
+# unit price is computed on integers scaled by 10,000 so that DuckDB, which
+# divides decimals as doubles, rounds halves the same way as Spark does.
+
+_MART_SQL = """
+  SELECT f.pricing_date, d.product_name, d.category AS product_category,
+         d.subcategory AS product_subcategory, f.price_aud, f.size_quantity, f.size_unit,
+         CASE WHEN f.size_quantity IS NULL OR f.size_quantity = 0 OR f.price_aud IS NULL THEN NULL
+              ELSE CAST(sign(f.price_aud) * sign(f.size_quantity) *
+                   ((2 * abs(CAST(f.price_aud * 10000 AS HUGEINT)) * 10000 + abs(CAST(f.size_quantity * 10000 AS HUGEINT)))
+                    // (2 * abs(CAST(f.size_quantity * 10000 AS HUGEINT)))) / 10000 AS DECIMAL(18,4)) END
+           AS price_aud_per_quantity_unit
+  FROM dim_current d LEFT JOIN price_facts f ON d.product_id = f.product_id
+"""
+
+MART_PRICING_SQL = _MART_SQL
+
+WEEKLY_BASKET_TOTALS_SQL = f"""
+WITH mart AS ({_MART_SQL})
+SELECT pricing_date, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(price_aud) AS BIGINT) AS n_priced,
+       CAST(SUM(price_aud) AS DECIMAL(28,4)) AS total_price_aud
+FROM mart WHERE pricing_date IS NOT NULL GROUP BY pricing_date
+"""
+
+LATEST_TOTAL_PRICE_SQL = f"""
+WITH mart AS ({_MART_SQL}), l AS (SELECT MAX(pricing_date) AS d FROM mart)
+SELECT l.d AS latest_pricing_date,
+       CAST((SELECT SUM(price_aud) FROM mart WHERE pricing_date = l.d) AS DECIMAL(28,4)) AS total_price_aud
+FROM l
+"""
+
+_CUT_DIM_SQL = """
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id
+                                 ORDER BY date_last_updated DESC, mongodb_document_id DESC) AS rn
+    FROM dim_current WHERE product_id IS NOT NULL) WHERE rn = 1
+"""
+
+MART_PRICING_BY_PRODUCT_ID_SQL = f"""
+  SELECT d.product_id, f.pricing_date, d.product_name, d.category AS product_category,
+         d.subcategory AS product_subcategory, f.price_aud, f.size_quantity, f.size_unit,
+         CASE WHEN f.size_quantity IS NULL OR f.size_quantity = 0 OR f.price_aud IS NULL THEN NULL
+              ELSE CAST(sign(f.price_aud) * sign(f.size_quantity) *
+                   ((2 * abs(CAST(f.price_aud * 10000 AS HUGEINT)) * 10000 + abs(CAST(f.size_quantity * 10000 AS HUGEINT)))
+                    // (2 * abs(CAST(f.size_quantity * 10000 AS HUGEINT)))) / 10000 AS DECIMAL(18,4)) END
+           AS price_aud_per_quantity_unit
+  FROM ({_CUT_DIM_SQL}) d LEFT JOIN price_facts f ON d.product_id = f.product_id
+"""
+
+LATEST_TOTAL_BY_PRODUCT_ID_SQL = f"""
+WITH mart AS (SELECT d.product_id, f.pricing_date, f.price_aud
+              FROM ({_CUT_DIM_SQL}) d LEFT JOIN price_facts f ON d.product_id = f.product_id),
+     l AS (SELECT MAX(pricing_date) AS d FROM mart)
+SELECT l.d AS latest_pricing_date,
+       CAST((SELECT SUM(price_aud) FROM mart WHERE pricing_date = l.d) AS DECIMAL(28,4)) AS total_price_aud,
+       CAST((SELECT COUNT(DISTINCT product_id) FROM mart WHERE pricing_date = l.d AND price_aud IS NOT NULL) AS BIGINT)
+         AS n_products
+FROM l
+"""
+
+DIM_PRODUCTS_SQL = """
+SELECT id AS product_id, name AS product_name, description, merchandise_heir_category_group AS fruit_or_veg,
+       merchandise_heir_category AS category, merchandise_heir_sub_category AS subcategory,
+       merchandise_heir_class_name AS detail, date_extracted AS date_last_updated, _id AS mongodb_document_id
+FROM staging_rows WHERE date_extracted = (SELECT MAX(date_extracted) FROM staging_rows)
+"""
+
+_KEY_SQL = ("md5(concat_ws('-', coalesce(CAST(id AS VARCHAR), ''), coalesce(_id, ''), "
+            "coalesce(strftime(date_extracted, '%Y-%m-%d'), '')))")
+
+FCT_PRICES_SQL = f"""
+SELECT {_KEY_SQL} AS price_surrogate_key, id AS product_id, pricing_now AS price_aud,
+       CASE WHEN regexp_full_match(size, '[0-9]*\\.?[0-9]*') AND regexp_matches(size, '[0-9]')
+            THEN TRY_CAST(regexp_replace(size, '[^0-9]', '', 'g') AS DECIMAL(18,4)) END AS size_quantity,
+       trim(regexp_replace(size, '[0-9]', '', 'g'), ' ') AS size_unit,
+       pricing_unit_price AS standard_pricing_price_aud, pricing_unit_of_measure_type AS standard_pricing_unit,
+       pricing_comparable AS check_for_standard_pricing_units_aud, date_extracted AS pricing_date,
+       _id AS mongodb_document_id
+FROM staging_rows
+"""
+
+FCT_SPECIALS_SQL = f"""
+SELECT {_KEY_SQL} AS product_on_special_surrogate_key, id AS product_id,
+       pricing_multi_buy_promotion_id AS special_id, pricing_offer_description AS special_description,
+       pricing_promotion_description AS special_end_date_text, pricing_online_special AS has_online_special,
+       pricing_promotion_type AS special_type, pricing_special_type AS special_subtype,
+       pricing_multi_buy_promotion_min_quantity AS min_purchase_quantity,
+       pricing_multi_buy_promotion_reward AS savings, date_extracted, _id AS mongodb_document_id
+FROM staging_rows WHERE pricing_promotion_type IS NOT NULL
+"""
+
+MART_SPECIALS_SQL = """
+SELECT s.date_extracted, d.product_name, d.category AS product_category, d.subcategory AS product_subcategory,
+       s.pricing_multi_buy_promotion_id AS special_id, s.pricing_offer_description AS special_description,
+       s.pricing_promotion_description AS special_end_date_text, s.pricing_promotion_type AS special_type,
+       s.pricing_special_type AS special_subtype, s.pricing_multi_buy_promotion_min_quantity AS min_purchase_quantity,
+       s.pricing_multi_buy_promotion_reward AS savings
+FROM dim_current d RIGHT JOIN (SELECT * FROM staging_rows WHERE pricing_promotion_type IS NOT NULL) s
+  ON d.product_id = s.id
+"""

@@ -134,8 +134,7 @@ def ingest_listing_pages(spark: SparkSession, listings: DataFrame, pages: DataFr
     _gate_or_raise(C.path_census(docs), contract, fail_on_new)
     overrides = {"_id": F.col("doc_id"), "date_extracted": F.col("date_extracted").cast("string")}
     _violations_or_raise(docs, contract, ["line_id", "batch_date"])
-    flat = N.flatten_documents(docs, [r["column_path"] for r in contract], keep=["doc_id", "date_extracted"],
-                               overrides=overrides)
+    flat = N.flatten_documents(docs, [r["column_path"] for r in contract], overrides=overrides)
     staging = N.cast_declared_types(flat, contract)
     wh.staging.write(staging)
     return wh.staging.read()
