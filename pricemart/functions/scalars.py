@@ -71,3 +71,21 @@ def unit_price(price: Column | str, quantity: Column | str) -> Column:
 def midnight(d: Column | str) -> Column:
     """A date as a timestamp without time zone at 00:00."""
     return _col(d).cast("timestamp_ntz")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+SIZE_PARSE_MODES_SQL = """
+SELECT size,
+       CASE WHEN regexp_full_match(size, '[0-9]*\\.?[0-9]*') AND regexp_matches(size, '[0-9]')
+            THEN TRY_CAST(regexp_replace(size, '[^0-9]', '', 'g') AS DECIMAL(18,4)) END AS quantity_guarded,
+       CASE WHEN regexp_matches(size, '[0-9]')
+            THEN TRY_CAST(regexp_replace(size, '[^0-9]', '', 'g') AS DECIMAL(18,4)) END AS quantity_digits,
+       CASE WHEN regexp_matches(size, '[0-9]')
+            THEN TRY_CAST(regexp_extract(size, '[0-9]+(\\.[0-9]+)?', 0) AS DECIMAL(18,4)) END AS quantity_decimal,
+       trim(regexp_replace(size, '[0-9]', '', 'g'), ' ') AS size_unit,
+       trim(regexp_replace(regexp_replace(size, '^([^0-9]*)[0-9]+(\\.[0-9]+)?', '\\1'), '[0-9]', '', 'g'), ' ')
+         AS size_unit_decimal,
+       CAST(COUNT(*) AS BIGINT) AS n_rows
+FROM staging_rows WHERE size IS NOT NULL GROUP BY size
+"""

@@ -158,3 +158,81 @@ def enforce_checks(exist_rows: list, type_rows: list) -> None:
     wrong = [f'{r["column_path"]} ({r["actual_type"]})' for r in type_rows if not r["ok"]]
     if missing or wrong:
         raise SchemaGateError(f"staging checks failed: missing {missing}, wrong type {wrong}")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_CENSUS_SQL = """
+  WITH RECURSIVE docs AS (
+      SELECT line_id, batch_date, CAST(body AS JSON) AS j FROM doc_exports
+      WHERE starts_with(body, '{') AND COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)),
+    walk(line_id, batch_date, path, j) AS (
+      SELECT d.line_id, d.batch_date, t.k, json_extract(d.j, '$."' || t.k || '"')
+      FROM docs d, unnest(json_keys(d.j)) AS t(k)
+      UNION ALL
+      SELECT w.line_id, w.batch_date, w.path || '.' || t.k, json_extract(w.j, '$."' || t.k || '"')
+      FROM walk w, unnest(json_keys(w.j)) AS t(k)
+      WHERE w.path <> '_id' AND json_type(w.j) = 'OBJECT')
+  SELECT batch_date, path AS column_path, CAST(COUNT(DISTINCT line_id) AS BIGINT) AS n_documents
+  FROM walk
+  WHERE path = '_id' OR json_type(j) <> 'OBJECT' OR len(json_keys(j)) = 0
+  GROUP BY 1, 2
+"""
+
+PATH_CENSUS_SQL = _CENSUS_SQL
+
+_MISSING_SQL = f"""
+  WITH census AS ({_CENSUS_SQL}),
+       b AS (SELECT DISTINCT batch_date FROM census),
+       req AS (SELECT column_path FROM expected_columns
+               WHERE NOT optional AND column_path NOT IN ('_id', 'date_extracted'))
+  SELECT b.batch_date, req.column_path FROM b CROSS JOIN req
+  WHERE NOT EXISTS (SELECT 1 FROM census c WHERE c.batch_date = b.batch_date AND c.column_path = req.column_path)
+"""
+
+DRIFT_MISSING_COLUMNS_SQL = _MISSING_SQL
+
+_NEW_SQL = f"""
+  WITH census AS ({_CENSUS_SQL})
+  SELECT batch_date, column_path, n_documents FROM census
+  WHERE column_path <> '_id' AND column_path NOT IN (SELECT column_path FROM expected_columns)
+"""
+
+DRIFT_NEW_COLUMNS_SQL = _NEW_SQL
+
+SCHEMA_GATE_SQL = f"""
+WITH census AS ({_CENSUS_SQL}),
+     m AS (SELECT batch_date, COUNT(*) AS n FROM ({_MISSING_SQL}) GROUP BY 1),
+     n AS (SELECT batch_date, COUNT(*) AS n FROM ({_NEW_SQL}) GROUP BY 1)
+SELECT b.batch_date, CAST(COALESCE(m.n, 0) AS BIGINT) AS n_missing, CAST(COALESCE(n.n, 0) AS BIGINT) AS n_new,
+       COALESCE(m.n, 0) = 0 AS passed
+FROM (SELECT DISTINCT batch_date FROM census) b LEFT JOIN m USING (batch_date) LEFT JOIN n USING (batch_date)
+"""
+
+_SNAKE_SQL = "lower(regexp_replace(replace(column_path, '.', '_'), '([A-Z])', '_\\1', 'g'))"
+
+_STAGING_TYPES_SQL = """
+  SELECT column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'SMALLINT' THEN 'smallint'
+                        WHEN 'TINYINT' THEN 'tinyint' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                        WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns WHERE table_name = 'staging_rows'
+"""
+
+EXPECT_COLUMNS_EXIST_SQL = f"""
+SELECT e.column_path, s.column_name IS NOT NULL AS "exists"
+FROM expected_columns e LEFT JOIN ({_STAGING_TYPES_SQL}) s ON s.column_name = {_SNAKE_SQL.replace('column_path', 'e.column_path')}
+WHERE e.must_exist
+"""
+
+EXPECT_COLUMN_TYPES_SQL = f"""
+SELECT e.column_path, e.type_test, s.actual_type,
+       COALESCE(CASE e.type_test
+         WHEN 'integer' THEN s.actual_type IN ('tinyint', 'smallint', 'int', 'bigint')
+         WHEN 'numeric' THEN starts_with(s.actual_type, 'decimal')
+         WHEN 'boolean' THEN s.actual_type = 'boolean'
+         WHEN 'date' THEN s.actual_type = 'date' END, false) AS ok
+FROM expected_columns e LEFT JOIN ({_STAGING_TYPES_SQL}) s ON s.column_name = {_SNAKE_SQL.replace('column_path', 'e.column_path')}
+WHERE e.type_test IS NOT NULL
+"""

@@ -135,3 +135,76 @@ def land_documents(pages: DataFrame, batch_date, pattern: str = FRAGMENT_PATTERN
         F.lit(batch_date).cast("date").alias("date_extracted"),
         document_id(batch_date, F.col("capture_id"), F.col("fragment_no")).alias("doc_id"),
         "document")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names). DuckDB's
+# RE2 engine reads the fragment pattern the same way as Java's.
+
+_PATTERN_SQL = "'" + FRAGMENT_PATTERN.replace("'", "''") + "'"
+
+_VALID_SQL = "(starts_with({0}, '{{') AND COALESCE(CASE WHEN json_valid({0}) THEN json_type({0}) = 'OBJECT' END, false))"
+
+_ID_SQL = """CASE json_type({0}, '$.id')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string({0}, '$.id') AS INTEGER)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string({0}, '$.id') AS INTEGER)
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string({0}, '$.id'), '-?[0-9]+')
+                               THEN TRY_CAST(json_extract_string({0}, '$.id') AS INTEGER) END END"""
+
+_CAPTURES_SQL = f"""
+  SELECT *, COALESCE(http_status = 200, false) AND html IS NOT NULL AS usable,
+         COALESCE(len(regexp_extract_all(html, {_PATTERN_SQL}, 0)), 0) AS n,
+         ROW_NUMBER() OVER (PARTITION BY listing_id, date_extracted, page_no
+                            ORDER BY COALESCE(http_status = 200, false) AND html IS NOT NULL DESC,
+                                     captured_at DESC, capture_id DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY listing_id, date_extracted, page_no) AS n_captures
+  FROM listing_pages
+"""
+
+CHOOSE_PAGE_CAPTURE_SQL = f"""
+SELECT listing_id, date_extracted, page_no, capture_id, usable, CAST(n_captures AS BIGINT) AS n_captures
+FROM ({_CAPTURES_SQL}) WHERE rn = 1
+"""
+
+EXTRACT_FRAGMENTS_SQL = f"""
+WITH m AS (SELECT capture_id, regexp_extract_all(html, {_PATTERN_SQL}, 0) AS f
+           FROM listing_pages WHERE html IS NOT NULL)
+SELECT capture_id, CAST(i AS INT) AS fragment_no, f[i] AS fragment FROM m, generate_series(1, len(f)) AS g(i)
+"""
+
+_KEPT_SQL = f"""
+  WITH ch AS (SELECT * FROM ({_CAPTURES_SQL}) WHERE rn = 1),
+       keys AS (SELECT listing_id, date_extracted, MAX(page_no) AS mx FROM ch GROUP BY 1, 2),
+       stop AS (SELECT k.listing_id, k.date_extracted, MIN(g.p) AS s
+                FROM keys k, generate_series(1, GREATEST(k.mx, 0) + 1) AS g(p)
+                WHERE NOT EXISTS (SELECT 1 FROM ch c WHERE c.listing_id = k.listing_id
+                                  AND c.date_extracted = k.date_extracted AND c.page_no = g.p AND c.n > 0)
+                GROUP BY 1, 2)
+  SELECT ch.* FROM ch JOIN stop USING (listing_id, date_extracted) WHERE ch.page_no >= 1 AND ch.page_no < stop.s
+"""
+
+PAGINATION_CUTOFF_SQL = f"""
+SELECT listing_id, date_extracted, page_no, capture_id, CAST(n AS INT) AS n_fragments FROM ({_KEPT_SQL})
+"""
+
+PARSE_FRAGMENTS_SQL = f"""
+WITH f AS ({EXTRACT_FRAGMENTS_SQL})
+SELECT capture_id, fragment_no, {_VALID_SQL.format('fragment')} AS valid,
+       CASE WHEN {_VALID_SQL.format('fragment')} THEN {_ID_SQL.format('fragment')} END AS product_id
+FROM f
+"""
+
+PAGE_YIELD_REPORT_SQL = f"""
+WITH kept AS ({_KEPT_SQL}),
+     frag AS (SELECT k.listing_id, k.date_extracted, u.f
+              FROM kept k, unnest(regexp_extract_all(k.html, {_PATTERN_SQL}, 0)) AS u(f)),
+     ks AS (SELECT listing_id, date_extracted, COUNT(*) AS n_kept FROM kept GROUP BY 1, 2),
+     fs AS (SELECT listing_id, date_extracted, COUNT(*) AS n_fragments,
+                   COUNT(*) FILTER (WHERE {_VALID_SQL.format('f')}) AS n_valid FROM frag GROUP BY 1, 2),
+     base AS (SELECT listing_id, date_extracted, COUNT(*) AS n_captures, COUNT(DISTINCT page_no) AS n_pages,
+                     MAX(captured_at) AS last_captured_at FROM listing_pages GROUP BY 1, 2)
+SELECT b.listing_id, b.date_extracted, CAST(b.n_captures AS BIGINT) AS n_captures, CAST(b.n_pages AS BIGINT) AS n_pages,
+       CAST(COALESCE(ks.n_kept, 0) AS BIGINT) AS n_kept, CAST(COALESCE(fs.n_fragments, 0) AS BIGINT) AS n_fragments,
+       CAST(COALESCE(fs.n_valid, 0) AS BIGINT) AS n_valid,
+       CAST(COALESCE(fs.n_fragments, 0) - COALESCE(fs.n_valid, 0) AS BIGINT) AS n_rejected, b.last_captured_at
+FROM base b LEFT JOIN ks USING (listing_id, date_extracted) LEFT JOIN fs USING (listing_id, date_extracted)
+"""

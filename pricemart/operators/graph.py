@@ -48,3 +48,16 @@ def product_identity_groups(staging: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("product_id"), F.col("label").alias("group_id"), "group_size")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the
+# transitive closure of "shares a description", fine for small inputs.
+
+PRODUCT_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+    SELECT DISTINCT a.id AS x, b.id AS y FROM staging_rows a JOIN staging_rows b ON a.description = b.description
+    WHERE a.id IS NOT NULL AND b.id IS NOT NULL
+    UNION SELECT DISTINCT id, id FROM staging_rows WHERE id IS NOT NULL),
+  r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x)
+SELECT x AS product_id, MIN(y) AS group_id, CAST(COUNT(DISTINCT y) AS BIGINT) AS group_size FROM r GROUP BY x
+"""

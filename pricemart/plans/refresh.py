@@ -169,3 +169,38 @@ def weekly_refresh(spark: SparkSession, *, listings: DataFrame, pages: DataFrame
     n_rows = staging.count()
     return result.select("batch_date", F.lit(n_rows).cast("bigint").alias("n_staging_rows"),
                          "latest_pricing_date", "total_price_aud")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_MART_TOTAL_SQL = """
+  l AS (SELECT MAX(pricing_date) AS m FROM mart),
+  t AS (SELECT l.m AS latest_pricing_date,
+               CAST((SELECT SUM(price_aud) FROM mart WHERE pricing_date = l.m) AS DECIMAL(28,4)) AS total
+        FROM l)
+"""
+
+PUBLISH_LATEST_TOTAL_SQL = f"""
+WITH mart AS (SELECT f.pricing_date, f.price_aud FROM dim_current d LEFT JOIN price_facts f
+              ON d.product_id = f.product_id),
+{_MART_TOTAL_SQL}
+SELECT metric, value, updated_at FROM metric_values
+WHERE metric <> 'current_weekly_price_all_items' OR (SELECT total FROM t) IS NULL
+UNION ALL
+SELECT 'current_weekly_price_all_items', CAST(total AS DECIMAL(18,4)), TIMESTAMP '2025-01-01 00:00:00'
+FROM t WHERE total IS NOT NULL
+"""
+
+REFRESH_MODELS_SQL = f"""
+WITH bd AS (SELECT MAX(date_extracted) AS d FROM staging_rows),
+     b AS (SELECT * FROM staging_rows WHERE date_extracted = (SELECT d FROM bd)),
+     dim AS (SELECT product_id FROM dim_current
+             WHERE description IS NULL OR description NOT IN (SELECT description FROM b WHERE description IS NOT NULL)
+             UNION ALL SELECT id FROM b),
+     facts AS (SELECT product_id, pricing_date, price_aud FROM price_facts
+               WHERE pricing_date IS DISTINCT FROM (SELECT d FROM bd)
+               UNION ALL SELECT id, date_extracted, pricing_now FROM b),
+     mart AS (SELECT f.pricing_date, f.price_aud FROM dim LEFT JOIN facts f ON dim.product_id = f.product_id),
+{_MART_TOTAL_SQL}
+SELECT (SELECT d FROM bd) AS batch_date, latest_pricing_date, total AS total_price_aud FROM t
+"""

@@ -39,3 +39,34 @@ def export_duplicate_documents(exports: DataFrame) -> DataFrame:
                  F.countDistinct("batch_date").alias("n_batches"),
                  (F.min("body") == F.max("body")).alias("identical"))
             .where(F.col("n_lines") >= 2))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_SCAN_SQL = """
+  SELECT *,
+    CASE WHEN v THEN CASE json_type(body, '$._id')
+        WHEN 'OBJECT' THEN CASE WHEN json_type(body, '$._id."$oid"') = 'VARCHAR'
+                                THEN json_extract_string(body, '$._id."$oid"') END
+        WHEN 'VARCHAR' THEN json_extract_string(body, '$._id') END END AS doc_id,
+    CASE WHEN v THEN CASE json_type(body, '$.id')
+        WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(body, '$.id') AS INTEGER)
+        WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(body, '$.id') AS INTEGER)
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.id'), '-?[0-9]+')
+                                 THEN TRY_CAST(json_extract_string(body, '$.id') AS INTEGER) END END END AS product_id,
+    CASE WHEN v AND json_type(body, '$.date_extracted') = 'VARCHAR'
+         THEN json_extract_string(body, '$.date_extracted') END AS date_text
+  FROM (SELECT *, starts_with(body, '{') AND COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END,
+                                                      false) AS v
+        FROM doc_exports)
+"""
+
+EXPORT_DOCUMENT_SCAN_SQL = f"""
+SELECT line_id, batch_date, v AS valid, doc_id, product_id, date_text FROM ({_SCAN_SQL})
+"""
+
+EXPORT_DUPLICATE_DOCUMENTS_SQL = f"""
+SELECT doc_id, CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(COUNT(DISTINCT batch_date) AS BIGINT) AS n_batches,
+       MIN(body) = MAX(body) AS identical
+FROM ({_SCAN_SQL}) WHERE v AND doc_id IS NOT NULL GROUP BY doc_id HAVING COUNT(*) >= 2
+"""

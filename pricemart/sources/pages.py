@@ -37,3 +37,17 @@ def late_captures(pages: DataFrame) -> DataFrame:
     return (pages.where(days > 0)
             .select("capture_id", "listing_id", "date_extracted", "page_no",
                     days.cast("int").alias("days_late")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+PAGE_MANIFEST_SQL = """
+SELECT listing_id, CAST(p AS INT) AS page_no, base_url || path || page_param || CAST(p AS VARCHAR) AS url
+FROM listings, generate_series(1, COALESCE(max_page, 30)) AS g(p)
+"""
+
+LATE_CAPTURES_SQL = """
+SELECT capture_id, listing_id, date_extracted, page_no,
+       CAST(date_diff('day', date_extracted, CAST(captured_at AS DATE)) AS INT) AS days_late
+FROM listing_pages WHERE CAST(captured_at AS DATE) > date_extracted
+"""

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import pytest
 
+from pricemart.functions import scalars as SC
 from pricemart.operators import analytics as A
+from pricemart.operators import contracts as C
+from pricemart.operators import extract as X
+from pricemart.operators import graph as G
+from pricemart.operators import incremental as I
 from pricemart.operators import models as M
 from pricemart.plans import jobs
+from pricemart.plans import refresh as R
+from pricemart.sources import exports as E
+from pricemart.sources import pages as P
 from tests.conftest import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -39,6 +47,29 @@ CASES = {
     "sponsored_tile_exposure": (jobs.sponsored_tile_exposure, A.SPONSORED_TILE_EXPOSURE_SQL),
     "comparable_text_mismatch": (jobs.comparable_text_mismatch, A.COMPARABLE_TEXT_MISMATCH_SQL),
     "chained_price_index": (jobs.chained_price_index, A.CHAINED_PRICE_INDEX_SQL),
+    "size_parse_modes": (jobs.size_parse_modes, SC.SIZE_PARSE_MODES_SQL),
+    "page_manifest": (jobs.page_manifest, P.PAGE_MANIFEST_SQL),
+    "late_captures": (jobs.late_captures, P.LATE_CAPTURES_SQL),
+    "choose_page_capture": (jobs.choose_page_capture, X.CHOOSE_PAGE_CAPTURE_SQL),
+    "extract_fragments": (jobs.extract_fragments, X.EXTRACT_FRAGMENTS_SQL),
+    "pagination_cutoff": (jobs.pagination_cutoff, X.PAGINATION_CUTOFF_SQL),
+    "parse_fragments": (jobs.parse_fragments, X.PARSE_FRAGMENTS_SQL),
+    "page_yield_report": (jobs.page_yield_report, X.PAGE_YIELD_REPORT_SQL),
+    "export_document_scan": (jobs.export_document_scan, E.EXPORT_DOCUMENT_SCAN_SQL),
+    "export_duplicate_documents": (jobs.export_duplicate_documents, E.EXPORT_DUPLICATE_DOCUMENTS_SQL),
+    "path_census": (jobs.path_census, C.PATH_CENSUS_SQL),
+    "drift_missing_columns": (jobs.drift_missing_columns, C.DRIFT_MISSING_COLUMNS_SQL),
+    "drift_new_columns": (jobs.drift_new_columns, C.DRIFT_NEW_COLUMNS_SQL),
+    "schema_gate": (jobs.schema_gate, C.SCHEMA_GATE_SQL),
+    "expect_columns_exist": (jobs.expect_columns_exist, C.EXPECT_COLUMNS_EXIST_SQL),
+    "expect_column_types": (jobs.expect_column_types, C.EXPECT_COLUMN_TYPES_SQL),
+    "replay_batches": (jobs.replay_batches, I.REPLAY_BATCHES_SQL),
+    "dim_merge_by_description": (jobs.dim_merge_by_description, I.DIM_MERGE_BY_DESCRIPTION_SQL),
+    "price_facts_replace_by_date": (jobs.price_facts_replace_by_date, I.PRICE_FACTS_REPLACE_BY_DATE_SQL),
+    "scd2_hard_deletes": (jobs.scd2_hard_deletes, I.SCD2_HARD_DELETES_SQL),
+    "publish_latest_total": (jobs.publish_latest_total, R.PUBLISH_LATEST_TOTAL_SQL),
+    "refresh_models": (jobs.refresh_models, R.REFRESH_MODELS_SQL),
+    "product_identity_groups": (jobs.product_identity_groups, G.PRODUCT_IDENTITY_GROUPS_SQL),
 }
 
 
