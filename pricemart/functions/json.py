@@ -24,14 +24,13 @@ def single_object(text: Column) -> Column:
     the object's opening brace.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_JSON)))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    # a text that parses and starts with "{" holds an object as its first value
     ok = (
         text.startswith("{")
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-        & F.schema_of_variant(first).startswith("OBJECT")
     )
-    return F.when(ok, first)
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def get(v: Column, path: str) -> Column:
@@ -63,5 +62,38 @@ def as_text(v: Column) -> Column:
     return F.when(type_name(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def is_object(v: Column) -> Column:
-    return type_name(v).startswith("OBJECT")
+def as_object_map(v: Column) -> Column:
+    """The object's members as a map, or null when the value is not an object."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def struct_type_of_paths(paths: list[str]) -> str:
+    """A nested struct type with a string leaf for every dotted path.
+
+    Reading a document with ``try_variant_get(doc, "$", <this type>)``
+    extracts every path in one pass: strings as their text, numbers and
+    booleans as their JSON text, arrays and objects as JSON text, JSON null
+    and absent keys as null.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+            if not isinstance(node, dict):
+                raise ValueError(f"path {path!r} nests below a leaf")
+        node.setdefault(parts[-1], None)
+
+    def render(node: dict) -> str:
+        fields = [f"`{k}`:" + ("string" if v is None else render(v)) for k, v in node.items()]
+        return "struct<" + ",".join(fields) + ">"
+
+    return render(tree)
+
+
+def field(struct_col: Column, path: str) -> Column:
+    c = struct_col
+    for part in path.split("."):
+        c = c.getField(part)
+    return c

@@ -26,49 +26,40 @@ class SchemaGateError(ValueError):
     """A batch failed a contract check; nothing was written for it."""
 
 
-def document_paths(docs: DataFrame, keep: list[str], max_depth: int = 64) -> DataFrame:
+def document_paths(docs: DataFrame, keep: list[str], max_depth: int = 8) -> DataFrame:
     """Every dotted key path of each document, with arrays and scalars as leaves.
 
     An object-valued key yields its children's paths, or itself when the
-    object is empty. ``_id`` is a single path whatever its form.
+    object is empty. ``_id`` is a single path whatever its form. The levels
+    are a chain of ``explode_outer`` over object members, so each document
+    is parsed once and the plan has no unions; a document nesting deeper
+    than ``max_depth`` fails the job instead of being cut short.
     """
-    def children(frame: DataFrame) -> DataFrame:
-        entries = F.explode(F.try_variant_get(F.col("value"), "$", _OBJECT_MAP))
-        return (frame.select(*keep, "prefix", entries.alias("key", "child"))
-                .select(*keep,
-                        F.when(F.col("prefix").isNull(), F.col("key"))
-                        .otherwise(F.concat(F.col("prefix"), F.lit("."), F.col("key"))).alias("path"),
-                        F.col("child").alias("value")))
-
-    top = docs.select(*keep, F.lit(None).cast("string").alias("prefix"), F.col("document").alias("value"))
-    level = children(top)
-    opens = (F.col("path") != "_id") & J.is_object(F.col("value")) & (J.type_name(F.col("value")) != "OBJECT<>")
-    leaves = [level.where(~opens | F.col("value").isNull()).select(*keep, "path")]
-    frontier = level.where(opens).select(*keep, F.col("path").alias("prefix"), "value")
-    # Each level is checked with isEmpty, which stops at the first row found;
-    # only the last, empty level reads the whole input.
-    for _ in range(max_depth):
-        if frontier.isEmpty():
+    keys = [f"_k{i}" for i in range(1, max_depth + 1)]
+    df = docs.select(*keep, F.explode(J.as_object_map(F.col("document"))).alias(keys[0], "_v"))
+    for i in range(1, max_depth + 1):
+        members = J.as_object_map(F.col("_v"))
+        # only a chain that is still descending opens its value; the top-level _id is a leaf
+        opens = members.isNotNull() & (F.size(members) > 0) & F.col(keys[i - 1]).isNotNull()
+        if i == 1:
+            opens = opens & (F.col(keys[0]) != "_id")
+        df = df.withColumn("_m", F.when(opens, members))
+        if i == max_depth:
             break
-        level = children(frontier)
-        opens = J.is_object(F.col("value")) & (J.type_name(F.col("value")) != "OBJECT<>")
-        leaves.append(level.where(~opens | F.col("value").isNull()).select(*keep, "path"))
-        frontier = level.where(opens).select(*keep, F.col("path").alias("prefix"), "value")
-    else:
-        raise ValueError(f"documents nest deeper than {max_depth} levels")
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out
+        df = (df.select(*keep, *keys[:i], F.explode_outer("_m").alias(keys[i], "_next"), "_v")
+              .select(*keep, *keys[:i + 1],
+                      F.coalesce(F.col("_next"), F.when(F.col(keys[i]).isNull(), F.col("_v"))).alias("_v")))
+    path = F.when(F.col("_m").isNotNull(),
+                  F.raise_error(F.lit(f"documents nest deeper than {max_depth} levels"))) \
+        .otherwise(F.concat_ws(".", *[F.col(k) for k in keys]))
+    return df.select(*keep, path.alias("path"))
 
 
 def path_census(valid_docs: DataFrame) -> DataFrame:
     """Valid documents holding each path, per batch."""
-    paths = document_paths(valid_docs.select("batch_date", "line_id", "document"),
-                                   ["batch_date", "line_id"])
-    census = (paths.groupBy("batch_date", F.col("path").alias("column_path"))
-              .agg(F.count(F.lit(1)).alias("n_documents")))
-    return census
+    paths = document_paths(valid_docs.select("batch_date", "line_id", "document"), ["batch_date", "line_id"])
+    return (paths.groupBy("batch_date", F.col("path").alias("column_path"))
+            .agg(F.count(F.lit(1)).alias("n_documents")))
 
 
 def _required_paths(contract: list) -> list[str]:

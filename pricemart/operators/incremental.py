@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -102,65 +101,59 @@ def hard_deletes(history: DataFrame, dim: DataFrame, as_of) -> DataFrame:
                     F.lit(as_of).cast("timestamp_ntz").alias("closed_at")))
 
 
-_REPLAY_SCHEMA = (
-    "product_id int, product_name string, description string, fruit_or_veg string, category string, "
-    "subcategory string, detail string, date_last_updated date, mongodb_document_id string, "
-    "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")
-
-
-def replay_snapshot_history(dim_rows: DataFrame, batch_dates: list) -> DataFrame:
+def replay_snapshot_history(dim_rows: DataFrame, batch_dates: DataFrame) -> DataFrame:
     """Type-2 history rebuilt from empty by snapshotting after every batch.
 
     The dimension after batch d holds a row dated t with description s
-    exactly for d in [t, next date on which s is seen). Rows are first
-    reduced to one per (product, description, date) -- the row the snapshot
-    would pick -- and given that validity interval with a window over each
-    description's distinct dates. Each product's short timeline (bounded by
-    batch dates x its descriptions) then runs through the snapshot rules in
-    a grouped pandas step; the batch-date list is one value per week.
+    exactly while t <= d < (the next date on which s is seen), so the
+    snapshot source of product p at d is p's live row with the greatest
+    (date, document id). Within a run of consecutive batch dates on which p
+    has a live row, a version opens at the run's first date and whenever the
+    source date exceeds every earlier source date of the run; it closes when
+    the next version opens, or at the midnight of the first batch date after
+    the run. All of this is joins, a partial aggregate and windows over one
+    product's batch dates -- no per-product loop.
+
+    ``batch_dates`` is ``(date_extracted, date_idx)`` with consecutive indexes.
     """
     rows = dim_rows.where(F.col("product_id").isNotNull())
+    # the row a snapshot would pick among equal (product, description, date) rows
     best = (rows.groupBy("product_id", "description", "date_last_updated")
             .agg(F.max(F.struct("mongodb_document_id", F.struct(*DIM_COLUMNS).alias("r"))).alias("b"))
             .select(*[F.col(f"b.r.{c}").alias(c) for c in DIM_COLUMNS]))
-    desc_dates = (dim_rows.where(F.col("description").isNotNull())
-                  .select("description", "date_last_updated").distinct())
-    w = Window.partitionBy("description").orderBy("date_last_updated")
-    nxt = desc_dates.withColumn("valid_until", F.lead("date_last_updated").over(w))
-    timeline = best.join(nxt, ["description", "date_last_updated"], "left")
-    dates = sorted(batch_dates)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["date_last_updated", "mongodb_document_id"])
-        start = pd.to_datetime(pdf["date_last_updated"])
-        until = pd.to_datetime(pdf["valid_until"])
-        out, current = [], None
-        for day in dates:
-            d = pd.Timestamp(day)
-            alive = pdf[(start <= d) & (until.isna() | (until > d))]
-            if len(alive):
-                src = alive.iloc[-1]
-                upd = pd.Timestamp(src["date_last_updated"])
-                if current is None or current["updated_at"] < upd:
-                    if current is not None:
-                        current["valid_to"] = upd
-                        out.append(current)
-                    current = {c: src[c] for c in DIM_COLUMNS}
-                    current["updated_at"] = upd
-                    current["valid_from"] = upd
-                    current["valid_to"] = pd.NaT
-            elif current is not None:
-                current["valid_to"] = pd.Timestamp(d)
-                out.append(current)
-                current = None
-        if current is not None:
-            out.append(current)
-        res = pd.DataFrame(out, columns=list(DIM_COLUMNS) + ["updated_at", "valid_from", "valid_to"])
-        res["scd_id"] = ""
-        return res[list(HISTORY_COLUMNS)]
-
-    hist = timeline.groupBy("product_id").applyInPandas(run, _REPLAY_SCHEMA)
-    return hist.withColumn("scd_id", _scd_id(F.col("product_id"), F.col("updated_at"), F.col("mongodb_document_id")))
+    dates = batch_dates.select("date_extracted", "date_idx")
+    seen = (dim_rows.where(F.col("description").isNotNull())
+            .select("description", F.col("date_last_updated").alias("date_extracted")).distinct()
+            .join(dates, "date_extracted"))
+    w = Window.partitionBy("description").orderBy("date_idx")
+    until = seen.select("description", F.col("date_extracted").alias("date_last_updated"),
+                        F.lead("date_idx").over(w).alias("until_idx"))
+    last_idx = dates.agg(F.max("date_idx")).scalar()
+    live = (best.join(dates.withColumnRenamed("date_extracted", "date_last_updated"), "date_last_updated")
+            .join(until, ["description", "date_last_updated"], "left")
+            .select("*", F.explode(F.sequence(
+                F.col("date_idx"), F.coalesce(F.col("until_idx") - 1, last_idx))).alias("at_idx")))
+    order = F.struct("date_last_updated", "mongodb_document_id", F.struct(*DIM_COLUMNS).alias("r"))
+    source = (live.groupBy("product_id", "at_idx").agg(F.max(order).alias("s"))
+              .select("product_id", "at_idx", F.col("s.date_last_updated").alias("t"), F.col("s.r").alias("r")))
+    pw = Window.partitionBy("product_id").orderBy("at_idx")
+    runs = source.withColumn("run", F.col("at_idx") - F.row_number().over(pw))
+    rw = Window.partitionBy("product_id", "run").orderBy("at_idx")
+    before = rw.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (runs.withColumn("prev_max", F.max("t").over(before))
+              .withColumn("run_end", F.max("at_idx").over(rw.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.unboundedFollowing)))
+              .where(F.col("prev_max").isNull() | (F.col("t") > F.col("prev_max"))))
+    closing = dates.select((F.col("date_idx") - 1).alias("run_end"), midnight("date_extracted").alias("closed_at"))
+    versions = (starts.withColumn("next_t", F.lead("t").over(rw))
+                .join(closing, "run_end", "left"))
+    valid_to = F.coalesce(midnight("next_t"), F.col("closed_at"))
+    hist = versions.select(*[F.col(f"r.{c}").alias(c) for c in DIM_COLUMNS],
+                           midnight("t").alias("updated_at"), midnight("t").alias("valid_from"),
+                           valid_to.alias("valid_to"))
+    return hist.select(*DIM_COLUMNS,
+                       _scd_id(F.col("product_id"), F.col("updated_at"), F.col("mongodb_document_id")).alias("scd_id"),
+                       "updated_at", "valid_from", "valid_to")
 
 
 def as_date(value) -> _dt.date:

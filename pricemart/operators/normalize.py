@@ -20,63 +20,68 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def path_value(doc: Column, path: str, overrides: dict | None = None) -> Column:
-    if overrides and path in overrides:
-        return overrides[path]
-    return J.as_text(J.get(doc, path))
-
-
 def flatten_documents(docs: DataFrame, paths: list[str], keep: list[str] | None = None,
                       overrides: dict | None = None) -> DataFrame:
-    """One text column per dotted path, named by the path itself."""
-    doc = F.col("document")
+    """One text column per dotted path, named by the path itself.
+
+    All paths are read in a single pass over each document.
+    """
+    overrides = overrides or {}
+    wanted = [p for p in paths if p not in overrides]
+    flat = F.try_variant_get(F.col("document"), "$", J.struct_type_of_paths(wanted)) if wanted else None
     cols = [F.col(k) for k in (keep or [])]
-    cols += [path_value(doc, p, overrides).alias(p) for p in paths]
-    return docs.select(*cols)
+    cols += [(overrides[p] if p in overrides else J.field(F.col("_flat"), p)).alias(p) for p in paths]
+    staged = docs.select("*", flat.alias("_flat")) if flat is not None else docs
+    return staged.select(*cols)
 
 
 def serialize_nested(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The array-valued fields rendered as JSON text (null stays null)."""
-    doc = F.col("document")
+    flat = F.try_variant_get(F.col("document"), "$", J.struct_type_of_paths(list(ARRAY_PATHS)))
     cols = [F.col(k) for k in (keep or [])]
-    cols += [F.to_json(J.get(doc, p)).alias(snake_name(p)) for p in ARRAY_PATHS]
-    return docs.select(*cols)
+    cols += [J.field(F.col("_flat"), p).alias(snake_name(p)) for p in ARRAY_PATHS]
+    return docs.select("*", flat.alias("_flat")).select(*cols)
 
 
-def violates(value: Column, declared: str) -> Column:
-    """True when a present, non-null value cannot load into the declared type."""
-    t = J.type_name(value)
-    text = F.try_variant_get(value, "$", "string")
-    is_text = t == "STRING"
+def violates(text: Column, json_text: Column, declared: str) -> Column:
+    """True when a present, non-null value cannot load into the declared type.
+
+    ``text`` is the value as read by ``flatten_documents``; ``json_text`` its
+    JSON rendering, needed only where quoting matters (booleans).
+    """
     if declared == "int":
-        ok = J.as_int(value).isNotNull()
+        ok = text.rlike(r"^-?[0-9]+\z") & text.try_cast("int").isNotNull()
     elif declared == "numeric":
-        ok = (t.isin(*J.INT_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-              | (is_text & text.rlike(_DECIMAL_TEXT)))
+        ok = text.rlike(_DECIMAL_TEXT)
     elif declared == "boolean":
-        ok = t == "BOOLEAN"
+        ok = json_text.isin("true", "false")
     elif declared == "date":
-        ok = is_text & text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+        ok = text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     else:
         raise ValueError(f"unknown declared type {declared!r}")
-    return value.isNotNull() & ~ok
+    return text.isNotNull() & ~ok
 
 
 def declared_type_violations(docs: DataFrame, declared: list[tuple[str, str]],
                              keep: list[str]) -> DataFrame:
     """One row per (document, declared path) whose value cannot be loaded.
 
-    The declared paths (a contract-sized list) are unpivoted into an array
-    of (path, value, bad) structs per document and only violations survive
-    the explode.
+    The declared paths (a contract-sized list) are read in one pass and
+    unpivoted into an array of (path, bad) structs per document; the JSON
+    text of a value is rendered only for violations.
     """
     doc = F.col("document")
-    checks = F.array(*[
-        F.struct(F.lit(path).alias("column_path"),
-                 F.to_json(J.get(doc, path)).alias("raw_value"),
-                 violates(J.get(doc, path), dtype).alias("bad"))
-        for path, dtype in declared])
-    exploded = docs.select(*keep, F.explode(F.filter(checks, lambda c: c["bad"])).alias("c"))
+    flat = F.col("_flat")
+    checks = []
+    for path, dtype in declared:
+        text = J.field(flat, path)
+        json_text = F.to_json(J.get(doc, path)) if dtype == "boolean" else None
+        bad = violates(text, json_text, dtype)
+        checks.append(F.struct(F.lit(path).alias("column_path"),
+                               F.when(bad, F.to_json(J.get(doc, path))).alias("raw_value"),
+                               bad.alias("bad")))
+    staged = docs.select("*", F.try_variant_get(doc, "$", J.struct_type_of_paths([p for p, _ in declared])).alias("_flat"))
+    exploded = staged.select(*keep, F.explode(F.filter(F.array(*checks), lambda c: c["bad"])).alias("c"))
     return exploded.select(*keep, "c.column_path", "c.raw_value")
 
 

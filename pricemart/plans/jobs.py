@@ -390,8 +390,7 @@ def scd2_hard_deletes(spark, folder, as_of=DEFAULT_AS_OF):
 
 def replay_snapshot_history(spark, folder):
     st = _t(spark, folder).staging_rows
-    dates = [r[0] for r in st.select("date_extracted").distinct().collect()]
-    return I.replay_snapshot_history(M.dim_products(st), dates)
+    return I.replay_snapshot_history(M.dim_products(st), A.batch_dates(st))
 
 
 def publish_latest_total(spark, folder, as_of=DEFAULT_AS_OF):

@@ -19,8 +19,8 @@ def scan_exports(exports: DataFrame) -> DataFrame:
     doc = J.single_object(F.col("body"))
     raw_id = J.get(F.col("document"), "_id")
     oid = J.as_string(J.get(F.col("document"), "_id.$oid"))
-    doc_id = F.when(J.type_name(raw_id) == "STRING", J.as_string(raw_id)).otherwise(
-        F.when(J.is_object(raw_id), oid))
+    # a string _id is the id itself; an object _id holds it under $oid
+    doc_id = F.coalesce(J.as_string(raw_id), oid)
     return (exports.withColumn("document", doc)
             .withColumn("valid", F.col("document").isNotNull())
             .withColumn("doc_id", doc_id)
