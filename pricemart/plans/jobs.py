@@ -446,8 +446,8 @@ def stream_latest_price(spark, folder):
 
 def stream_drift_monitor(spark, folder):
     t = _t(spark, folder)
-    return S.stream_drift_monitor(spark, t.path("doc_exports"), t.expected_columns,
-                                  run_folder(spark, "stream_drift_monitor"))
+    return S.stream_drift_monitor(spark, t.path("doc_exports"), run_folder(spark, "stream_drift_monitor"),
+                                  t.expected_columns)
 
 
 def stream_capture_counts(spark, folder):

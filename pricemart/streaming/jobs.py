@@ -126,7 +126,7 @@ def stream_capture_counts(spark: SparkSession, pages_path: str, root: str, sourc
 _CENSUS = "batch_date date, column_path string, n_documents bigint"
 
 
-def stream_drift_monitor(spark: SparkSession, exports_path: str, expected_columns: DataFrame, root: str,
+def stream_drift_monitor(spark: SparkSession, exports_path: str, root: str, expected_columns: DataFrame,
                          source: DataFrame | None = None, fail_on_new: bool = False) -> DataFrame:
     """The schema gate per export batch, kept current as exported lines arrive.
 
