@@ -87,7 +87,7 @@ def parse_fragments(fragments: DataFrame) -> DataFrame:
 
 def document_id(batch_date, capture_id, fragment_no):
     """24 hex characters, stable for the same batch, capture and position."""
-    key = F.concat_ws("|", F.lit(str(batch_date)), capture_id.cast("string"), fragment_no.cast("string"))
+    key = F.concat_ws("|", batch_date.cast("string"), capture_id.cast("string"), fragment_no.cast("string"))
     return F.substring(F.md5(key), 1, 24)
 
 
@@ -115,25 +115,29 @@ def page_yield(pages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
         "last_captured_at")
 
 
-def kept_fragments(pages: DataFrame, batch_date, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
-    """Parsed fragments of the kept pages of one batch date.
+def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
+    """Parsed fragments of the kept pages of one or more batch dates.
 
-    The page scan is filtered to the batch date (pushed into Parquet) and
-    joined to the kept capture ids, a list bounded by pages per listing.
+    The page scan is filtered to the batch dates (pushed into Parquet) and
+    semi-joined to the kept capture ids, a list bounded by pages per listing.
     """
-    day = pages.where(F.col("date_extracted") == F.lit(batch_date))
+    dates = list(batch_dates) if isinstance(batch_dates, (list, tuple, set)) else [batch_dates]
+    day = pages.where(F.col("date_extracted").isin([F.lit(d).cast("date") for d in dates]))
     kept = pagination_cutoff(choose_page_capture(day, capture_summary(day, pattern))).select("capture_id")
     frags = extract_fragments(day.join(kept, "capture_id", "left_semi"), pattern)
-    return parse_fragments(frags)
+    return parse_fragments(frags.join(day.select("capture_id", "date_extracted"), "capture_id"))
 
 
-def land_documents(pages: DataFrame, batch_date, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
-    """Valid documents of one batch with a stable document id and the batch date."""
-    parsed = kept_fragments(pages, batch_date, pattern).where(F.col("valid"))
-    return parsed.select(
-        "capture_id", "fragment_no", "product_id",
-        F.lit(batch_date).cast("date").alias("date_extracted"),
-        document_id(batch_date, F.col("capture_id"), F.col("fragment_no")).alias("doc_id"),
+def land_documents(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
+    """Valid documents of kept pages with a stable document id and their batch date."""
+    parsed = kept_fragments(pages, batch_dates, pattern).where(F.col("valid"))
+    return landed(parsed)
+
+
+def landed(valid_fragments: DataFrame) -> DataFrame:
+    return valid_fragments.select(
+        "capture_id", "fragment_no", "product_id", "date_extracted",
+        document_id(F.col("date_extracted"), F.col("capture_id"), F.col("fragment_no")).alias("doc_id"),
         "document")
 
 

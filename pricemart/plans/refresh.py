@@ -82,18 +82,28 @@ def refresh_models(spark: SparkSession, staging: DataFrame, wh: Warehouse, *,
     wh.prices.replace_partition(d, M.fct_prices(batch, size_mode))
     wh.specials.replace_partition(d, M.fct_specials(batch))
 
+    return rebuild_and_publish(spark, wh, metrics_seed, as_of).select(
+        F.lit(d).cast("date").alias("batch_date"), "latest_pricing_date", "total_price_aud")
+
+
+def rebuild_and_publish(spark: SparkSession, wh: Warehouse, metrics_seed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild both marts over all dates from the stored tables and publish the total."""
     dim = wh.dim.read()
     wh.mart_pricing.write(M.mart_pricing(dim, wh.prices.read()))
     wh.mart_specials.write(M.mart_specials(dim, wh.specials.read()))
     publish_latest_total(spark, wh.mart_pricing.read(), wh, metrics_seed, as_of)
-    total = M.latest_total_price(wh.mart_pricing.read())
-    return total.select(F.lit(d).cast("date").alias("batch_date"), "latest_pricing_date", "total_price_aud")
+    return M.latest_total_price(wh.mart_pricing.read())
 
 
 def _gate_or_raise(census: DataFrame, contract: list, fail_on_new: bool) -> None:
-    gate = C.schema_gate(census, contract, fail_on_new).collect()
-    missing = C.drift_missing_columns(census, contract).collect()
-    new = C.drift_new_columns(census, contract).collect()
+    # the census is one row per (batch, path); cache it for the three small reports
+    census = census.cache()
+    try:
+        gate = C.schema_gate(census, contract, fail_on_new).collect()
+        missing = C.drift_missing_columns(census, contract).collect()
+        new = C.drift_new_columns(census, contract).collect()
+    finally:
+        census.unpersist()
     C.enforce_gate(gate, missing, new)
 
 
@@ -105,37 +115,63 @@ def _violations_or_raise(docs: DataFrame, contract: list, keep: list[str]) -> No
         raise C.SchemaGateError(f"values cannot load into declared types: {sample}")
 
 
-def ingest_listing_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame,
-                         expected_columns: DataFrame, wh: Warehouse, batch_date=None,
-                         fail_on_new: bool = False) -> DataFrame:
-    """One batch date of captured pages to typed staging rows.
+def ingest_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame, expected_columns: DataFrame,
+                 wh: Warehouse, batch_dates: list, fail_on_new: bool = False,
+                 raise_on_failure: bool = True) -> tuple[DataFrame, list]:
+    """Captured pages of some batch dates to typed staging rows.
 
-    Captures are limited to the crawl manifest of active listings, the
-    pagination cutoff keeps the pages before the first empty one, rejected
-    fragments go to their own table, and the drift gate and declared types
-    are checked before staging is written.
+    Captures are limited to the crawl manifest of active listings and the
+    pagination cutoff keeps the pages before the first empty one. Fragments
+    are extracted once and written; rejected ones are appended to the rejects
+    table, valid ones land in an emptied landing area. A batch date that fails
+    the drift gate or holds values of the wrong declared type is not staged:
+    with ``raise_on_failure`` the run stops before any staging write,
+    otherwise the date is returned in the failed list.
     """
-    d = batch_date or pages.agg(F.max("date_extracted")).first()[0]
     wanted = page_manifest(listings.where(F.col("active"))).select("listing_id", "page_no")
     in_scope = pages.join(wanted, ["listing_id", "page_no"], "left_semi")
-    parsed = X.kept_fragments(in_scope, d)
-
-    parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "fragment") \
+    fragments = f"{wh.root}/fragments"
+    X.kept_fragments(in_scope, batch_dates).write.mode("overwrite").parquet(fragments)
+    parsed = spark.read.parquet(fragments)
+    parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "date_extracted", "fragment") \
         .write.mode("append").parquet(wh.rejects)
 
-    landed = X.land_documents(in_scope, d)
-    empty = landed.limit(0)
-    empty.write.mode("overwrite").parquet(wh.landing)
+    landed = X.landed(parsed.where(F.col("valid")))
+    landed.limit(0).write.mode("overwrite").parquet(wh.landing)
     landed.write.mode("append").parquet(wh.landing)
     docs = spark.read.parquet(wh.landing).withColumn("batch_date", F.col("date_extracted")) \
         .withColumn("line_id", F.col("doc_id"))
 
     contract = contract_rows(expected_columns)
-    _gate_or_raise(C.path_census(docs), contract, fail_on_new)
+    failed = set(_failed_batches(C.path_census(docs), contract, fail_on_new))
+    declared = [(r["column_path"], r["declared_type"]) for r in contract if r["declared_type"]]
+    bad = N.declared_type_violations(docs, declared, ["batch_date"]).select("batch_date").distinct().collect()
+    failed |= {r[0] for r in bad}
+    if failed and raise_on_failure:
+        raise C.SchemaGateError(f"batch(es) {sorted(map(str, failed))} failed the drift gate or declared types")
     overrides = {"_id": F.col("doc_id"), "date_extracted": F.col("date_extracted").cast("string")}
-    _violations_or_raise(docs, contract, ["line_id", "batch_date"])
-    flat = N.flatten_documents(docs, [r["column_path"] for r in contract], overrides=overrides)
-    staging = N.cast_declared_types(flat, contract)
+    ok = docs.where(~F.col("batch_date").isin([F.lit(d) for d in failed])) if failed else docs
+    flat = N.flatten_documents(ok, [r["column_path"] for r in contract], overrides=overrides)
+    return N.cast_declared_types(flat, contract), sorted(failed)
+
+
+def _failed_batches(census: DataFrame, contract: list, fail_on_new: bool) -> list:
+    census = census.cache()
+    try:
+        gate = C.schema_gate(census, contract, fail_on_new).collect()
+        C.enforce_gate([], C.drift_missing_columns(census, contract).collect(),
+                       C.drift_new_columns(census, contract).collect())
+    finally:
+        census.unpersist()
+    return [r["batch_date"] for r in gate if not r["passed"]]
+
+
+def ingest_listing_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame,
+                         expected_columns: DataFrame, wh: Warehouse, batch_date=None,
+                         fail_on_new: bool = False) -> DataFrame:
+    """One batch date of captured pages to typed staging rows, gated before the write."""
+    d = batch_date or pages.agg(F.max("date_extracted")).first()[0]
+    staging, _ = ingest_pages(spark, listings, pages, expected_columns, wh, [d], fail_on_new)
     wh.staging.write(staging)
     return wh.staging.read()
 

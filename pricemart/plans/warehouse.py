@@ -21,6 +21,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.staging = VersionedTable(spark, f"{self.root}/raw_supermarket_staging")
+        self.staging_history = PartitionedTable(spark, f"{self.root}/staging_history", "date_extracted")
         self.dim = VersionedTable(spark, f"{self.root}/dim_product_descriptions")
         self.prices = PartitionedTable(spark, f"{self.root}/fct_product_prices", "pricing_date")
         self.specials = PartitionedTable(spark, f"{self.root}/fct_product_specials", "date_extracted")

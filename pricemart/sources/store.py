@@ -43,6 +43,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{_WORK_SUBDIR}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by the partition column before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution keep each partition value
+    in few tasks (few files per folder) while splitting a value too large for
+    one task, so neither tiny files nor one huge task result.
+    """
+    return df.hint("rebalance", column)
+
+
 class VersionedTable:
     """A table whose every state is written to its own folder.
 
@@ -82,6 +92,8 @@ class VersionedTable:
     def write(self, df: DataFrame, version: str | None = None) -> str:
         version = version or f"v-{uuid.uuid4().hex[:16]}"
         # a version folder is never the current one, so a retry may overwrite it
+        if self.partition_by:
+            df = rebalanced(df, self.partition_by)
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -111,7 +123,7 @@ class PartitionedTable:
         return f"{self.path}/{self.column}={text}"
 
     def write_all(self, df: DataFrame) -> None:
-        df.write.mode("overwrite").partitionBy(self.column).parquet(self.path)
+        rebalanced(df, self.column).write.mode("overwrite").partitionBy(self.column).parquet(self.path)
 
     def replace_partition(self, value, rows: DataFrame) -> None:
         rows.drop(self.column).write.mode("overwrite").parquet(self._folder(value))

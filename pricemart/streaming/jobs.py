@@ -161,47 +161,61 @@ _RUNS = ("epoch bigint, batch_date date, status string, n_staging_rows bigint, "
          "latest_pricing_date date, total_price_aud decimal(28,4)")
 
 
-def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFrame | None = None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFrame | None = None,
+                        as_of=R.DEFAULT_AS_OF) -> DataFrame:
     """Refresh only the batch dates touched by newly arrived captures.
 
-    Arrivals are stored per epoch (idempotent on replay). For every touched
-    date, oldest first, the weekly refresh reruns from all stored captures of
-    that date; later dates already processed are replayed after it, since a
-    late date would otherwise set the replace-by-description dimension back.
-    A date whose documents fail the drift gate is logged as failed and left
-    out of the tables.
+    Arrivals are stored per epoch (idempotent on replay). Each micro-batch
+    re-ingests, in one pass, every stored batch date from its earliest
+    touched date on, because replace-by-description makes later dates depend
+    on earlier ones. The dimension is rebuilt exactly from its seed over all
+    staged batches in date order (latest batch per description wins); facts
+    replace the partitions of the re-ingested dates; the marts are rebuilt and
+    the total is published once per micro-batch. A date whose documents fail
+    the drift gate or the declared types is logged as ``gate_failed`` and its
+    earlier staging, if any, is kept.
     """
+    from pricemart.operators.incremental import replace_by_key, replay_dimension
     captures = f"{root}/captures"
     runs = EpochTable(spark, f"{root}/runs")
     wh = Warehouse(spark, f"{root}/warehouse")
     if not runs.exists():
         runs.write(spark.createDataFrame([], _RUNS), version="epoch-init")
-    seeds = dict(dim_seed=tables.dim_current, prices_seed=tables.price_facts,
-                 specials_seed=M.fct_specials(tables.staging_rows.limit(0)),
-                 metrics_seed=tables.metric_values)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         if runs.committed(epoch_id):
             return
         batch.write.mode("overwrite").parquet(f"{captures}/epoch={epoch_id:012d}")
-        stored = spark.read.parquet(captures).drop("epoch")
         touched = sorted(r[0] for r in batch.select("date_extracted").distinct().collect())
         if not touched:
             runs.commit(runs.read(), epoch_id)
             return
-        processed = sorted(r[0] for r in stored.select("date_extracted").distinct().collect())
-        todo = [d for d in processed if d >= touched[0]]
-        rows = []
-        for d in todo:
-            try:
-                out = R.weekly_refresh(spark, listings=tables.listings, pages=stored,
-                                       expected_columns=tables.expected_columns, wh=wh, batch_date=d,
-                                       **seeds).first()
-                rows.append((epoch_id, d, "refreshed", out["n_staging_rows"],
-                             out["latest_pricing_date"], out["total_price_aud"]))
-            except C.SchemaGateError as exc:
-                log.warning("batch %s not loaded: %s", d, exc)
-                rows.append((epoch_id, d, "gate_failed", None, None, None))
+        stored = spark.read.parquet(captures).drop("epoch")
+        todo = sorted(r[0] for r in stored.where(F.col("date_extracted") >= F.lit(touched[0]))
+                      .select("date_extracted").distinct().collect())
+        staging, failed = R.ingest_pages(spark, tables.listings, stored, tables.expected_columns, wh, todo,
+                                         raise_on_failure=False)
+        staged_path = f"{root}/staged/epoch={epoch_id:012d}"
+        staging.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        ok = [d for d in todo if d not in failed]
+
+        wh.seed(wh.prices, tables.price_facts.select(*M.PRICE_COLUMNS))
+        wh.seed(wh.specials, M.fct_specials(tables.staging_rows).select(*M.SPECIAL_COLUMNS))
+        wh.seed(wh.staging_history, staged.limit(0))
+        for d in ok:
+            day = staged.where(F.col("date_extracted") == F.lit(d))
+            wh.staging_history.replace_partition(d, day)
+            wh.prices.replace_partition(d, M.fct_prices(day))
+            wh.specials.replace_partition(d, M.fct_specials(day))
+        history = wh.staging_history.read()
+        wh.dim.write(replace_by_key(tables.dim_current.select(*M.DIM_COLUMNS),
+                                    replay_dimension(M.dim_products(history)), "description"))
+        total = R.rebuild_and_publish(spark, wh, tables.metric_values, as_of).first()
+        counts = {r[0]: r[1] for r in staged.groupBy("date_extracted").count().collect()}
+        rows = [(epoch_id, d, "gate_failed" if d in failed else "refreshed",
+                 None if d in failed else counts.get(d, 0),
+                 total["latest_pricing_date"], total["total_price_aud"]) for d in todo]
         runs.commit(runs.read().unionByName(spark.createDataFrame(rows, _RUNS)), epoch_id)
 
     src = source if source is not None else read_stream(spark, tables.path("listing_pages"))

@@ -83,3 +83,25 @@ def test_stream_drift_monitor(spark):
     docs = E.scan_exports(spark.read.parquet(f"{path}/doc_exports.parquet")).where("valid")
     expected = C.schema_gate(C.path_census(docs), contract_rows(expected_columns))
     assert_same_bag(rows_of_spark(got), rows_of_spark(expected))
+
+
+def _last_total(runs):
+    return runs.orderBy(F.col("epoch").desc()).select("latest_pricing_date", "total_price_aud").first()
+
+
+def test_incremental_refresh_split_arrivals_equal_one_run(spark):
+    from pricemart.sources.tables import Tables
+    path = data_dir("sf0.001")
+    tables = Tables(spark, path)
+    work, files = _split(spark, f"{path}/listing_pages.parquet", "captured_at", 3)
+    _feed(work, files)
+    once = S.incremental_refresh(spark, tables, f"{work}/once", source=_source(spark, work))
+    work2, files2 = _split(spark, f"{path}/listing_pages.parquet", "captured_at", 3)
+    _feed(work2, files2[:1])
+    S.incremental_refresh(spark, tables, f"{work2}/run", source=_source(spark, work2))
+    _feed(work2, files2[1:])
+    split = S.incremental_refresh(spark, tables, f"{work2}/run", source=_source(spark, work2))
+    assert _last_total(once) == _last_total(split)
+    refreshed = {r["batch_date"] for r in split.where("status = 'refreshed'").collect()}
+    assert refreshed == {r[0] for r in spark.read.parquet(f"{path}/listing_pages.parquet")
+                         .select("date_extracted").distinct().collect()}
