@@ -222,7 +222,7 @@ def new_products_per_batch(staging: DataFrame) -> DataFrame:
 
 def stale_dimension_products(dim: DataFrame, staging: DataFrame) -> DataFrame:
     latest = staging.agg(F.max("date_extracted")).scalar()
-    seen = staging.where(F.col("date_extracted") == latest).select(F.col("id").alias("product_id"))
+    seen = staging.where(F.col("date_extracted") == latest).select(F.col("id").alias("product_id")).distinct()
     return (dim.where(F.col("product_id").isNotNull())
             .join(seen, "product_id", "left_anti")
             .groupBy("product_id").agg(F.max("date_last_updated").alias("last_dim_date")))

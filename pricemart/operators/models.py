@@ -118,7 +118,15 @@ def mart_pricing(dim: DataFrame, prices: DataFrame, keep_product_id: bool = Fals
     """Dimension left-joined to price facts on product id, plus price per size unit."""
     d = dim.select("product_id", "product_name", "category", "subcategory")
     p = prices.select("product_id", "pricing_date", "price_aud", "size_quantity", "size_unit")
-    joined = d.join(p, on="product_id", how="left")
+    # A left outer join cannot have its right (fact) side split for skew, and
+    # one product may hold a large share of all facts. The same rows come from
+    # an inner join, whose sides adaptive execution can split, plus the
+    # dimension rows whose id has no fact, found against the distinct fact ids.
+    matched = d.join(p, on="product_id", how="inner")
+    fact_ids = p.select("product_id").distinct()
+    unmatched = d.join(fact_ids, on="product_id", how="left_anti").select(
+        *d.columns, *[F.lit(None).cast(p.schema[c].dataType).alias(c) for c in p.columns if c != "product_id"])
+    joined = matched.unionByName(unmatched)
     cols = [
         F.col("pricing_date"),
         F.col("product_name"),
