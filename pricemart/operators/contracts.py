@@ -46,9 +46,7 @@ def document_paths(docs: DataFrame, keep: list[str], max_depth: int = 8) -> Data
         df = df.withColumn("_m", F.when(opens, members))
         if i == max_depth:
             break
-        df = (df.select(*keep, *keys[:i], F.explode_outer("_m").alias(keys[i], "_next"), "_v")
-              .select(*keep, *keys[:i + 1],
-                      F.coalesce(F.col("_next"), F.when(F.col(keys[i]).isNull(), F.col("_v"))).alias("_v")))
+        df = df.select(*keep, *keys[:i], F.explode_outer("_m").alias(keys[i], "_v"))
     path = F.when(F.col("_m").isNotNull(),
                   F.raise_error(F.lit(f"documents nest deeper than {max_depth} levels"))) \
         .otherwise(F.concat_ws(".", *[F.col(k) for k in keys]))
@@ -67,6 +65,22 @@ def _required_paths(contract: list) -> list[str]:
             if not r["optional"] and r["column_path"] not in STAMPED_PATHS]
 
 
+def _per_batch(census: DataFrame, contract: list) -> DataFrame:
+    """One aggregate over the census: required paths seen and new paths, per batch.
+
+    The set collected per batch holds only contract paths, so its size is
+    bounded by the contract, not by the data.
+    """
+    required = _required_paths(contract)
+    known = [r["column_path"] for r in contract] + ["_id"]
+    path = F.col("column_path")
+    seen = F.collect_set(F.when(path.isin(required), path)) if required else F.array().cast("array<string>")
+    req = F.array(*[F.lit(p) for p in required]) if required else F.array().cast("array<string>")
+    return (census.groupBy("batch_date")
+            .agg(seen.alias("seen"), F.count_if(~path.isin(known)).alias("n_new"))
+            .select("batch_date", F.array_except(req, F.col("seen")).alias("missing"), "n_new"))
+
+
 def drift_missing_columns(census: DataFrame, contract: list) -> DataFrame:
     """Contract paths that no valid document of a batch holds.
 
@@ -74,14 +88,7 @@ def drift_missing_columns(census: DataFrame, contract: list) -> DataFrame:
     ones are removed with ``array_except``, so no batch x path product is
     ever formed beyond the result itself.
     """
-    required = _required_paths(contract)
-    req = F.array(*[F.lit(p) for p in required]) if required else F.array().cast("array<string>")
-    observed = (census.where(F.col("column_path").isin(required) if required else F.lit(False))
-                .groupBy("batch_date").agg(F.collect_set("column_path").alias("seen")))
-    batches = census.select("batch_date").distinct()
-    per_batch = batches.join(observed, "batch_date", "left")
-    missing = F.array_except(req, F.coalesce(F.col("seen"), F.array().cast("array<string>")))
-    return per_batch.select("batch_date", F.explode(missing).alias("column_path"))
+    return _per_batch(census, contract).select("batch_date", F.explode("missing").alias("column_path"))
 
 
 def drift_new_columns(census: DataFrame, contract: list) -> DataFrame:
@@ -91,13 +98,8 @@ def drift_new_columns(census: DataFrame, contract: list) -> DataFrame:
 
 def schema_gate(census: DataFrame, contract: list, fail_on_new: bool = False) -> DataFrame:
     """Per batch: missing and new path counts and whether the batch may load."""
-    batches = census.select("batch_date").distinct()
-    missing = drift_missing_columns(census, contract).groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_missing"))
-    new = drift_new_columns(census, contract).groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_new"))
-    out = (batches.join(missing, "batch_date", "left").join(new, "batch_date", "left")
-           .select("batch_date",
-                   F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
-                   F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new")))
+    out = _per_batch(census, contract).select(
+        "batch_date", F.size("missing").cast("bigint").alias("n_missing"), F.col("n_new").cast("bigint"))
     passed = F.col("n_missing") == 0
     if fail_on_new:
         passed = passed & (F.col("n_new") == 0)

@@ -123,7 +123,8 @@ class PartitionedTable:
         return f"{self.path}/{self.column}={text}"
 
     def write_all(self, df: DataFrame) -> None:
-        rebalanced(df, self.column).write.mode("overwrite").partitionBy(self.column).parquet(self.path)
+        """Create the table; an existing folder is never replaced wholesale."""
+        rebalanced(df, self.column).write.mode("errorifexists").partitionBy(self.column).parquet(self.path)
 
     def replace_partition(self, value, rows: DataFrame) -> None:
         rows.drop(self.column).write.mode("overwrite").parquet(self._folder(value))
