@@ -104,3 +104,16 @@ def cast_declared_types(flat: DataFrame, contract: list, keep: list[str] | None
             typed = src.cast("string")
         cols.append(typed.alias(snake_name(row["column_path"])))
     return flat.select(*cols)
+
+
+def backfill_optional_columns(flat: DataFrame, contract: list) -> DataFrame:
+    """Add every optional contract column missing from a flat frame as a typed null.
+
+    A batch without any promotion has none of the promotion paths; they
+    become nulls of the declared type, never empty strings.
+    """
+    present = set(flat.columns)
+    missing = [r for r in contract if r["optional"] and r["column_path"] not in present]
+    return flat.withColumns({
+        r["column_path"]: F.lit(None).cast(DECLARED_SPARK_TYPES.get(r["declared_type"], "string"))
+        for r in missing}) if missing else flat

@@ -70,3 +70,15 @@ SELECT doc_id, CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(COUNT(DISTINCT batch_da
        MIN(body) = MAX(body) AS identical
 FROM ({_SCAN_SQL}) WHERE v AND doc_id IS NOT NULL GROUP BY doc_id HAVING COUNT(*) >= 2
 """
+
+
+def read_export_lines(spark, path: str, batch_date=None) -> DataFrame:
+    """Exported JSON-lines files as ``(line_id, batch_date, source_file, body)`` rows.
+
+    Each line stays raw text so that invalid lines are kept and reported by
+    ``scan_exports``. Line ids are unique within one read.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"),
+                        F.lit(batch_date).cast("date").alias("batch_date"), "source_file", "body")

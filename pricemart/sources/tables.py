@@ -52,3 +52,26 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def register_views(spark: SparkSession, folder: str, names=TABLES) -> list[str]:
+    """Register the folder's tables as temporary views under their own names."""
+    t = Tables(spark, folder)
+    for name in names:
+        t.read(name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def run_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """Run SQL over registered views; analysis errors surface as ``ValueError``.
+
+    The statement is analysed eagerly, so a missing table or column fails
+    here rather than inside a later action.
+    """
+    from pyspark.errors import AnalysisException, ParseException
+    try:
+        df = spark.sql(sql)
+        df.schema
+        return df
+    except (AnalysisException, ParseException) as exc:
+        raise ValueError(f"query failed: {exc}") from exc
