@@ -46,16 +46,19 @@ def _mart(t: Tables) -> DataFrame:
 # --- models -----------------------------------------------------------------
 
 def dim_products(spark, folder, batch_date=None):
+    """Dimension rows of the latest staging batch: identity and category fields renamed, repeats kept."""
     st = _t(spark, folder).staging_rows
     d = batch_date or M.latest_batch_date(st)
     return M.dim_products(M.batch_rows(st, d))
 
 
 def fct_prices(spark, folder):
+    """One price fact per staging row with surrogate key, guarded size quantity and size unit."""
     return M.fct_prices(_t(spark, folder).staging_rows)
 
 
 def fct_specials(spark, folder):
+    """One promotion fact per staging row that carries a promotion type."""
     return M.fct_specials(_t(spark, folder).staging_rows)
 
 
@@ -68,6 +71,7 @@ def mart_pricing(spark, folder):
 
 
 def mart_specials(spark, folder):
+    """Specials mart, written partitioned by date and read back: every special with names where known."""
     t = _t(spark, folder)
     table = VersionedTable(spark, run_folder(spark, "mart_specials"), "date_extracted")
     table.write(M.mart_specials(t.dim_current, M.fct_specials(t.staging_rows)))
@@ -75,19 +79,23 @@ def mart_specials(spark, folder):
 
 
 def latest_total_price(spark, folder):
+    """Price of one of everything in the pricing mart on its latest date (one row)."""
     return M.latest_total_price(_mart(_t(spark, folder)))
 
 
 def weekly_basket_totals(spark, folder):
+    """Mart rows, priced rows and total price for every pricing date."""
     return M.weekly_totals(_mart(_t(spark, folder)))
 
 
 def mart_pricing_by_product_id(spark, folder):
+    """Pricing mart with the dimension cut to one row per product id."""
     t = _t(spark, folder)
     return M.mart_pricing(M.cut_dimension_by_id(t.dim_current), t.price_facts, keep_product_id=True)
 
 
 def latest_total_by_product_id(spark, folder):
+    """Latest-date total over the dimension cut to one row per product id, so changed descriptions count once."""
     mart = mart_pricing_by_product_id(spark, folder)
     latest = mart.agg(F.max("pricing_date")).scalar()
     on_latest = mart.where(F.col("pricing_date") == latest)
@@ -100,11 +108,13 @@ def latest_total_by_product_id(spark, folder):
 
 
 def orphan_price_facts(spark, folder):
+    """Price facts without a dimension row, which the pricing mart drops, per pricing date."""
     t = _t(spark, folder)
     return A.orphan_price_facts(t.dim_current, t.price_facts)
 
 
 def size_parse_modes(spark, folder):
+    """Every distinct size text under the three quantity rules and both unit rules."""
     st = _t(spark, folder).staging_rows
     sizes = st.where(F.col("size").isNotNull()).groupBy("size").agg(F.count(F.lit(1)).alias("n_rows"))
     return sizes.select(
@@ -128,118 +138,146 @@ def csv_mart_extract(spark, folder):
 # --- staging history analytics -----------------------------------------------
 
 def latest_price_per_product(spark, folder):
+    """Each product's shelf price on its latest priced batch date."""
     return A.latest_price_per_product(_t(spark, folder).staging_rows)
 
 
 def price_change_events(spark, folder):
+    """Changes of a product's day price between consecutive priced batch dates."""
     return A.price_change_events(_t(spark, folder).staging_rows)
 
 
 def category_weekly_price_stats(spark, folder):
+    """Shelf price count, range and mean per batch date and category."""
     return A.category_weekly_price_stats(_t(spark, folder).staging_rows)
 
 
 def specials_share_by_category(spark, folder):
+    """Share of sightings on promotion per batch date and category, by promotion type."""
     return A.specials_share_by_category(_t(spark, folder).staging_rows)
 
 
 def promotion_runs(spark, folder):
+    """Runs of consecutive batch dates on which a product is promoted."""
     return A.promotion_runs(_t(spark, folder).staging_rows)
 
 
 def multibuy_offer_gap(spark, folder):
+    """Saving of a multi-buy offer against the shelf price, per promoted sighting."""
     return A.multibuy_offer_gap(_t(spark, folder).staging_rows)
 
 
 def product_presence_gaps(spark, folder):
+    """Batch dates a product missed between its first and last sightings."""
     return A.product_presence_gaps(_t(spark, folder).staging_rows)
 
 
 def description_changes(spark, folder):
+    """Changes of a product's description between consecutive sighting dates."""
     return A.description_changes(_t(spark, folder).staging_rows)
 
 
 def staging_duplicates(spark, folder):
+    """Document ids stored more than once in staging, with their distinct row counts."""
     return A.staging_duplicates(_t(spark, folder).staging_rows)
 
 
 def top_price_increases(spark, folder):
+    """The ten largest shelf-price rises between the two latest batch dates."""
     return A.top_price_increases(_t(spark, folder).staging_rows)
 
 
 def price_volatility(spark, folder):
+    """Spread of each product's weekly day prices over all batches."""
     return A.price_volatility(_t(spark, folder).staging_rows)
 
 
 def cheapest_unit_price_by_subcategory(spark, folder):
+    """Lowest retailer unit price per subcategory and unit on the latest batch date."""
     return A.cheapest_unit_price_by_subcategory(_t(spark, folder).staging_rows)
 
 
 def new_products_per_batch(spark, folder):
+    """Products first seen in each batch, and products seen that batch."""
     return A.new_products_per_batch(_t(spark, folder).staging_rows)
 
 
 def stale_dimension_products(spark, folder):
+    """Dimension products absent from the latest staging batch."""
     t = _t(spark, folder)
     return A.stale_dimension_products(t.dim_current, t.staging_rows)
 
 
 def sponsored_tile_exposure(spark, folder):
+    """Featured sightings per batch date and product, and their share of the batch."""
     return A.sponsored_tile_exposure(_t(spark, folder).staging_rows)
 
 
 def comparable_text_mismatch(spark, folder):
+    """Staging rows whose displayed comparable-price text disagrees with the stored unit price."""
     return A.comparable_text_mismatch(_t(spark, folder).staging_rows)
 
 
 def chained_price_index(spark, folder):
+    """Chained weekly shelf-price index over products priced in consecutive batches."""
     return A.chained_price_index(_t(spark, folder).staging_rows)
 
 
 def product_identity_groups(spark, folder):
+    """Product ids connected through shared descriptions (connected components)."""
     return G.product_identity_groups(_t(spark, folder).staging_rows)
 
 
 def approx_distinct_products_per_batch(spark, folder):
+    """Approximate distinct products per batch date (HyperLogLog++)."""
     return AP.approx_distinct_products_per_batch(_t(spark, folder).staging_rows)
 
 
 def approx_price_quantiles_by_category(spark, folder):
+    """Approximate median and 90th percentile shelf price per category."""
     return AP.approx_price_quantiles_by_category(_t(spark, folder).staging_rows)
 
 
 def approx_top_descriptions(spark, folder):
+    """The twenty most frequent descriptions across all sightings."""
     return AP.approx_top_descriptions(_t(spark, folder).staging_rows)
 
 
 def next_week_special_model(spark, folder):
+    """Score of each product being promoted in the next batch, from promotion history."""
     return L.next_week_special_scores(_t(spark, folder).staging_rows)
 
 
 def price_forecast(spark, folder):
+    """Next-batch shelf price per product from a recent least-squares trend."""
     return L.price_forecast(_t(spark, folder).staging_rows)
 
 
 def category_from_text_model(spark, folder):
+    """Category predicted from name and description for every sighting."""
     return L.category_from_text(_t(spark, folder).staging_rows)
 
 
 # --- pages and documents -------------------------------------------------------
 
 def page_manifest(spark, folder):
+    """Page URLs a crawl should cover: pages 1 to each listing's cap."""
     return P.page_manifest(_t(spark, folder).listings)
 
 
 def choose_page_capture(spark, folder):
+    """The capture ingestion uses for each listing page and batch date."""
     return X.choose_page_capture(_t(spark, folder).listing_pages).select(
         "listing_id", "date_extracted", "page_no", "capture_id", "usable", "n_captures")
 
 
 def extract_fragments(spark, folder):
+    """Every product JSON fragment in each captured page body, in page order."""
     return X.extract_fragments(_t(spark, folder).listing_pages)
 
 
 def pagination_cutoff(spark, folder):
+    """Pages kept per listing and batch date: those before the first page without fragments."""
     pages = _t(spark, folder).listing_pages
     return X.pagination_cutoff(X.choose_page_capture(pages)).select(
         "listing_id", "date_extracted", "page_no", "capture_id", "n_fragments")
@@ -272,18 +310,22 @@ def land_documents(spark, folder, batch_date=None):
 
 
 def page_yield_report(spark, folder):
+    """Captures, pages, kept pages, fragments and valid documents per listing and batch date."""
     return X.page_yield(_t(spark, folder).listing_pages)
 
 
 def late_captures(spark, folder):
+    """Captures that arrived on a day after their batch date."""
     return P.late_captures(_t(spark, folder).listing_pages)
 
 
 def export_document_scan(spark, folder):
+    """Exported lines with validity, unwrapped document id, product id and date text."""
     return E.export_document_scan(_t(spark, folder).doc_exports)
 
 
 def export_duplicate_documents(spark, folder):
+    """Document ids on more than one valid exported line."""
     return E.export_duplicate_documents(_t(spark, folder).doc_exports)
 
 
@@ -292,6 +334,7 @@ def _valid_exports(t: Tables) -> DataFrame:
 
 
 def flatten_documents(spark, folder):
+    """Valid exported documents as the dotted contract columns, arrays kept as JSON text."""
     t = _t(spark, folder)
     contract = contract_rows(t.expected_columns)
     return N.flatten_documents(_valid_exports(t), [r["column_path"] for r in contract],
@@ -299,10 +342,12 @@ def flatten_documents(spark, folder):
 
 
 def serialize_nested(spark, folder):
+    """The array-valued fields of valid exported documents as JSON text."""
     return N.serialize_nested(_valid_exports(_t(spark, folder)), keep=["line_id"])
 
 
 def declared_type_violations(spark, folder):
+    """Values in exported documents that cannot load into their declared staging types."""
     t = _t(spark, folder)
     declared = [(r["column_path"], r["declared_type"]) for r in contract_rows(t.expected_columns)
                 if r["declared_type"]]
@@ -310,30 +355,36 @@ def declared_type_violations(spark, folder):
 
 
 def path_census(spark, folder):
+    """Valid documents holding each dotted JSON path, per export batch."""
     return C.path_census(_valid_exports(_t(spark, folder)))
 
 
 def drift_missing_columns(spark, folder):
+    """Contract paths that no valid document of an export batch holds."""
     t = _t(spark, folder)
     return C.drift_missing_columns(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns))
 
 
 def drift_new_columns(spark, folder):
+    """Observed document paths that the column contract does not list, per export batch."""
     t = _t(spark, folder)
     return C.drift_new_columns(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns))
 
 
 def schema_gate(spark, folder, fail_on_new: bool = False):
+    """Whether each export batch may be loaded, from missing and new contract paths."""
     t = _t(spark, folder)
     return C.schema_gate(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns), fail_on_new)
 
 
 def expect_columns_exist(spark, folder):
+    """Whether staging has every column the contract requires."""
     t = _t(spark, folder)
     return C.expect_columns_exist(spark, t.staging_rows, t.expected_columns)
 
 
 def expect_column_types(spark, folder):
+    """Whether staging columns with a type test have the required type family."""
     t = _t(spark, folder)
     return C.expect_column_types(spark, t.staging_rows, t.expected_columns)
 
@@ -371,6 +422,7 @@ def replay_batches(spark, folder):
 
 
 def snapshot_history(spark, folder, as_of=DEFAULT_AS_OF):
+    """Type-2 snapshot of the dimension into the history, written to a new version."""
     t = _t(spark, folder)
     table = VersionedTable(spark, run_folder(spark, "snapshot_history"))
     table.write(t.product_history.select(*I.HISTORY_COLUMNS))
@@ -379,27 +431,32 @@ def snapshot_history(spark, folder, as_of=DEFAULT_AS_OF):
 
 
 def scd2_snapshot(spark, folder, as_of=DEFAULT_AS_OF):
+    """Type-2 snapshot step without hard deletes: opens and supersedes versions by update date."""
     t = _t(spark, folder)
     return I.snapshot(t.product_history, t.dim_current, as_of, hard_deletes=False)
 
 
 def scd2_hard_deletes(spark, folder, as_of=DEFAULT_AS_OF):
+    """History versions a snapshot closes because their product left the dimension."""
     t = _t(spark, folder)
     return I.hard_deletes(t.product_history, t.dim_current, as_of)
 
 
 def replay_snapshot_history(spark, folder):
+    """Type-2 history rebuilt from empty as if the snapshot ran after every batch."""
     st = _t(spark, folder).staging_rows
     return I.replay_snapshot_history(M.dim_products(st), A.batch_dates(st))
 
 
 def publish_latest_total(spark, folder, as_of=DEFAULT_AS_OF):
+    """Metrics store after upserting the pricing mart's latest-date total."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "publish_latest_total"))
     return R.publish_latest_total(spark, _mart(t), wh, t.metric_values, as_of)
 
 
 def refresh_models(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
+    """Weekly model run: merge the latest staging batch, rebuild marts, publish the total."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "refresh_models"))
     st = t.staging_rows
@@ -411,18 +468,21 @@ def refresh_models(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
 
 
 def ingest_listing_pages(spark, folder, batch_date=None):
+    """Captured pages of the latest batch date to typed staging rows, gated for drift."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "ingest_listing_pages"))
     return R.ingest_listing_pages(spark, t.listings, t.listing_pages, t.expected_columns, wh, batch_date)
 
 
 def load_export_batch(spark, folder, batch_date=None):
+    """Exported documents of the latest batch to typed staging rows, gated for drift."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "load_export_batch"))
     return R.load_export_batch(spark, t.doc_exports, t.expected_columns, wh, batch_date)
 
 
 def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
+    """Captured pages of a batch date through staging, models, marts and the published total."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "weekly_refresh"))
     specials_seed = M.fct_specials(t.staging_rows)
@@ -435,26 +495,31 @@ def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
 # --- streams ---------------------------------------------------------------------
 
 def stream_fragments(spark, folder):
+    """Fragments of captures as they arrive, appended exactly once to a sink."""
     return S.stream_fragments(spark, _t(spark, folder).path("listing_pages"),
                               run_folder(spark, "stream_fragments"))
 
 
 def stream_latest_price(spark, folder):
+    """Each product's latest shelf price, kept current as staging rows arrive."""
     return S.stream_latest_price(spark, _t(spark, folder).path("staging_rows"),
                                  run_folder(spark, "stream_latest_price"))
 
 
 def stream_drift_monitor(spark, folder):
+    """The schema gate per export batch, kept current as exported lines arrive."""
     t = _t(spark, folder)
     return S.stream_drift_monitor(spark, t.path("doc_exports"), run_folder(spark, "stream_drift_monitor"),
                                   t.expected_columns)
 
 
 def stream_capture_counts(spark, folder):
+    """Running capture and error counts per listing and batch date from the capture stream."""
     return S.stream_capture_counts(spark, _t(spark, folder).path("listing_pages"),
                                    run_folder(spark, "stream_capture_counts"))
 
 
 def incremental_refresh(spark, folder):
+    """Refresh of only the batch dates touched by newly arrived captures, restartable."""
     t = _t(spark, folder)
     return S.incremental_refresh(spark, t, run_folder(spark, "incremental_refresh"))
