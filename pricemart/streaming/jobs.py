@@ -223,3 +223,14 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
          .trigger(availableNow=True).start())
     _run(q)
     return runs.read()
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the
+# final state of the capture counts equals this batch aggregate.
+
+STREAM_CAPTURE_COUNTS_SQL = """
+SELECT listing_id, date_extracted, CAST(COUNT(*) AS BIGINT) AS n_captures,
+       CAST(COUNT(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS BIGINT) AS n_errors,
+       MAX(captured_at) AS last_captured_at
+FROM listing_pages GROUP BY 1, 2
+"""

@@ -15,7 +15,8 @@ from pricemart.operators import contracts as C
 from pricemart.operators import extract as X
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
-from tests.conftest import assert_same_bag, data_dir, rows_of_spark
+from pricemart.streaming.jobs import STREAM_CAPTURE_COUNTS_SQL
+from tests.conftest import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 
 def _split(spark, table_path: str, order_col: str, parts: int, descending: bool = False):
@@ -68,11 +69,7 @@ def test_stream_capture_counts(spark):
     path = data_dir("sf0.01")
     work, files = _split(spark, f"{path}/listing_pages.parquet", "capture_id", 4, descending=True)
     got = _run_twice(spark, S.stream_capture_counts, work, files)
-    pages = spark.read.parquet(f"{path}/listing_pages.parquet")
-    expected = pages.groupBy("listing_id", "date_extracted").agg(
-        F.count(F.lit(1)), F.count_if(F.col("http_status").isNull() | (F.col("http_status") != 200)),
-        F.max(F.col("captured_at").cast("timestamp_ntz")))
-    assert_same_bag(rows_of_spark(got), rows_of_spark(expected))
+    assert_same_bag(rows_of_spark(got), rows_of_sql(duck(path), STREAM_CAPTURE_COUNTS_SQL))
 
 
 def test_stream_drift_monitor(spark):
