@@ -477,3 +477,53 @@ WITH RECURSIVE dates AS ({_DATES_SQL}),
                FROM chain JOIN per ON per.date_idx = chain.date_idx + 1)
 SELECT date_extracted, v AS index_value, CAST(n AS BIGINT) AS n_matched FROM chain
 """
+
+
+# Grams and millilitres per standard unit; kilograms, litres and each are
+# already standard. Keys are the retailer's unit-of-measure types.
+STANDARD_UNITS = {
+    "g": ("kg", 1000),
+    "kg": ("kg", 1),
+    "ml": ("l", 1000),
+    "l": ("l", 1),
+    "ea": ("each", 1),
+}
+
+
+def standard_unit_prices(staging: DataFrame) -> DataFrame:
+    """The retailer's unit price restated per kilogram, litre or each.
+
+    Unit prices are quoted per 100 g, per 1 kg, per 100 ml or per each, so
+    they cannot be compared or summed as they stand. The conversion is a
+    literal map on the unit type (case-insensitive); an unknown type, a
+    missing quantity or a zero quantity gives null.
+    """
+    unit = F.lower(F.col("pricing_unit_of_measure_type"))
+    std = F.create_map(*[x for k, (u, _) in STANDARD_UNITS.items() for x in (F.lit(k), F.lit(u))])
+    factor = F.create_map(*[x for k, (_, f) in STANDARD_UNITS.items() for x in (F.lit(k), F.lit(f))])
+    qty = F.col("pricing_unit_of_measure_quantity")
+    price = F.col("pricing_unit_price").cast(MONEY)
+    per_std = F.round(F.try_divide(price * factor[unit], F.when(qty != 0, qty)), 4).cast(MONEY)
+    return (staging.where(F.col("pricing_unit_price").isNotNull())
+            .select("_id", F.col("id").alias("product_id"), "date_extracted",
+                    price.alias("unit_price"), qty.alias("unit_quantity"),
+                    F.col("pricing_unit_of_measure_type").alias("unit_type"),
+                    std[unit].alias("standard_unit"),
+                    F.when(std[unit].isNotNull(), per_std).alias("price_per_standard_unit")))
+
+
+STANDARD_UNIT_PRICES_SQL = """
+WITH u(k, std, f) AS (VALUES ('g', 'kg', 1000), ('kg', 'kg', 1), ('ml', 'l', 1000), ('l', 'l', 1), ('ea', 'each', 1)),
+     r AS (SELECT s.*, u.std, u.f FROM staging_rows s LEFT JOIN u ON lower(s.pricing_unit_of_measure_type) = u.k
+           WHERE s.pricing_unit_price IS NOT NULL)
+SELECT _id, id AS product_id, date_extracted, pricing_unit_price AS unit_price,
+       pricing_unit_of_measure_quantity AS unit_quantity, pricing_unit_of_measure_type AS unit_type,
+       std AS standard_unit,
+       CASE WHEN std IS NULL OR pricing_unit_of_measure_quantity IS NULL OR pricing_unit_of_measure_quantity = 0
+            THEN NULL
+            ELSE CAST(sign(pricing_unit_price) * sign(pricing_unit_of_measure_quantity) *
+                 ((2 * abs(CAST(pricing_unit_price * 10000 AS HUGEINT)) * f + abs(pricing_unit_of_measure_quantity))
+                  // (2 * abs(pricing_unit_of_measure_quantity))) / 10000 AS DECIMAL(18,4)) END
+         AS price_per_standard_unit
+FROM r
+"""

@@ -187,6 +187,11 @@ def top_price_increases(spark, folder):
     return A.top_price_increases(_t(spark, folder).staging_rows)
 
 
+def standard_unit_prices(spark, folder):
+    """Retailer unit prices restated per kilogram, litre or each, so products compare."""
+    return A.standard_unit_prices(_t(spark, folder).staging_rows)
+
+
 def price_volatility(spark, folder):
     """Spread of each product's weekly day prices over all batches."""
     return A.price_volatility(_t(spark, folder).staging_rows)

@@ -47,6 +47,7 @@ CASES = {
     "sponsored_tile_exposure": (jobs.sponsored_tile_exposure, A.SPONSORED_TILE_EXPOSURE_SQL),
     "comparable_text_mismatch": (jobs.comparable_text_mismatch, A.COMPARABLE_TEXT_MISMATCH_SQL),
     "chained_price_index": (jobs.chained_price_index, A.CHAINED_PRICE_INDEX_SQL),
+    "standard_unit_prices": (jobs.standard_unit_prices, A.STANDARD_UNIT_PRICES_SQL),
     "size_parse_modes": (jobs.size_parse_modes, SC.SIZE_PARSE_MODES_SQL),
     "page_manifest": (jobs.page_manifest, P.PAGE_MANIFEST_SQL),
     "late_captures": (jobs.late_captures, P.LATE_CAPTURES_SQL),
