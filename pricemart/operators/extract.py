@@ -36,14 +36,20 @@ def extract_fragments(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> Data
             .select("capture_id", (F.col("pos") + 1).cast("int").alias("fragment_no"), "fragment"))
 
 
-def capture_summary(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
-    """Per capture: page key, usability and fragment counts, computed beside the scan."""
+def capture_summary(pages: DataFrame, pattern: str = FRAGMENT_PATTERN, with_validity: bool = False) -> DataFrame:
+    """Per capture: page key, usability and fragment counts, computed beside the scan.
+
+    ``with_validity`` also counts the fragments that parse as one JSON
+    object, which costs a parse of every fragment.
+    """
     frags = fragments_of(F.col("html"), pattern)
+    n_valid = (F.size(F.filter(frags, lambda f: J.single_object(f).isNotNull())) if with_validity
+               else F.lit(None)).cast("int")
     return pages.select(
         *PAGE_KEY, "capture_id", "captured_at",
         is_usable(pages).alias("usable"),
         F.size(frags).cast("int").alias("n_fragments"),
-        F.size(F.filter(frags, lambda f: J.single_object(f).isNotNull())).cast("int").alias("n_valid"))
+        n_valid.alias("n_valid"))
 
 
 def choose_page_capture(pages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
@@ -93,7 +99,7 @@ def document_id(batch_date, capture_id, fragment_no):
 
 def page_yield(pages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per listing and batch date: captures, pages, kept pages, fragments and valid documents."""
-    s = summary if summary is not None else capture_summary(pages)
+    s = summary if summary is not None else capture_summary(pages, with_validity=True)
     kept = pagination_cutoff(choose_page_capture(pages, s))
     kept_stats = (kept.groupBy("listing_id", "date_extracted")
                   .agg(F.count(F.lit(1)).alias("n_kept"),

@@ -178,10 +178,17 @@ def ingest_listing_pages(spark: SparkSession, listings: DataFrame, pages: DataFr
 
 def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns: DataFrame,
                       wh: Warehouse, batch_date=None, fail_on_new: bool = False) -> DataFrame:
-    """One batch of exported documents to typed staging rows, gated before the write."""
+    """One batch of exported documents to typed staging rows, gated before the write.
+
+    Valid documents are parsed once and landed (VARIANT column in Parquet);
+    the census, the type check and the flattening all read the landed copy.
+    """
     d = batch_date or exports.agg(F.max("batch_date")).first()[0]
     scanned = E.scan_exports(exports.where(F.col("batch_date") == F.lit(d)))
-    docs = scanned.where(F.col("valid"))
+    landed = scanned.where(F.col("valid")).select("line_id", "batch_date", "doc_id", "document")
+    landed.limit(0).write.mode("overwrite").parquet(wh.landing)
+    landed.write.mode("append").parquet(wh.landing)
+    docs = spark.read.parquet(wh.landing)
     contract = contract_rows(expected_columns)
     _gate_or_raise(C.path_census(docs), contract, fail_on_new)
     _violations_or_raise(docs, contract, ["line_id", "batch_date"])
