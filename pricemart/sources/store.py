@@ -23,16 +23,19 @@ _WORK_SUBDIR = "pricemart"
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared work folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    Only a local master without either gets a temporary folder, which also
+    becomes its checkpoint folder; a cluster without one is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running pricemart jobs")
-        root = tempfile.mkdtemp(prefix="pricemart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricemart-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -28,8 +28,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="pricemart-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pricemart-tests-"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricemart-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
