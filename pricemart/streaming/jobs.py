@@ -168,10 +168,11 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
     Arrivals are stored per epoch (idempotent on replay). Each micro-batch
     re-ingests, in one pass, every stored batch date from its earliest
     touched date on, because replace-by-description makes later dates depend
-    on earlier ones. The dimension is rebuilt exactly from its seed over all
-    staged batches in date order (latest batch per description wins); facts
-    replace the partitions of the re-ingested dates; the marts are rebuilt and
-    the total is published once per micro-batch. A date whose documents fail
+    on earlier ones. When every such date is later than all staged ones, the
+    dimension merges just those batches; otherwise it is rebuilt exactly from
+    its seed over all staged batches in date order (latest batch per
+    description wins). Facts replace the partitions of the re-ingested dates;
+    the marts are rebuilt and the total is published once per micro-batch. A date whose documents fail
     the drift gate or the declared types is logged as ``gate_failed`` and its
     earlier staging, if any, is kept.
     """
@@ -203,14 +204,22 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
         wh.seed(wh.prices, tables.price_facts.select(*M.PRICE_COLUMNS))
         wh.seed(wh.specials, M.fct_specials(tables.staging_rows).select(*M.SPECIAL_COLUMNS))
         wh.seed(wh.staging_history, staged.limit(0))
+        earlier = [r[0] for r in wh.staging_history.read(staged.schema).agg(F.max("date_extracted")).collect()]
+        only_newer = wh.dim.exists() and earlier[0] is not None and todo[0] > earlier[0]
         for d in ok:
             day = staged.where(F.col("date_extracted") == F.lit(d))
             wh.staging_history.replace_partition(d, day)
             wh.prices.replace_partition(d, M.fct_prices(day))
             wh.specials.replace_partition(d, M.fct_specials(day))
-        history = wh.staging_history.read()
-        wh.dim.write(replace_by_key(tables.dim_current.select(*M.DIM_COLUMNS),
-                                    replay_dimension(M.dim_products(history)), "description"))
+        if only_newer:
+            # every re-ingested date is later than all staged ones: merge just these batches
+            batches = staged.where(F.col("date_extracted").isin([F.lit(d) for d in ok])) if ok else staged.limit(0)
+            wh.dim.write(replace_by_key(wh.dim.read(), replay_dimension(M.dim_products(batches)), "description"))
+        else:
+            # a late or re-crawled date: replay every staged batch in date order from the seed
+            history = wh.staging_history.read()
+            wh.dim.write(replace_by_key(tables.dim_current.select(*M.DIM_COLUMNS),
+                                        replay_dimension(M.dim_products(history)), "description"))
         total = R.rebuild_and_publish(spark, wh, tables.metric_values, as_of).first()
         counts = {r[0]: r[1] for r in staged.groupBy("date_extracted").count().collect()}
         rows = [(epoch_id, d, "gate_failed" if d in failed else "refreshed",
