@@ -44,3 +44,10 @@ def test_backfill_adds_typed_nulls(spark):
     assert types["pricing.promotionType"] == "string"
     assert types["pricing.multiBuyPromotion.reward"] == "decimal(18,4)"
     assert out.where(F.col("`pricing.promotionType`").isNull()).count() == 1
+
+
+def test_command_line_lists_every_job(capsys):
+    from pricemart.__main__ import job_names, main
+    assert "weekly_refresh" in job_names() and len(job_names()) >= 70
+    assert main(["--list"]) == 0
+    assert "latest_total_price" in capsys.readouterr().out
