@@ -57,11 +57,6 @@ def as_string(v: Column) -> Column:
     return F.when(type_name(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def as_text(v: Column) -> Column:
-    """Strings as their text; any other value as its JSON text."""
-    return F.when(type_name(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
 def as_object_map(v: Column) -> Column:
     """The object's members as a map, or null when the value is not an object."""
     return F.try_variant_get(v, "$", "map<string,variant>")

@@ -7,8 +7,6 @@ batch all survive, null keys never match, and the last run wins.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -154,50 +152,3 @@ def replay_snapshot_history(dim_rows: DataFrame, batch_dates: DataFrame) -> Data
     return hist.select(*DIM_COLUMNS,
                        _scd_id(F.col("product_id"), F.col("updated_at"), F.col("mongodb_document_id")).alias("scd_id"),
                        "updated_at", "valid_from", "valid_to")
-
-
-def as_date(value) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
-
-
-# Reference SQL (DuckDB dialect, tables as views under their names).
-
-_DIM_OF_STAGING_SQL = """
-  SELECT id AS product_id, name AS product_name, description, merchandise_heir_category_group AS fruit_or_veg,
-         merchandise_heir_category AS category, merchandise_heir_sub_category AS subcategory,
-         merchandise_heir_class_name AS detail, date_extracted AS date_last_updated, _id AS mongodb_document_id
-  FROM staging_rows
-"""
-
-REPLAY_BATCHES_SQL = f"""
-WITH d AS ({_DIM_OF_STAGING_SQL}),
-     m AS (SELECT description, MAX(date_last_updated) AS mx FROM d WHERE description IS NOT NULL GROUP BY 1)
-SELECT d.* FROM d JOIN m ON d.description = m.description AND d.date_last_updated = m.mx
-UNION ALL
-SELECT * FROM d WHERE description IS NULL
-"""
-
-DIM_MERGE_BY_DESCRIPTION_SQL = f"""
-WITH b AS (SELECT * FROM ({_DIM_OF_STAGING_SQL})
-           WHERE date_last_updated = (SELECT MAX(date_extracted) FROM staging_rows))
-SELECT product_id, product_name, description, fruit_or_veg, category, subcategory, detail, date_last_updated,
-       mongodb_document_id
-FROM dim_current
-WHERE description IS NULL OR description NOT IN (SELECT description FROM b WHERE description IS NOT NULL)
-UNION ALL
-SELECT * FROM b
-"""
-
-SCD2_HARD_DELETES_SQL = """
-SELECT scd_id, product_id, valid_from, TIMESTAMP '2025-01-01 00:00:00' AS closed_at
-FROM product_history
-WHERE valid_to IS NULL
-  AND (product_id IS NULL OR product_id NOT IN (SELECT product_id FROM dim_current WHERE product_id IS NOT NULL))
-"""
-
-PRICE_FACTS_REPLACE_BY_DATE_SQL = f"""
-WITH d AS (SELECT MAX(date_extracted) AS d FROM staging_rows)
-SELECT * FROM price_facts WHERE pricing_date IS DISTINCT FROM (SELECT d FROM d)
-UNION ALL
-SELECT * FROM ({FCT_PRICES_SQL}) WHERE pricing_date = (SELECT d FROM d)
-"""

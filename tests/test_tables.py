@@ -112,3 +112,14 @@ def test_publish_leaves_the_metric_alone_on_a_null_total(spark):
     mart = spark.createDataFrame([(D1, Decimal(2)), (D2, Decimal(3)), (D2, None)], "pricing_date date, price_aud decimal(18,4)")
     out = R.publish_latest_total(spark, mart, wh, metrics, as_of=dt.datetime(2025, 1, 1)).collect()
     assert [(r["value"], r["updated_at"]) for r in out] == [(Decimal("3.0000"), dt.datetime(2025, 1, 1))]
+
+
+def test_replace_by_date_is_idempotent_and_keeps_null_dates(spark):
+    schema = "product_id int, price_aud decimal(18,4), pricing_date date"
+    target = spark.createDataFrame([(1, Decimal(1), D1), (2, Decimal(2), D2), (3, Decimal(3), None)], schema)
+    batch = spark.createDataFrame([(5, Decimal(5), D2), (5, Decimal(5), D2)], schema)
+    once = I.replace_by_date(target, batch, "pricing_date", D2)
+    twice = I.replace_by_date(once, batch, "pricing_date", D2)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    assert sorted((r[0], r[2]) for r in once.collect() if r[2] is not None) == [(1, D1), (5, D2), (5, D2)]
+    assert [r[0] for r in once.collect() if r[2] is None] == [3]
