@@ -42,15 +42,21 @@ def upsert_metric(metrics: DataFrame, key: str, value, as_of) -> DataFrame:
 
 def publish_latest_total(spark: SparkSession, mart: DataFrame, wh: Warehouse, metrics_seed: DataFrame,
                          as_of=DEFAULT_AS_OF, key: str = LATEST_TOTAL_METRIC) -> DataFrame:
-    """Store the mart's latest-date total under ``key``; a null total changes nothing."""
-    wh.seed(wh.metrics, metrics_seed.select("metric", F.col("value").cast(MONEY),
-                                            F.col("updated_at").cast("timestamp_ntz")))
+    """Store the mart's latest-date total under ``key``; a null total changes nothing.
+
+    A new metrics table starts from ``metrics_seed``; the table is written
+    once per run, to a new version, and only when it changes or is new.
+    """
+    exists = wh.metrics.exists()
+    base = wh.metrics.read() if exists else metrics_seed.select(
+        "metric", F.col("value").cast(MONEY), F.col("updated_at").cast("timestamp_ntz"))
     total = M.latest_total_price(mart).first()
     if total["total_price_aud"] is not None:
-        current = wh.metrics.read()
-        wh.metrics.write(upsert_metric(current, key, total["total_price_aud"], as_of))
+        wh.metrics.write(upsert_metric(base, key, total["total_price_aud"], as_of))
     else:
         log.warning("latest total is null; %s left unchanged", key)
+        if not exists:
+            wh.metrics.write(base)
     return wh.metrics.read()
 
 
