@@ -59,9 +59,11 @@ def rebalanced(df: DataFrame, column: str) -> DataFrame:
 class VersionedTable:
     """A table whose every state is written to its own folder.
 
-    ``write`` materialises the new state first and only then moves the
-    pointer, so readers see either the old or the new state, never a mix.
-    One writer at a time is assumed.
+    ``write`` materialises the new state first and only then appends a
+    commit record ``<sequence>|<version>`` to the table's commit log, so
+    readers see either the old or the new state, never a mix. The log is
+    append-only: a crash at any point leaves the last committed version
+    readable. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -70,20 +72,27 @@ class VersionedTable:
         self.partition_by = partition_by
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
 
-    def current_version(self) -> str | None:
+    def _head(self) -> tuple[int, str] | None:
         try:
-            row = self.spark.read.text(self._pointer).first()
-        except Exception as exc:  # the pointer does not exist before the first write
+            row = self.spark.read.text(self._log).agg(F.max("value")).first()
+        except Exception as exc:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return row[0] if row else None
+        if not row or row[0] is None:
+            return None
+        seq, version = row[0].split("|", 1)
+        return int(seq), version
+
+    def current_version(self) -> str | None:
+        head = self._head()
+        return head[1] if head else None
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return self._head() is not None
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -94,19 +103,21 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: str | None = None) -> str:
         version = version or f"v-{uuid.uuid4().hex[:16]}"
-        # a version folder is never the current one, so a retry may overwrite it
         if self.partition_by:
             df = rebalanced(df, self.partition_by)
+        # a version folder is never the current one, so a retry may overwrite it
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/{version}")
-        self._switch(version)
+        self._commit(version)
         return version
 
-    def _switch(self, version: str) -> None:
-        (self.spark.createDataFrame([(version,)], "version string")
-         .coalesce(1).write.mode("overwrite").text(self._pointer))
+    def _commit(self, version: str) -> None:
+        head = self._head()
+        seq = (head[0] if head else 0) + 1
+        (self.spark.createDataFrame([(f"{seq:020d}|{version}",)], "value string")
+         .coalesce(1).write.mode("append").text(self._log))
 
 
 class PartitionedTable:
