@@ -97,3 +97,25 @@ def test_export_scan_unwraps_ids(spark):
     assert [(r["valid"], r["doc_id"], r["product_id"], r["date_text"]) for r in got] == [
         (True, "659a6810b000000000000000", 2000123, "2024-01-07"), (True, "abc", 5, None),
         (True, None, 5, None), (False, None, None, None), (False, None, None, None)]
+
+
+def test_page_manifest_caps(spark):
+    from pricemart.sources.pages import page_manifest
+    listings = spark.createDataFrame(
+        [(1, "S1", "https://shop.example", "/browse/x", "?page=", None, "X", True),
+         (2, "S2", "https://shop.example", "/browse/y", "&pageNumber=", 0, "Y", False),
+         (3, "S3", "https://shop.example", "/browse/z", "?page=", 2, "Z", False)],
+        "listing_id bigint, store_code string, base_url string, path string, page_param string, max_page int, "
+        "category_label string, active boolean")
+    rows = page_manifest(listings).collect()
+    assert sum(1 for r in rows if r["listing_id"] == 1) == 30
+    assert not [r for r in rows if r["listing_id"] == 2]
+    assert sorted(r["url"] for r in rows if r["listing_id"] == 3) == [
+        "https://shop.example/browse/z?page=1", "https://shop.example/browse/z?page=2"]
+
+
+def test_capture_choice_without_a_usable_fetch(spark):
+    later = dt.datetime(2024, 1, 7, 8, 0)
+    rows = [(1, 1, D, 1, 503, "<h1>busy</h1>", T), (2, 1, D, 1, None, None, later), (3, 1, D, 1, None, None, later)]
+    chosen = X.choose_page_capture(spark.createDataFrame(rows, PAGES)).first()
+    assert (chosen["capture_id"], chosen["usable"], chosen["n_captures"]) == (3, False, 3)
