@@ -84,8 +84,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, rows: i
     shown = sorted((r.doc_id, r.label, r.text) for r in sample.select(
         "doc_id", "label", F.expr("substring(text, greatest(1, int(length(text) / 2) - 8000), 16000)").alias("text")).collect())
     halves = ([], []), ([], [])
-    for i, (_, value, text) in enumerate(shown):
-        halves[i % 2][value].append(text)
+    for _, value, text in shown:
+        halves[len(halves[0][value]) > len(halves[1][value])][value].append(text)  # by turns within each class
     good, bad = ([x.encode("utf-8", "surrogatepass") for x in halves[0][value]] for value in (1, 0))
     dictionaries = [_fill(x).as_bytes() for x in (good, bad, [d.translate(_SKELETON) for d in good], [d.translate(_SKELETON) for d in bad])]
     rest = halves[1][0] + halves[1][1]

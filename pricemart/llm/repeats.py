@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,10 +124,18 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     line = F.xxhash64("doc_id", "text").alias("line")  # names a row; equal rows have equal repeats
     lines = docs.select(line, "text")
-    ranges = (repeated_ranges(lines, length).groupBy("line")
-              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))  # at most one a byte
+    ranges = stored(repeated_ranges(lines, length).groupBy("line")
+                    .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeats")  # at most one a byte
+    cut_lines = membership(ranges, F.col("line"))
+
+    @F.pandas_udf("boolean")
+    def may_have_ranges(line: pd.Series) -> pd.Series:
+        return pd.Series(is_member(cut_lines, line.to_numpy()))
+
     rest = [c for c in docs.columns if c != "text"]
-    own = docs.select(F.struct(*rest).alias("row"), "text", line).join(ranges, "line", "left").drop("line")
+    own = docs.select(F.struct(*rest).alias("row"), "text", line)
+    touched = own.where(may_have_ranges("line")).join(ranges, "line", "left").drop("line")
+    clean = own.where(~may_have_ranges("line")).drop("line").withColumns({c: F.lit(None).cast("array<long>") for c in ("starts", "ends")})
     schema = f"row {own.schema['row'].dataType.simpleString()}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
     def cut(batches):
@@ -149,7 +158,7 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                               pa.array(spans, pa.int64()), pa.array(digest, pa.string())],
                                              ["row", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    done = own.mapInArrow(cut, schema)
+    done = touched.mapInArrow(cut, schema).unionByName(clean.mapInArrow(cut, schema))
     return done.select(*[F.col("row")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns],
                        "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
