@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pricemart.llm.hashing import Slices, winnow
+from pricemart.llm.storage import short_batches
 
 GRAM = 12
 WINDOW = 25
@@ -50,6 +51,7 @@ def add_fingerprints(df: DataFrame, texts: dict[str, str], compare: dict[str, tu
     whose likeness (0 to 1) they hold. Null texts count as empty. Other columns
     are kept; a text column that is only compared is dropped.
     """
+    short_batches(df.sparkSession)
     used = list(dict.fromkeys([*texts, *(c for pair in compare.values() for c in pair)]))
     kept = [c for c in df.columns if c not in used]
     schema = T.StructType([df.schema[c] for c in kept])

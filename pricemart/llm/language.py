@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.hashing import mix
 from pricemart.llm.sampling import remainder
+from pricemart.llm.storage import short_batches
 
 GRAM = 4
 SLOT_BITS = 21
@@ -51,6 +52,7 @@ def fit(docs: DataFrame, allowed: Column, rows: int = SAMPLE_ROWS) -> tuple[list
     An n-gram belongs to a language if at least ``LEAST_SHARE`` of the sampled
     texts hold it. Since a text has only so many n-grams, this bounds what is collected.
     """
+    short_batches(docs.sparkSession)
     known = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     # keep hashed ids below a language's threshold, so that no language is sorted or gathered whole

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.llm.sampling import labelled_sample, remainder
+from pricemart.llm.storage import short_batches
 
 DICTIONARY_BYTES = 110_000
 PIECE = 4096  # bytes compressed at once, so that a long text does not outweigh the dictionary
@@ -65,13 +66,14 @@ def _terms(x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(x)), words, layout, ratio, words * ratio, layout ** 2, ratio ** 2])
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (weight * (y - p)) - ridge * w
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w = w + np.linalg.solve(curve, slope)
+        step = np.linalg.solve(curve, slope)
+        w = w + step * min(1.0, 3.0 / max(np.abs(step).max(), 1e-12))  # a full step can overshoot where classes are far apart
     return w
 
 
@@ -80,6 +82,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, rows: i
 
     With only one class, the curve is flat at that class; without labels it is flat at one half.
     """
+    short_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, allowed, rows)
     shown = sorted((r.doc_id, r.label, r.text) for r in sample.select(
         "doc_id", "label", F.expr("substring(text, greatest(1, int(length(text) / 2) - 8000), 16000)").alias("text")).collect())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.sources.store import run_folder
@@ -11,12 +11,18 @@ from pricemart.sources.store import run_folder
 _CHUNK_BITS = 32768  # one built-in bitmap covers so many positions
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time, so that workers hold few megabytes of them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     This cuts the lineage in a way that survives the loss of executors, and
     gives the planner the table's true size.
     """
+    short_batches(df.sparkSession)
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -29,6 +35,7 @@ def membership(df: DataFrame, key: Column, bits: int = 26) -> np.ndarray:
     It never misses a key; what it lets through by chance is left to an exact
     join that follows.
     """
+    short_batches(df.sparkSession)
     slot = key.bitwiseAND(F.lit((1 << bits) - 1))
     chunks = (df.select((slot + 1).alias("slot"))  # the built-in bitmaps count positions from 1
               .groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
