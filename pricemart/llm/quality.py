@@ -62,6 +62,7 @@ def measures(texts, dictionaries: list[bytes]) -> np.ndarray:
 
 
 def _terms(x: np.ndarray) -> np.ndarray:
+    x = np.clip(x, [-0.1, -0.5, 0], [0.1, 0.5, 1])  # a copy of a dictionary's text differs more than any other text
     words, layout, ratio = x.T * np.array([[10.0], [5.0], [1.0]])
     return np.column_stack([np.ones(len(x)), words, layout, ratio, words * ratio, layout ** 2, ratio ** 2])
 
@@ -90,7 +91,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, rows: i
     for _, value, text in shown:
         halves[len(halves[0][value]) > len(halves[1][value])][value].append(text)  # by turns within each class
     good, bad = ([x.encode("utf-8", "surrogatepass") for x in halves[0][value]] for value in (1, 0))
-    dictionaries = [_fill(x).as_bytes() for x in (good, bad, [d.translate(_SKELETON) for d in good], [d.translate(_SKELETON) for d in bad])]
+    size = min(DICTIONARY_BYTES, sum(map(len, good)), sum(map(len, bad)))  # the larger dictionary would match more of any text
+    dictionaries = [_fill(x, size).as_bytes() for x in (good, bad, [d.translate(_SKELETON) for d in good], [d.translate(_SKELETON) for d in bad])]
     rest = halves[1][0] + halves[1][1]
     y = np.repeat([0.0, 1.0], [len(halves[1][0]), len(halves[1][1])])
     share = labels.where(allowed).agg(F.avg(F.col(label).cast("double"))).first()[0]

@@ -189,8 +189,8 @@ def test_classifiers_learn_and_take_odd_texts(spark):
     marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     asked = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(-1, None), (-2, "")], DOCS))
     for module, label in ((quality, "quality"), (toxicity, "toxic")):
-        found = module.score(asked, module.fit(docs, marks, label, F.lit(True)))
-        r = found.join(marks, "doc_id", "left").groupBy(label).agg(F.avg("score").alias("s"), F.min("score").alias("low"), F.max("score").alias("high")).collect()
+        found = module.score(asked, module.fit(docs, marks, label, F.col("doc_id") < 300))
+        r = found.join(marks.where("doc_id >= 300"), "doc_id").groupBy(label).agg(F.avg("score").alias("s"), F.min("score").alias("low"), F.max("score").alias("high")).collect()
         by = {x[label]: x for x in r}
         assert by[1].s > by[0].s + 0.5 and all(0 <= x.low <= x.high <= 1 for x in r)
         assert module.score(asked, module.fit(docs, marks.where("false"), label, F.lit(True))).count() == 402
