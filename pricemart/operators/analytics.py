@@ -287,6 +287,79 @@ def chained_price_index(staging: DataFrame, base: float = 100.0) -> DataFrame:
         "r.date_extracted", "r.index_value", "r.n_matched")
 
 
+#: A size: optional approx., optional count and x, number, unit; or a number of items.
+_SIZE = r"^(?:approx\.)?(?:([0-9]+)x)?([0-9]+(?:\.[0-9]+)?)(?:(kg|g|ml|l)(?:each)?|each|pack)$"
+_UNIT_SCALE = {"g": 1, "kg": 1000, "ml": 1, "l": 1000, "": 1}
+
+
+def unit_price_outliers(staging: DataFrame) -> DataFrame:
+    """Sightings whose unit price is about ten times too high or too low for shelf price and size.
+
+    Sizes are read without case and white space. The quantities stay exact
+    decimals up to the final comparison; nulls, zeros and sizes whose kind
+    (weight, volume, items) differs from the unit price's give no row.
+    """
+    size = F.regexp_replace(F.lower("size"), r"(?U)\s", "")
+    part = lambda i: F.regexp_extract(size, _SIZE, i)
+    measure = F.lower("pricing_unit_of_measure_type")
+    scale = lambda c: F.create_map(*[F.lit(x) for pair in _UNIT_SCALE.items() for x in pair])[c]
+    kind = lambda c: F.when(c.isin("g", "kg"), "weight").when(c.isin("ml", "l"), "volume").when(c.isin("", "ea"), "items")
+    count = F.coalesce(F.expr("try_cast(many AS decimal(9,0))"), F.lit(1).cast("decimal(9,0)"))
+    rows = (staging.where(F.regexp_like(size, F.lit(_SIZE)))
+            .withColumns({"many": part(1), "amount": part(2), "unit": part(3), "measure": measure})
+            .where(kind(F.col("unit")) == kind(F.col("measure")))
+            .withColumn("amount", count * F.expr("try_cast(amount AS decimal(12,4))") * scale(F.col("unit")))
+            .withColumn("per", scale(F.when(F.col("measure") == "ea", "").otherwise(F.col("measure"))))
+            .where("amount > 0 AND pricing_now > 0 AND pricing_unit_price > 0 AND pricing_unit_of_measure_quantity > 0"))
+    # unit price / expected = told / due, compared without dividing
+    told = F.col("pricing_unit_price").cast("decimal(14,4)") * F.col("amount").cast("decimal(18,4)")
+    due = (F.col("pricing_now").cast("decimal(14,4)") * (F.col("pricing_unit_of_measure_quantity") * F.col("per")).cast("decimal(12,0)"))
+    near = lambda a, b: (a * 2 >= b * 19) & (a * 2 <= b * 21)
+    return (rows.withColumns({"told": told, "due": due})
+            .where(near(F.col("told"), F.col("due")) | near(F.col("due"), F.col("told")))
+            .select("_id", F.col("id").alias("product_id"), "date_extracted", "size", F.col("pricing_unit_price").alias("unit_price"),
+                    (F.col("due").cast("double") / F.col("amount").cast("double")).alias("expected_unit_price"),
+                    (F.col("told") > F.col("due")).alias("too_high")))
+
+
+def was_price_check(staging: DataFrame) -> DataFrame:
+    """The earlier price a promotion claims against the price the product really had.
+
+    The real price is the day price of the latest earlier date on which the
+    product was priced and on no promotion. Rows are first reduced to one per
+    product and date, so a product's window is no longer than its batch dates.
+    """
+    promoted = F.col("pricing_promotion_type").isNotNull()
+    days = (staging.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("product_id"), "date_extracted")
+            .agg(F.min("pricing_now").alias("special_price"), F.max(promoted).alias("promoted"),
+                 F.max(F.when(promoted & (F.col("pricing_was") > 0), F.col("pricing_was"))).alias("claimed_price")))
+    before = Window.partitionBy("product_id").orderBy("date_extracted").rowsBetween(Window.unboundedPreceding, -1)
+    regular = F.when(~F.col("promoted") & F.col("special_price").isNotNull(),
+                     F.struct(F.col("date_extracted").alias("day"), F.col("special_price").alias("price")))
+    return (days.withColumn("regular", F.last(regular, ignorenulls=True).over(before)).where("claimed_price IS NOT NULL")
+            .select("product_id", "date_extracted", "claimed_price", "special_price", F.col("regular.day").alias("regular_date"),
+                    F.col("regular.price").alias("regular_price"), (F.col("claimed_price") - F.col("regular.price")).alias("overstated_by")))
+
+
+def mart_pricing_as_known(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """Each price with the product name and categories that were valid on its date.
+
+    Versions are looked up once for each product and date, not for each price
+    row; a price outside every version keeps nulls.
+    """
+    asked = prices.where(F.col("product_id").isNotNull()).select("product_id", "pricing_date").distinct()
+    midnight = F.col("pricing_date").cast("timestamp_ntz")
+    version = F.struct(F.col("valid_from"), F.col("scd_id"), "product_name", F.col("category").alias("product_category"),
+                       F.col("subcategory").alias("product_subcategory"))
+    known = (asked.join(history, "product_id")
+             .where((F.col("valid_from").cast("timestamp_ntz") <= midnight)
+                    & (F.col("valid_to").isNull() | (F.col("valid_to").cast("timestamp_ntz") > midnight)))
+             .groupBy("product_id", "pricing_date").agg(F.max(version).alias("v")))
+    return (prices.join(known, ["product_id", "pricing_date"], "left")
+            .select("price_surrogate_key", "product_id", "pricing_date", "price_aud",
+                    "v.product_name", "v.product_category", "v.product_subcategory", "v.scd_id"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 _DAY_PRICES_SQL = """

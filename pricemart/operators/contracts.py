@@ -26,17 +26,20 @@ class SchemaGateError(ValueError):
     """A batch failed a contract check; nothing was written for it."""
 
 
-def document_paths(docs: DataFrame, keep: list[str], max_depth: int = 8) -> DataFrame:
+def document_paths(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Every dotted key path of each document, with arrays and scalars as leaves.
 
     An object-valued key yields its children's paths, or itself when the
     object is empty. ``_id`` is a single path whatever its form. The levels
     are a chain of ``explode_outer`` over object members, so each document
-    is parsed once and the plan has no unions; a document nesting deeper
-    than ``max_depth`` fails the job instead of being cut short.
+    is parsed once and the plan has no unions. There are as many levels as a
+    document has objects at most, so none is cut short. A document without
+    keys gives one null path, so that its batch is not lost.
     """
+    objects = F.size(F.regexp_extract_all(F.schema_of_variant("document"), F.lit("OBJECT<"), F.lit(0)))
+    max_depth = (docs.agg(F.max(objects)).first()[0] or 0) + 1
     keys = [f"_k{i}" for i in range(1, max_depth + 1)]
-    df = docs.select(*keep, F.explode(J.as_object_map(F.col("document"))).alias(keys[0], "_v"))
+    df = docs.select(*keep, F.explode_outer(J.as_object_map(F.col("document"))).alias(keys[0], "_v"))
     for i in range(1, max_depth + 1):
         members = J.as_object_map(F.col("_v"))
         # only a chain that is still descending opens its value; the top-level _id is a leaf
@@ -47,14 +50,12 @@ def document_paths(docs: DataFrame, keep: list[str], max_depth: int = 8) -> Data
         if i == max_depth:
             break
         df = df.select(*keep, *keys[:i], F.explode_outer("_m").alias(keys[i], "_v"))
-    path = F.when(F.col("_m").isNotNull(),
-                  F.raise_error(F.lit(f"documents nest deeper than {max_depth} levels"))) \
-        .otherwise(F.concat_ws(".", *[F.col(k) for k in keys]))
+    path = F.when(F.col(keys[0]).isNotNull(), F.concat_ws(".", *[F.col(k) for k in keys]))
     return df.select(*keep, path.alias("path"))
 
 
 def path_census(valid_docs: DataFrame) -> DataFrame:
-    """Valid documents holding each path, per batch."""
+    """Valid documents holding each path, per batch; a null path counts documents without keys."""
     paths = document_paths(valid_docs.select("batch_date", "line_id", "document"), ["batch_date", "line_id"])
     return (paths.groupBy("batch_date", F.col("path").alias("column_path"))
             .agg(F.count(F.lit(1)).alias("n_documents")))

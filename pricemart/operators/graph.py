@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pricemart.sources.store import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and bipartite ``edges(node, hub)`` -> ``(node, label)``.
 
     The label is the least node id of the component.
     """
     work_root(nodes.sparkSession)  # makes sure a checkpoint folder is configured
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         cand = edges.join(hub, "hub").groupBy("node").agg(F.min("hub_label").alias("cand"))
         stepped = (labels.join(cand, "node", "left")
@@ -36,7 +36,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def product_identity_groups(staging: DataFrame) -> DataFrame:

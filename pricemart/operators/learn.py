@@ -67,38 +67,33 @@ def next_week_special_scores(staging: DataFrame) -> DataFrame:
         F.col("promo_now").cast("boolean").alias("on_special_now"))
 
 
-def price_forecast(staging: DataFrame, window_weeks: int = 8) -> DataFrame:
-    """Next-batch shelf price per product: least-squares trend over recent weeks.
+def price_forecast(staging: DataFrame, half_life: float = 4.0) -> DataFrame:
+    """Next-batch shelf price per product: a trend over its whole price history.
 
-    The trend is fitted on the product's last ``window_weeks`` priced batch
-    dates (by batch position) with the built-in ``regr_*`` aggregates and
-    evaluated one batch after the latest date; with fewer than three points
-    the last price is carried forward. Forecasts never go below zero.
+    A least-squares line is fitted to all priced batch dates; a price's weight
+    halves every ``half_life`` batches. A slope needs evidence: one is added to
+    its denominator, so a product with few prices stays near their mean.
+    Forecasts never go below zero.
     """
     dates = batch_dates(staging)
     next_idx = dates.agg(F.max("date_idx")).scalar() + 1
-    dp = day_prices(staging).join(dates, "date_extracted")
-    w = Window.partitionBy("product_id").orderBy(F.col("date_idx").desc())
-    recent = dp.withColumn("recency", F.row_number().over(w)).where(F.col("recency") <= window_weeks)
-    x, y = F.col("date_idx").cast("double"), F.col("price").cast("double")
-    fit = recent.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.max_by("price", "date_idx").alias("last_price"),
-        F.max("date_extracted").alias("last_date"))
-    trend = F.col("intercept") + F.col("slope") * next_idx.cast("double")
-    forecast = F.when((F.col("n_points") >= 3) & F.col("slope").isNotNull(), trend) \
-        .otherwise(F.col("last_price").cast("double"))
-    return fit.select("product_id", "last_date", F.col("last_price").cast(MONEY), "n_points",
-                      F.round(F.greatest(forecast, F.lit(0.0)), 4).cast(MONEY).alias("forecast_price"))
+    age, y = (next_idx - F.col("date_idx")).cast("double"), F.col("price").cast("double")
+    w = F.pow(F.lit(0.5), age / half_life)
+    sums = day_prices(staging).join(dates, "date_extracted").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum(w).alias("w"), F.sum(w * age).alias("x"), F.sum(w * y).alias("y"),
+        F.sum(w * age * age).alias("xx"), F.sum(w * age * y).alias("xy"),
+        F.max_by("price", "date_idx").alias("last_price"), F.max("date_extracted").alias("last_date"))
+    slope = (F.col("xy") - F.col("x") * F.col("y") / F.col("w")) / (F.col("xx") - F.col("x") * F.col("x") / F.col("w") + 1)
+    forecast = (F.col("y") - slope * F.col("x")) / F.col("w")
+    return sums.select("product_id", "last_date", F.col("last_price").cast(MONEY), "n_points",
+                       F.round(F.greatest(forecast, F.lit(0.0)), 4).cast(MONEY).alias("forecast_price"))
 
 
 def category_from_text(staging: DataFrame, num_features: int = 1 << 18) -> DataFrame:
     """Merchandise category predicted from name and description text.
 
     A TF-IDF naive Bayes model is trained on the distinct (text, category)
-    pairs of sightings that have a category and applied to every sighting;
-    rows lacking a category are the ones the prediction fills.
+    pairs of sightings that have a category and applied to those that lack one.
     """
     text = F.lower(F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))))
     rows = staging.select("_id", F.col("id").alias("product_id"), "date_extracted",
@@ -110,6 +105,6 @@ def category_from_text(staging: DataFrame, num_features: int = 1 << 18) -> DataF
              IDF(inputCol="tf", outputCol="features")]
     model = Pipeline(stages=[*feats, NaiveBayes(smoothing=1.0)]).fit(indexer.transform(labelled))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    scored = to_label.transform(model.transform(rows))
+    scored = to_label.transform(model.transform(rows.where(F.col("category").isNull())))
     return scored.select("_id", "product_id", "date_extracted", "category", "predicted_category",
                          F.array_max(vector_to_array("probability")).alias("confidence"))

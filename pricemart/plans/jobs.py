@@ -197,6 +197,22 @@ def price_volatility(spark, folder):
     return A.price_volatility(_t(spark, folder).staging_rows)
 
 
+def unit_price_outliers(spark, folder):
+    """Sightings whose retailer unit price is off by about ten."""
+    return A.unit_price_outliers(_t(spark, folder).staging_rows)
+
+
+def was_price_check(spark, folder):
+    """Claimed earlier prices of promotions against the prices really asked."""
+    return A.was_price_check(_t(spark, folder).staging_rows)
+
+
+def mart_pricing_as_known(spark, folder):
+    """Prices with the names and categories valid on their dates."""
+    t = _t(spark, folder)
+    return A.mart_pricing_as_known(t.price_facts, t.product_history)
+
+
 def cheapest_unit_price_by_subcategory(spark, folder):
     """Lowest retailer unit price per subcategory and unit on the latest batch date."""
     return A.cheapest_unit_price_by_subcategory(_t(spark, folder).staging_rows)
@@ -361,7 +377,7 @@ def declared_type_violations(spark, folder):
 
 def path_census(spark, folder):
     """Valid documents holding each dotted JSON path, per export batch."""
-    return C.path_census(_valid_exports(_t(spark, folder)))
+    return C.path_census(_valid_exports(_t(spark, folder))).where("column_path IS NOT NULL")
 
 
 def drift_missing_columns(spark, folder):
@@ -476,7 +492,7 @@ def ingest_listing_pages(spark, folder, batch_date=None):
     """Captured pages of the latest batch date to typed staging rows, gated for drift."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "ingest_listing_pages"))
-    return R.ingest_listing_pages(spark, t.listings, t.listing_pages, t.expected_columns, wh, batch_date)
+    return R.ingest_listing_pages(spark, t.listing_pages, t.expected_columns, wh, batch_date)
 
 
 def load_export_batch(spark, folder, batch_date=None):
@@ -491,7 +507,7 @@ def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "weekly_refresh"))
     specials_seed = M.fct_specials(t.staging_rows)
-    return R.weekly_refresh(spark, listings=t.listings, pages=t.listing_pages,
+    return R.weekly_refresh(spark, pages=t.listing_pages,
                             expected_columns=t.expected_columns, wh=wh, dim_seed=t.dim_current,
                             prices_seed=t.price_facts, specials_seed=specials_seed,
                             metrics_seed=t.metric_values, batch_date=batch_date, as_of=as_of)

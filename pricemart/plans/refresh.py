@@ -22,7 +22,6 @@ from pricemart.operators.incremental import replace_by_key
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
-from pricemart.sources.pages import page_manifest
 
 log = logging.getLogger(__name__)
 
@@ -113,20 +112,21 @@ def _gate_or_raise(census: DataFrame, contract: list, fail_on_new: bool) -> None
     C.enforce_gate(gate, missing, new)
 
 
-def _violations_or_raise(docs: DataFrame, contract: list, keep: list[str]) -> None:
+def _violations_or_raise(docs: DataFrame, contract: list, keep: list[str], wh: Warehouse) -> None:
+    """Write all values that cannot load to the violations table, and stop if there are any."""
     declared = [(r["column_path"], r["declared_type"]) for r in contract if r["declared_type"]]
-    bad = N.declared_type_violations(docs, declared, keep).limit(20).collect()
-    if bad:
-        sample = ", ".join(f'{r["column_path"]}={r["raw_value"]}' for r in bad[:5])
-        raise C.SchemaGateError(f"values cannot load into declared types: {sample}")
+    N.declared_type_violations(docs, declared, keep).write.mode("overwrite").parquet(wh.violations)
+    n = docs.sparkSession.read.parquet(wh.violations).count()
+    if n:
+        raise C.SchemaGateError(f"{n} values cannot load into declared types; they are listed in {wh.violations}")
 
 
-def ingest_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame, expected_columns: DataFrame,
+def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFrame,
                  wh: Warehouse, batch_dates: list, fail_on_new: bool = False,
                  raise_on_failure: bool = True) -> tuple[DataFrame, list]:
     """Captured pages of some batch dates to typed staging rows.
 
-    Captures are limited to the crawl manifest of active listings and the
+    Every captured page counts, whatever the crawl's present targets. The
     pagination cutoff keeps the pages before the first empty one. Fragments
     are extracted once and written; rejected ones are appended to the rejects
     table, valid ones land in an emptied landing area. A batch date that fails
@@ -134,10 +134,8 @@ def ingest_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame, exp
     with ``raise_on_failure`` the run stops before any staging write,
     otherwise the date is returned in the failed list.
     """
-    wanted = page_manifest(listings.where(F.col("active"))).select("listing_id", "page_no")
-    in_scope = pages.join(wanted, ["listing_id", "page_no"], "left_semi")
     fragments = f"{wh.root}/fragments"
-    X.kept_fragments(in_scope, batch_dates).write.mode("overwrite").parquet(fragments)
+    X.kept_fragments(pages, batch_dates).write.mode("overwrite").parquet(fragments)
     parsed = spark.read.parquet(fragments)
     parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "date_extracted", "fragment") \
         .write.mode("append").parquet(wh.rejects)
@@ -172,12 +170,12 @@ def _failed_batches(census: DataFrame, contract: list, fail_on_new: bool) -> lis
     return [r["batch_date"] for r in gate if not r["passed"]]
 
 
-def ingest_listing_pages(spark: SparkSession, listings: DataFrame, pages: DataFrame,
+def ingest_listing_pages(spark: SparkSession, pages: DataFrame,
                          expected_columns: DataFrame, wh: Warehouse, batch_date=None,
                          fail_on_new: bool = False) -> DataFrame:
     """One batch date of captured pages to typed staging rows, gated before the write."""
     d = batch_date or pages.agg(F.max("date_extracted")).first()[0]
-    staging, _ = ingest_pages(spark, listings, pages, expected_columns, wh, [d], fail_on_new)
+    staging, _ = ingest_pages(spark, pages, expected_columns, wh, [d], fail_on_new)
     wh.staging.write(staging)
     return wh.staging.read()
 
@@ -197,7 +195,7 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     docs = spark.read.parquet(wh.landing)
     contract = contract_rows(expected_columns)
     _gate_or_raise(C.path_census(docs), contract, fail_on_new)
-    _violations_or_raise(docs, contract, ["line_id", "batch_date"])
+    _violations_or_raise(docs, contract, ["line_id", "batch_date"], wh)
     flat = N.flatten_documents(docs, [r["column_path"] for r in contract],
                                overrides={"_id": F.col("doc_id")})
     staging = N.cast_declared_types(flat, contract)
@@ -205,13 +203,13 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     return wh.staging.read()
 
 
-def weekly_refresh(spark: SparkSession, *, listings: DataFrame, pages: DataFrame,
+def weekly_refresh(spark: SparkSession, *, pages: DataFrame,
                    expected_columns: DataFrame, wh: Warehouse, dim_seed: DataFrame,
                    prices_seed: DataFrame, specials_seed: DataFrame, metrics_seed: DataFrame,
                    batch_date=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Captured pages of one batch date through staging, models, marts and the metric."""
     d = batch_date or pages.agg(F.max("date_extracted")).first()[0]
-    staging = ingest_listing_pages(spark, listings, pages, expected_columns, wh, d)
+    staging = ingest_listing_pages(spark, pages, expected_columns, wh, d)
     result = refresh_models(spark, staging, wh, dim_seed=dim_seed, prices_seed=prices_seed,
                             specials_seed=specials_seed, metrics_seed=metrics_seed,
                             expected_columns=expected_columns, batch_date=d, as_of=as_of)

@@ -31,6 +31,7 @@ class Warehouse:
         self.metrics = VersionedTable(spark, f"{self.root}/metrics")
         self.landing = f"{self.root}/landing"
         self.rejects = f"{self.root}/rejected_fragments"
+        self.violations = f"{self.root}/type_violations"
 
     def seed(self, table, df: DataFrame) -> None:
         """Create ``table`` from ``df`` unless it already has data."""

@@ -49,13 +49,6 @@ def quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def contract_rows(expected_columns: DataFrame, limit: int = 10_000) -> list:
-    """The column contract on the driver, ordered by position.
-
-    A contract is a list of columns, so it is schema-sized; the size is
-    checked so that a wrong table cannot flood the driver.
-    """
-    rows = expected_columns.orderBy("position").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"column contract has more than {limit} rows")
-    return rows
+def contract_rows(expected_columns: DataFrame) -> list:
+    """The column contract on the driver, ordered by position: one row per staging column."""
+    return expected_columns.orderBy("position").collect()

@@ -28,7 +28,8 @@ def page_manifest(listings: DataFrame, default_max_page: int = DEFAULT_MAX_PAGE)
 
 
 def is_usable(pages: DataFrame):
-    return (F.col("http_status") == 200) & F.col("html").isNotNull()
+    # a timed-out fetch has no status
+    return F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("html").isNotNull()
 
 
 def late_captures(pages: DataFrame) -> DataFrame:

@@ -13,11 +13,13 @@ does the library choose a temporary folder itself.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _WORK_SUBDIR = "pricemart"
 
@@ -60,7 +62,7 @@ class VersionedTable:
     """A table whose every state is written to its own folder.
 
     ``write`` materialises the new state first and only then appends a
-    commit record ``<sequence>|<version>`` to the table's commit log, so
+    commit record ``<sequence>|<version>|<schema>`` to the table's commit log, so
     readers see either the old or the new state, never a mix. The log is
     append-only: a crash at any point leaves the last committed version
     readable. One writer at a time is assumed.
@@ -75,7 +77,7 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def _head(self) -> tuple[int, str] | None:
+    def _head(self) -> tuple[int, str, StructType] | None:
         try:
             row = self.spark.read.text(self._log).agg(F.max("value")).first()
         except Exception as exc:  # the log does not exist before the first commit
@@ -84,8 +86,8 @@ class VersionedTable:
             raise
         if not row or row[0] is None:
             return None
-        seq, version = row[0].split("|", 1)
-        return int(seq), version
+        seq, version, schema = row[0].split("|", 2)
+        return int(seq), version, StructType.fromJson(json.loads(schema))
 
     def current_version(self) -> str | None:
         head = self._head()
@@ -95,11 +97,13 @@ class VersionedTable:
         return self._head() is not None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        head = self._head()
+        if head is None:
             raise FileNotFoundError(f"table {self.path} has no version yet")
+        _, version, schema = head
         location = f"{self.path}/{version}"
-        return self.spark.read.option("basePath", location).parquet(location)
+        # a table without rows may have no file to take the schema from
+        return self.spark.read.schema(schema).option("basePath", location).parquet(location).select(schema.names)
 
     def write(self, df: DataFrame, version: str | None = None) -> str:
         version = version or f"v-{uuid.uuid4().hex[:16]}"
@@ -110,13 +114,13 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/{version}")
-        self._commit(version)
+        self._commit(version, df.schema)
         return version
 
-    def _commit(self, version: str) -> None:
+    def _commit(self, version: str, schema: StructType) -> None:
         head = self._head()
         seq = (head[0] if head else 0) + 1
-        (self.spark.createDataFrame([(f"{seq:020d}|{version}",)], "value string")
+        (self.spark.createDataFrame([(f"{seq:020d}|{version}|{schema.json()}",)], "value string")
          .coalesce(1).write.mode("append").text(self._log))
 
 
@@ -138,7 +142,7 @@ class PartitionedTable:
 
     def write_all(self, df: DataFrame) -> None:
         """Create the table; an existing folder is never replaced wholesale."""
-        rebalanced(df, self.column).write.mode("errorifexists").partitionBy(self.column).parquet(self.path)
+        rebalanced(df, self.column).write.mode("append").partitionBy(self.column).parquet(self.path)
 
     def replace_partition(self, value, rows: DataFrame) -> None:
         rows.drop(self.column).write.mode("overwrite").parquet(self._folder(value))

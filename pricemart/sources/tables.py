@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.session import configure
 
-# Tables whose rows carry large text (page bodies, JSON documents) and whose
-# per-row parsing dominates the work.
-TEXT_TABLES = ("listing_pages", "doc_exports")
+TABLES = ("listing_pages", "doc_exports")
 
 TABLES = (
     "listings", "listing_pages", "doc_exports", "staging_rows", "dim_current",
@@ -31,8 +29,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return spread(df) if name in TEXT_TABLES else df
+        return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
@@ -40,20 +37,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has cores.
-
-    Parsing page bodies and JSON documents is CPU-bound per row; a file
-    written as one large row group would otherwise be parsed by one task. On
-    a cluster reading many files the scan already has enough partitions and
-    this is a no-op, so no shuffle is added there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def register_views(spark: SparkSession, folder: str, names=TABLES) -> list[str]:
     """Register the folder's tables as temporary views under their own names."""
     t = Tables(spark, folder)

@@ -194,7 +194,7 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
         stored = spark.read.parquet(captures).drop("epoch")
         todo = sorted(r[0] for r in stored.where(F.col("date_extracted") >= F.lit(touched[0]))
                       .select("date_extracted").distinct().collect())
-        staging, failed = R.ingest_pages(spark, tables.listings, stored, tables.expected_columns, wh, todo,
+        staging, failed = R.ingest_pages(spark, stored, tables.expected_columns, wh, todo,
                                          raise_on_failure=False)
         staged_path = f"{root}/staged/epoch={epoch_id:012d}"
         staging.write.mode("overwrite").parquet(staged_path)
@@ -217,7 +217,7 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
             wh.dim.write(replace_by_key(wh.dim.read(), replay_dimension(M.dim_products(batches)), "description"))
         else:
             # a late or re-crawled date: replay every staged batch in date order from the seed
-            history = wh.staging_history.read()
+            history = wh.staging_history.read(staged.schema)
             wh.dim.write(replace_by_key(tables.dim_current.select(*M.DIM_COLUMNS),
                                         replay_dimension(M.dim_products(history)), "description"))
         total = R.rebuild_and_publish(spark, wh, tables.metric_values, as_of).first()

@@ -44,22 +44,17 @@ def test_next_week_special_scores_rank_promotions(spark):
     assert auc > 0.55
 
 
-def test_price_forecast_matches_least_squares(spark):
+def test_price_forecast_weighs_the_whole_history_by_age(spark):
     st = _staging(spark, "sf0.001")
-    got = {r["product_id"]: r for r in L.price_forecast(st, window_weeks=8).collect()}
+    got = {r["product_id"]: r for r in L.price_forecast(st, half_life=4.0).collect()}
     dates = {r["date_extracted"]: r["date_idx"] for r in A.batch_dates(st).collect()}
     next_idx = max(dates.values()) + 1
-    dp = A.day_prices(st).collect()
     by_id: dict = {}
-    for r in dp:
-        by_id.setdefault(r["product_id"], []).append((dates[r["date_extracted"]], float(r["price"])))
+    for r in A.day_prices(st).collect():
+        by_id.setdefault(r["product_id"], []).append((next_idx - dates[r["date_extracted"]], float(r["price"])))
     for pid, pts in by_id.items():
-        pts = sorted(pts)[-8:]
-        x = np.array([a for a, _ in pts], dtype=float)
-        y = np.array([b for _, b in pts])
-        if len(pts) >= 3 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            expected = max(intercept + slope * next_idx, 0.0)
-        else:
-            expected = pts[-1][1]
-        assert abs(float(got[pid]["forecast_price"]) - expected) < 1e-3, pid
+        x, y = np.array(pts, dtype=float).T
+        w = 0.5 ** (x / 4.0)
+        mx, my = np.average(x, weights=w), np.average(y, weights=w)
+        slope = (w * (x - mx) * (y - my)).sum() / ((w * (x - mx) ** 2).sum() + 1)
+        assert abs(float(got[pid]["forecast_price"]) - max(my - slope * mx, 0.0)) < 1e-3, pid
