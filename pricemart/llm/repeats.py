@@ -38,8 +38,12 @@ def anchors(data: bytes, length: int = LENGTH):
     return slices, at, first, np.append(first[1:], len(data) - length + 1), hashes[at]
 
 
-def _places(line: int, at: np.ndarray) -> np.ndarray:
-    return mix(np.uint64(line & (2**64 - 1)) + mix(at.astype(np.uint64)))
+def merged(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that ranges cover together; a range is one number, its start above its end."""
+    packed = np.sort(packed)
+    starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+    first = np.concatenate([[True], starts[1:] > ends[:-1]])
+    return starts[first], ends[np.append(first[1:], True)]
 
 
 def _each(batches, names: list[str], emit):
@@ -83,12 +87,12 @@ def repeated_ranges(lines: DataFrame, length: int = LENGTH) -> DataFrame:
             at, hashes = at[take], hashes[take]
             start, end = np.maximum(at - (length - gram), 0), np.minimum(at + length, len(data))
             around = mix(slices.hashes(start, end) + (at - start).astype(np.uint64))
-            return (hashes.view(np.int64), around.view(np.int64), np.full(len(at), line), start, end, _places(line, at).view(np.int64))
+            return (hashes.view(np.int64), around.view(np.int64), np.full(len(at), line), start, end)
 
-        return _each(batches, ["bucket", "around", "line", "start", "end", "place"], emit)
+        return _each(batches, ["bucket", "around", "line", "start", "end"], emit)
 
-    members = stored(lines.mapInArrow(surroundings, "bucket long, around long, line long, start long, end long, place long"), "repeats")
-    kinds = stored(members.groupBy("bucket", "around").agg(F.count("*").alias("n"), F.min("place").alias("place")), "repeats")
+    members = stored(lines.mapInArrow(surroundings, "bucket long, around long, line long, start long, end long"), "repeats")
+    kinds = stored(members.groupBy("bucket", "around").agg(F.count("*").alias("n"), F.min(F.col("line").bitwiseXOR(F.col("start"))).alias("place")), "repeats")
     whole = members.join(kinds.where("n > 1").select("bucket", "around"), ["bucket", "around"]).select("line", "start", "end")
     mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
     open_ = membership(kinds.join(mixed, "bucket"), F.col("place"))
@@ -99,7 +103,7 @@ def repeated_ranges(lines: DataFrame, length: int = LENGTH) -> DataFrame:
             if found is None:
                 return None
             slices, at, first, after, hashes = found
-            take = is_member(shared, hashes) & is_member(open_, _places(line, at))
+            take = is_member(shared, hashes) & is_member(open_, line ^ np.maximum(at - (length - gram), 0))
             if not take.any():
                 return None
             starts = np.concatenate([np.arange(a, b) for a, b in zip(first[take], after[take])])
@@ -124,8 +128,16 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     line = F.xxhash64("doc_id", "text").alias("line")  # names a row; equal rows have equal repeats
     lines = docs.select(line, "text")
-    ranges = stored(repeated_ranges(lines, length).groupBy("line")
-                    .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeats")  # at most one a byte
+    packed = F.shiftleft("start", 32).bitwiseOR(F.col("end"))
+
+    def merge(batches):
+        for batch in batches:
+            runs = [merged(x.values.to_numpy()) for x in batch.column("packed")]
+            yield pa.RecordBatch.from_arrays([batch.column("line"), *(pa.array([r[i] for r in runs], pa.list_(pa.int64())) for i in (0, 1))],
+                                             ["line", "starts", "ends"])
+
+    ranges = stored(repeated_ranges(lines, length).groupBy("line").agg(F.collect_list(packed).alias("packed"))  # at most a few for each byte
+                    .mapInArrow(merge, "line long, starts array<long>, ends array<long>"), "repeats")
     cut_lines = membership(ranges, F.col("line"))
 
     @F.pandas_udf("boolean")
