@@ -14,6 +14,8 @@ group that agrees on a part gathers around its first document, its pivot.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,6 +96,46 @@ class Region:
                 self.compare(one, rest)
 
 
+_LINKS = "pivot long, a long, b long"
+
+
+def _region(table: pa.Table, percent: int) -> Region:
+    return Region(table.column("doc_id").to_pylist(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
+
+
+def _links(table: pa.Table, links: list) -> pa.Table:
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"pivot": pa.array([table.column("pivot")[0].as_py()] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_across_tiles(placed: DataFrame, apart: DataFrame, every, with_sets, percent: int) -> DataFrame:
+    """Links of documents that their own tile did not connect with the pivot.
+
+    Those that are connected need no comparison among each other, so a large
+    group of near copies is not copied from tile to tile. The documents apart
+    are dealt to blocks; each block meets each tile, and each other block, once.
+    """
+    flagged = placed.join(apart, ["pivot", "doc_id"], "left").withColumn("apart", F.coalesce("apart", F.lit(False)))
+    blocks = (flagged.where("apart").groupBy("pivot").agg(F.sum("n_shingles").alias("total"))
+              .select("pivot", F.ceil(F.col("total") / REGION_SHINGLES).cast("int").alias("blocks")))
+    flagged = flagged.join(blocks, "pivot").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks").cast("int"))
+    outer = flagged.where("apart")
+    columns = ["pivot", "doc_id", "apart"]
+    meet = flagged.where("NOT apart").select(*columns, F.lit(False).alias("inner"), F.col("tile").alias("x"), F.explode(every("blocks")).alias("y")).unionByName(
+        outer.select(*columns, F.lit(False).alias("inner"), F.explode(every("tiles")).alias("x"), F.col("block").alias("y"))).unionByName(
+        outer.withColumn("other", F.explode(every("blocks"))).select(
+            *columns, F.lit(True).alias("inner"), F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+
+    def link(table: pa.Table) -> pa.Table:
+        region = _region(table, percent)
+        near = np.flatnonzero(~table.column("apart").to_numpy())
+        region.group[near] = near[:1]  # connected already
+        region.join(np.arange(len(region.ids)))
+        return _links(table, region.links)
+
+    return stored(with_sets(meet, membership(meet, F.col("doc_id"))).groupBy("pivot", "inner", "x", "y").applyInArrow(link, _LINKS), "metric_join").select("a", "b")
+
+
 def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Documents with their set's size and first equal document, and links between unequal sets."""
     def profile(batches):
@@ -113,9 +155,8 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     pairs = stored(sets.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
                    .withColumn("pivot", F.min("doc_id").over(agree)).withColumn("last", F.max("doc_id").over(agree))
                    .where("pivot < last").select("pivot", "doc_id", "n_shingles").distinct(), "metric_join")
-    wanted = membership(pairs, F.col("doc_id"))
 
-    def shingle_sets(batches):
+    def shingle_sets(wanted, batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             take = np.flatnonzero(is_member(wanted, ids.astype(np.int64)))
@@ -125,22 +166,31 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(some), pa.array(
                     [np.unique(shingle_hashes(t, words)).tobytes() for t in texts], pa.binary())], ["doc_id", "shingles"])
 
-    # a region too large for one task is dealt to tiles, and each pair of tiles meets in one task
+    def with_sets(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+        return rows.join(docs.where("doc_id IS NOT NULL").mapInArrow(partial(shingle_sets, wanted), "doc_id long, shingles binary")
+                         .dropDuplicates(["doc_id"]), "doc_id")
+
+    # a region too large for one task is dealt to tiles; its pivot stands in each of them
     tiles = (pairs.groupBy("pivot").agg(F.sum("n_shingles").alias("total"))
              .select("pivot", F.ceil(F.col("total") / REGION_SHINGLES).cast("int").alias("tiles")))
-    own = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
-    members = (pairs.select("pivot", "doc_id").join(tiles, "pivot").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-               .select("pivot", "doc_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-               .join(docs.where("doc_id IS NOT NULL").mapInArrow(shingle_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "doc_id"))
+    placed = pairs.join(tiles, "pivot").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    members = placed.select("pivot", "doc_id", "tiles", F.explode(F.when(F.col("doc_id") == F.col("pivot"), every("tiles")).otherwise(F.array("tile"))).alias("tile"))
 
     def link(table: pa.Table) -> pa.Table:
-        region = Region(table.column("doc_id").to_pylist(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
+        region = _region(table, percent)
         region.join(np.arange(len(region.ids)))
-        a, b = zip(*region.links) if region.links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    links = stored(members.groupBy("pivot", "a", "b").applyInArrow(link, "a long, b long").distinct(), "metric_join")
+        links = list(region.links)
+        if table.column("tiles")[0].as_py() > 1:
+            apart = region.group != region.group[region.ids.index(table.column("pivot")[0].as_py())]
+            links += [(region.ids[i], None) for i in np.flatnonzero(apart)]
+        return _links(table, links)
+
+    found = stored(with_sets(members, membership(pairs, F.col("doc_id"))).groupBy("pivot", "tile").applyInArrow(link, _LINKS), "metric_join")
+    links = found.where("b IS NOT NULL").select("a", "b")
+    apart = found.where("b IS NULL").select("pivot", F.col("a").alias("doc_id"), F.lit(True).alias("apart"))
+    if not apart.isEmpty():
+        links = links.unionByName(_links_across_tiles(placed, apart, every, with_sets, percent))
     first = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     return profiles.select("doc_id", "n_shingles", "digest").join(first, ["digest", "n_shingles"], "left"), links
 

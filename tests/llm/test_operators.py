@@ -50,8 +50,14 @@ def test_winnow_keeps_the_rightmost_smallest_hash():
     assert winnow(hashes[:0], 4).tolist() == []
 
 
-def test_similar_documents_are_grouped_as_by_brute_force(spark):
+@pytest.mark.parametrize("region_shingles", [metric_join.REGION_SHINGLES, 150])
+def test_similar_documents_are_grouped_as_by_brute_force(spark, monkeypatch, region_shingles):
+    monkeypatch.setattr(metric_join, "REGION_SHINGLES", region_shingles)  # the smaller value deals regions to many tiles
     rows = made_corpus()
+    for k in range(12):  # a chain of copies, each a little further from the first
+        chained = made_words(500, 100)
+        chained[:4 * k] = made_words(501, 100)[:4 * k]
+        rows.append((len(rows), " ".join(chained)))
     sets = {i: shingles(t, 4) for i, t in rows}
     group = {i: i for i, _ in rows}
     for a in sets:
