@@ -292,24 +292,37 @@ _SIZE = r"^(?:approx\.)?(?:([0-9]+)x)?([0-9]+(?:\.[0-9]+)?)(?:(kg|g|ml|l)(?:each
 _UNIT_SCALE = {"g": 1, "kg": 1000, "ml": 1, "l": 1000, "": 1}
 
 
-def unit_price_outliers(staging: DataFrame) -> DataFrame:
-    """Sightings whose unit price is about ten times too high or too low for shelf price and size.
+def _measure_kind(unit):
+    return F.when(unit.isin("g", "kg"), "weight").when(unit.isin("ml", "l"), "volume").when(unit.isin("", "ea"), "items")
+
+
+def _measure_scale(unit):
+    return F.create_map(*[F.lit(x) for pair in _UNIT_SCALE.items() for x in pair])[unit]
+
+
+def with_size_amount(staging: DataFrame) -> DataFrame:
+    """Adds ``size_amount`` in grams, millilitres or items, and ``size_kind``; both are null for other sizes.
 
-    Sizes are read without case and white space. The quantities stay exact
-    decimals up to the final comparison; nulls, zeros and sizes whose kind
-    (weight, volume, items) differs from the unit price's give no row.
+    Sizes are read without case and white space.
     """
     size = F.regexp_replace(F.lower("size"), r"(?U)\s", "")
     part = lambda i: F.regexp_extract(size, _SIZE, i)
-    measure = F.lower("pricing_unit_of_measure_type")
-    scale = lambda c: F.create_map(*[F.lit(x) for pair in _UNIT_SCALE.items() for x in pair])[c]
-    kind = lambda c: F.when(c.isin("g", "kg"), "weight").when(c.isin("ml", "l"), "volume").when(c.isin("", "ea"), "items")
-    count = F.coalesce(F.expr("try_cast(many AS decimal(9,0))"), F.lit(1).cast("decimal(9,0)"))
-    rows = (staging.where(F.regexp_like(size, F.lit(_SIZE)))
-            .withColumns({"many": part(1), "amount": part(2), "unit": part(3), "measure": measure})
-            .where(kind(F.col("unit")) == kind(F.col("measure")))
-            .withColumn("amount", count * F.expr("try_cast(amount AS decimal(12,4))") * scale(F.col("unit")))
-            .withColumn("per", scale(F.when(F.col("measure") == "ea", "").otherwise(F.col("measure"))))
+    count = F.coalesce(part(1).try_cast("decimal(9,0)"), F.lit(1).cast("decimal(9,0)"))
+    return (staging.withColumn("size_amount", count * part(2).try_cast("decimal(12,4)") * _measure_scale(part(3)))
+            .withColumn("size_kind", F.when(F.col("size_amount").isNotNull(), _measure_kind(part(3)))))
+
+
+def unit_price_outliers(staging: DataFrame) -> DataFrame:
+    """Sightings whose unit price is about ten times too high or too low for shelf price and size.
+
+    The quantities stay exact decimals up to the final comparison; nulls,
+    zeros and sizes whose kind (weight, volume, items) differs from the unit
+    price's give no row.
+    """
+    rows = (with_size_amount(staging).withColumnRenamed("size_amount", "amount")
+            .withColumn("measure", F.lower("pricing_unit_of_measure_type"))
+            .where(F.col("size_kind") == _measure_kind(F.col("measure")))
+            .withColumn("per", _measure_scale(F.when(F.col("measure") == "ea", "").otherwise(F.col("measure"))))
             .where("amount > 0 AND pricing_now > 0 AND pricing_unit_price > 0 AND pricing_unit_of_measure_quantity > 0"))
     # unit price / expected = told / due, compared without dividing
     told = F.col("pricing_unit_price").cast("decimal(14,4)") * F.col("amount").cast("decimal(18,4)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricemart.functions import json as J
-from pricemart.sources.pages import is_usable
+from pricemart.sources.pages import is_usable, page_manifest
 
 # Product fragment: the marker in any ASCII letter case, then the fewest
 # characters other than a line feed up to the first "}}", then one optional "}".
@@ -121,6 +121,68 @@ def page_yield(pages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
         "last_captured_at")
 
 
+def manifest_coverage(listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every manifest page of every listing and batch date, with what its chosen capture gave.
+
+    A listing counts on a date if it is active or was captured on it; one
+    without manifest pages has a row with a null page. ``end_page`` is the
+    first page that was fetched well and held no product: the listing's end.
+    Pages before it without a usable capture are ``lost``.
+    """
+    dates = pages.agg(F.collect_set("date_extracted")).scalar()  # one per batch
+    crawled = (listings.where("active").select("listing_id", F.explode(dates).alias("date_extracted"))
+               .unionByName(pages.join(listings, "listing_id", "left_semi").select("listing_id", "date_extracted")).distinct())
+    chosen = choose_page_capture(pages).drop("n_valid")
+    rows = (crawled.join(page_manifest(listings).dropDuplicates(["listing_id", "page_no"]), "listing_id", "left")
+            .join(chosen, list(PAGE_KEY), "left"))
+    usable = F.coalesce("usable", F.lit(False))
+    end = F.min(F.when(usable & (F.col("n_fragments") == 0), F.col("page_no"))).over(Window.partitionBy("listing_id", "date_extracted"))
+    return rows.withColumn("end_page", end).select(
+        *PAGE_KEY, "url", "end_page", F.col("capture_id").isNotNull().alias("captured"),
+        (F.col("page_no").isNotNull() & ~usable & (F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page")))).alias("lost"))
+
+
+def listing_coverage(coverage: DataFrame) -> DataFrame:
+    """Per listing and batch date: pages never captured, and whether the crawl was short or only the listing."""
+    return (coverage.groupBy("listing_id", "date_extracted")
+            .agg(F.count("page_no").alias("n_manifest"), F.count_if(F.col("page_no").isNotNull() & ~F.col("captured")).alias("n_never_captured"),
+                 F.max("end_page").alias("end_page"), F.count_if("lost").alias("n_lost"))
+            .withColumn("short_crawl", F.col("n_lost") > 0))
+
+
+def reject_reason(fragment) -> F.Column:
+    """Why a fragment is not exactly one JSON object.
+
+    Brackets outside strings are followed from left to right, keeping the
+    closing ones still owed. After a complete object, more closing braces mean
+    ``trailing_brace`` and other text ``run_on``. Otherwise the text is
+    ``truncated`` if it parses once its open string and brackets are closed,
+    else ``malformed``.
+    """
+    marks = F.regexp_replace(F.regexp_replace(fragment, r'(?s)"(?:[^"\\]|\\.)*+(?:"|\z)', "x"), r"\s+|(?<=[^{}\[\]\s])[^{}\[\]\s]+", "")
+    start = F.struct(F.lit("").alias("owed"), F.lit(False).alias("done"), F.lit(False).alias("more"))
+
+    def follow(at, c):
+        owed = (F.when(c == "{", F.concat(F.lit("}"), at["owed"])).when(c == "[", F.concat(F.lit("]"), at["owed"]))
+                .when(c.isin("}", "]"), F.substring(at["owed"], 2, 2**31 - 1)).otherwise(at["owed"]))
+        return F.when(at["done"], F.struct(at["owed"].alias("owed"), F.lit(True).alias("done"), (at["more"] | (c != "}")).alias("more"))).otherwise(
+            F.struct(owed.alias("owed"), (owed == "").alias("done"), F.lit(False).alias("more")))
+
+    end = F.aggregate(F.filter(F.split(marks, ""), lambda c: c != ""), start, follow)
+    closed = lambda text: J.single_object(F.concat(fragment, F.lit(text), end["owed"])).isNotNull()
+    return (F.when(F.try_parse_json(fragment).isNotNull(), F.when(end["more"], "run_on").otherwise("trailing_brace"))
+            .when(closed("") | closed('"') | closed('":0'), "truncated").otherwise("malformed"))
+
+
+def reject_reasons(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
+    """Rejected fragments and the captures that hold them, by listing, batch date and reason."""
+    rejected = F.filter(fragments_of(F.col("html"), pattern), lambda f: J.single_object(f).isNull())
+    return (pages.select("listing_id", "date_extracted", "capture_id", F.explode(rejected).alias("fragment"))
+            .groupBy("listing_id", "date_extracted", "capture_id", reject_reason(F.col("fragment")).alias("reason")).count()
+            .groupBy("listing_id", "date_extracted", "reason")
+            .agg(F.sum("count").alias("n_fragments"), F.count_distinct("capture_id").alias("n_captures")))
+
+
 def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
     """Parsed fragments of the kept pages of one or more batch dates.
 

@@ -178,6 +178,19 @@ def weekly_totals(mart: DataFrame) -> DataFrame:
                  F.sum("price_aud").cast("decimal(28,4)").alias("total_price_aud")))
 
 
+#: In which months each kind of produce is cheap: a month's mean price against the mean of all months.
+SEASONAL_PRICES_SQL = """
+SELECT product_category, product_subcategory, CAST(month(pricing_date) AS INT) AS month, COUNT(*) AS n_prices,
+       CAST(SUM(price_aud) AS DOUBLE) / COUNT(*) AS mean_price,
+       CAST(SUM(price_aud) AS DOUBLE) / COUNT(*)
+         / NULLIF(CAST(SUM(SUM(price_aud)) OVER kind AS DOUBLE) / SUM(COUNT(*)) OVER kind, 0) AS seasonal_index
+FROM mart_pricing_over_time
+WHERE pricing_date IS NOT NULL AND price_aud IS NOT NULL
+GROUP BY product_category, product_subcategory, month(pricing_date)
+WINDOW kind AS (PARTITION BY product_category, product_subcategory)
+"""
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names). The
 # unit price is computed on integers scaled by 10,000 so that DuckDB, which
 # divides decimals as doubles, rounds halves the same way as Spark does.

@@ -22,6 +22,7 @@ from pricemart.operators import incremental as I
 from pricemart.operators import learn as L
 from pricemart.operators import models as M
 from pricemart.operators import normalize as N
+from pricemart.operators import products as PR
 from pricemart.plans import refresh as R
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
@@ -29,7 +30,7 @@ from pricemart.sources import exports as E
 from pricemart.sources import pages as P
 from pricemart.sources.csv_extract import read_csv_extract, write_csv_extract
 from pricemart.sources.store import PartitionedTable, VersionedTable, run_folder
-from pricemart.sources.tables import Tables
+from pricemart.sources.tables import Tables, run_sql
 from pricemart import streaming as S
 
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1)
@@ -213,6 +214,34 @@ def mart_pricing_as_known(spark, folder):
     return A.mart_pricing_as_known(t.price_facts, t.product_history)
 
 
+def pack_size_changes(spark, folder):
+    """Products whose pack size changed, with the effect on the price per amount."""
+    return PR.pack_size_changes(_t(spark, folder).staging_rows)
+
+
+def expect_stable_product_ids(spark, folder, stop_on_failure: bool = False):
+    """Whether each product id stayed with one subcategory; can stop the run when one did not."""
+    checked = PR.stable_product_ids(_t(spark, folder).staging_rows)
+    if stop_on_failure and (n := checked.where("NOT ok").count()):
+        raise ValueError(f"{n} product ids were passed to another product")
+    return checked
+
+
+def dated_specials_check(spark, folder):
+    """Length of each special with a stated end date, and whether its price held; mean lengths are stored by type."""
+    root = run_folder(spark, "dated_specials_check")
+    PR.dated_specials(_t(spark, folder).staging_rows).write.parquet(f"{root}/specials")
+    specials = spark.read.parquet(f"{root}/specials")
+    specials.groupBy("special_type").agg(F.avg("length_days").alias("mean_length_days")).write.parquet(f"{root}/mean_lengths")
+    return specials.select("product_id", "special_type", "end_date", "start_date", "length_days", "start_price", "highest_price", "price_held")
+
+
+def mart_sql_report(spark, folder, sql: str = M.SEASONAL_PRICES_SQL):
+    """Any SQL over the pricing mart, named mart_pricing_over_time; by default, the months in which produce is cheap."""
+    _mart(_t(spark, folder)).createOrReplaceTempView("mart_pricing_over_time")
+    return run_sql(spark, sql, run_folder(spark, "mart_sql_report"))
+
+
 def cheapest_unit_price_by_subcategory(spark, folder):
     """Lowest retailer unit price per subcategory and unit on the latest batch date."""
     return A.cheapest_unit_price_by_subcategory(_t(spark, folder).staging_rows)
@@ -335,6 +364,21 @@ def page_yield_report(spark, folder):
     return X.page_yield(_t(spark, folder).listing_pages)
 
 
+def listing_coverage(spark, folder):
+    """Manifest pages never captured, per listing and batch date; lost pages are stored for another crawl."""
+    t = _t(spark, folder)
+    root = run_folder(spark, "listing_coverage")
+    X.manifest_coverage(t.listings, t.listing_pages).write.parquet(f"{root}/pages")
+    coverage = spark.read.parquet(f"{root}/pages")
+    coverage.where("lost").select("listing_id", "date_extracted", "page_no", "url").write.parquet(f"{root}/lost_pages")
+    return X.listing_coverage(coverage)
+
+
+def reject_reasons(spark, folder):
+    """Why extracted fragments were rejected, counted per listing and batch date."""
+    return X.reject_reasons(_t(spark, folder).listing_pages)
+
+
 def late_captures(spark, folder):
     """Captures that arrived on a day after their batch date."""
     return P.late_captures(_t(spark, folder).listing_pages)
@@ -488,6 +532,15 @@ def refresh_models(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
                             expected_columns=t.expected_columns, batch_date=d, as_of=as_of)
 
 
+def refresh_with_snapshot(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
+    """Dimension merged with the latest batch, and the type-2 history brought up to it."""
+    t = _t(spark, folder)
+    wh = Warehouse(spark, run_folder(spark, "refresh_with_snapshot"))
+    st = t.staging_rows
+    R.merge_dimension(wh, t.dim_current, M.batch_rows(st, batch_date or M.latest_batch_date(st)))
+    return R.snapshot_dimension(wh, t.product_history, as_of)
+
+
 def ingest_listing_pages(spark, folder, batch_date=None):
     """Captured pages of the latest batch date to typed staging rows, gated for drift."""
     t = _t(spark, folder)
@@ -502,7 +555,7 @@ def load_export_batch(spark, folder, batch_date=None):
     return R.load_export_batch(spark, t.doc_exports, t.expected_columns, wh, batch_date)
 
 
-def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
+def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF, with_history: bool = False):
     """Captured pages of a batch date through staging, models, marts and the published total."""
     t = _t(spark, folder)
     wh = Warehouse(spark, run_folder(spark, "weekly_refresh"))
@@ -510,7 +563,8 @@ def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF):
     return R.weekly_refresh(spark, pages=t.listing_pages,
                             expected_columns=t.expected_columns, wh=wh, dim_seed=t.dim_current,
                             prices_seed=t.price_facts, specials_seed=specials_seed,
-                            metrics_seed=t.metric_values, batch_date=batch_date, as_of=as_of)
+                            metrics_seed=t.metric_values, batch_date=batch_date, as_of=as_of,
+                            history_seed=t.product_history if with_history else None)
 
 
 # --- streams ---------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pricemart.operators import contracts as C
 from pricemart.operators import extract as X
 from pricemart.operators import models as M
 from pricemart.operators import normalize as N
-from pricemart.operators.incremental import replace_by_key
+from pricemart.operators.incremental import HISTORY_COLUMNS, replace_by_key, snapshot
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
@@ -68,9 +68,11 @@ def run_staging_checks(spark: SparkSession, staging: DataFrame, expected_columns
 def refresh_models(spark: SparkSession, staging: DataFrame, wh: Warehouse, *,
                    dim_seed: DataFrame, prices_seed: DataFrame, specials_seed: DataFrame,
                    metrics_seed: DataFrame, expected_columns: DataFrame | None = None,
-                   batch_date=None, as_of=DEFAULT_AS_OF, size_mode: str = "guarded") -> DataFrame:
+                   batch_date=None, as_of=DEFAULT_AS_OF, size_mode: str = "guarded",
+                   history_seed: DataFrame | None = None) -> DataFrame:
     """Merge one staging batch into dimension and facts, rebuild marts, publish.
 
+    With ``history_seed`` the type-2 history follows the merged dimension.
     Returns one row: the batch date, the mart's latest pricing date and its
     total price.
     """
@@ -79,11 +81,12 @@ def refresh_models(spark: SparkSession, staging: DataFrame, wh: Warehouse, *,
     d = batch_date or M.latest_batch_date(staging)
     batch = M.batch_rows(staging, d)
 
-    wh.seed(wh.dim, dim_seed.select(*M.DIM_COLUMNS))
+    merge_dimension(wh, dim_seed, batch)
+    if history_seed is not None:
+        snapshot_dimension(wh, history_seed, as_of)
     wh.seed(wh.prices, prices_seed.select(*M.PRICE_COLUMNS))
     wh.seed(wh.specials, specials_seed.select(*M.SPECIAL_COLUMNS))
 
-    wh.dim.write(replace_by_key(wh.dim.read(), M.dim_products(batch), "description"))
     wh.prices.replace_partition(d, M.fct_prices(batch, size_mode))
     wh.specials.replace_partition(d, M.fct_specials(batch))
 
@@ -91,6 +94,18 @@ def refresh_models(spark: SparkSession, staging: DataFrame, wh: Warehouse, *,
         F.lit(d).cast("date").alias("batch_date"), "latest_pricing_date", "total_price_aud")
 
 
+def merge_dimension(wh: Warehouse, dim_seed: DataFrame, batch: DataFrame) -> None:
+    wh.seed(wh.dim, dim_seed.select(*M.DIM_COLUMNS))
+    wh.dim.write(replace_by_key(wh.dim.read(), M.dim_products(batch), "description"))
+
+
+def snapshot_dimension(wh: Warehouse, history_seed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bring the type-2 history up to the stored dimension; products that left it are closed at ``as_of``."""
+    wh.seed(wh.history, history_seed.select(*HISTORY_COLUMNS))
+    wh.history.write(snapshot(wh.history.read(), wh.dim.read(), as_of))
+    return wh.history.read()
+
+
 def rebuild_and_publish(spark: SparkSession, wh: Warehouse, metrics_seed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild both marts over all dates from the stored tables and publish the total."""
     dim = wh.dim.read()
@@ -128,8 +143,8 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFr
 
     Every captured page counts, whatever the crawl's present targets. The
     pagination cutoff keeps the pages before the first empty one. Fragments
-    are extracted once and written; rejected ones are appended to the rejects
-    table, valid ones land in an emptied landing area. A batch date that fails
+    are extracted once and written; rejected ones replace those of the same dates
+    in the rejects table, valid ones land in an emptied landing area. A batch date that fails
     the drift gate or holds values of the wrong declared type is not staged:
     with ``raise_on_failure`` the run stops before any staging write,
     otherwise the date is returned in the failed list.
@@ -137,8 +152,11 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFr
     fragments = f"{wh.root}/fragments"
     X.kept_fragments(pages, batch_dates).write.mode("overwrite").parquet(fragments)
     parsed = spark.read.parquet(fragments)
-    parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "date_extracted", "fragment") \
-        .write.mode("append").parquet(wh.rejects)
+    rejected = parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "date_extracted", "fragment")
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_extracted").parquet(wh.rejects)
+    having = {r[0] for r in rejected.select("date_extracted").distinct().collect()}
+    for d in set(batch_dates) - having:  # a date run again may have no rejects left
+        wh.clear_rejects(d, rejected.limit(0))
 
     landed = X.landed(parsed.where(F.col("valid")))
     landed.limit(0).write.mode("overwrite").parquet(wh.landing)
@@ -186,6 +204,7 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
 
     Valid documents are parsed once and landed (VARIANT column in Parquet);
     the census, the type check and the flattening all read the landed copy.
+    Rows carry the batch's date; a document without an id gets a stable one.
     """
     d = batch_date or exports.agg(F.max("batch_date")).first()[0]
     scanned = E.scan_exports(exports.where(F.col("batch_date") == F.lit(d)))
@@ -197,7 +216,8 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     _gate_or_raise(C.path_census(docs), contract, fail_on_new)
     _violations_or_raise(docs, contract, ["line_id", "batch_date"], wh)
     flat = N.flatten_documents(docs, [r["column_path"] for r in contract],
-                               overrides={"_id": F.col("doc_id")})
+                               overrides={"_id": F.coalesce("doc_id", X.document_id(F.col("batch_date"), F.col("line_id"), F.lit(0))),
+                                      "date_extracted": F.col("batch_date").cast("string")})
     staging = N.cast_declared_types(flat, contract)
     wh.staging.write(staging)
     return wh.staging.read()
@@ -206,13 +226,16 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
 def weekly_refresh(spark: SparkSession, *, pages: DataFrame,
                    expected_columns: DataFrame, wh: Warehouse, dim_seed: DataFrame,
                    prices_seed: DataFrame, specials_seed: DataFrame, metrics_seed: DataFrame,
-                   batch_date=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Captured pages of one batch date through staging, models, marts and the metric."""
+                   batch_date=None, as_of=DEFAULT_AS_OF, history_seed: DataFrame | None = None) -> DataFrame:
+    """Captured pages of one batch date through staging, models, marts and the metric.
+
+    With ``history_seed`` the run also updates the type-2 product history.
+    """
     d = batch_date or pages.agg(F.max("date_extracted")).first()[0]
     staging = ingest_listing_pages(spark, pages, expected_columns, wh, d)
     result = refresh_models(spark, staging, wh, dim_seed=dim_seed, prices_seed=prices_seed,
                             specials_seed=specials_seed, metrics_seed=metrics_seed,
-                            expected_columns=expected_columns, batch_date=d, as_of=as_of)
+                            expected_columns=expected_columns, batch_date=d, as_of=as_of, history_seed=history_seed)
     n_rows = staging.count()
     return result.select("batch_date", F.lit(n_rows).cast("bigint").alias("n_staging_rows"),
                          "latest_pricing_date", "total_price_aud")

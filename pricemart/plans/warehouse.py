@@ -33,6 +33,9 @@ class Warehouse:
         self.rejects = f"{self.root}/rejected_fragments"
         self.violations = f"{self.root}/type_violations"
 
+    def clear_rejects(self, date, empty: DataFrame) -> None:
+        PartitionedTable(self.spark, self.rejects, "date_extracted").replace_partition(date, empty)
+
     def seed(self, table, df: DataFrame) -> None:
         """Create ``table`` from ``df`` unless it already has data."""
         if isinstance(table, VersionedTable):

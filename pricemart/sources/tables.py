@@ -6,12 +6,11 @@ Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.session import configure
 
-TABLES = ("listing_pages", "doc_exports")
-
 TABLES = (
     "listings", "listing_pages", "doc_exports", "staging_rows", "dim_current",
     "product_history", "price_facts", "expected_columns", "metric_values",
@@ -45,16 +44,19 @@ def register_views(spark: SparkSession, folder: str, names=TABLES) -> list[str]:
     return list(names)
 
 
-def run_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """Run SQL over registered views; analysis errors surface as ``ValueError``.
+def run_sql(spark: SparkSession, sql: str, path: str | None = None) -> DataFrame:
+    """Run SQL over registered views; a statement that fails raises ``ValueError`` with the cause.
 
-    The statement is analysed eagerly, so a missing table or column fails
-    here rather than inside a later action.
+    The statement is analysed eagerly. With ``path``, it is also run here and
+    its result stored there, so that a failure while running surfaces too.
     """
-    from pyspark.errors import AnalysisException, ParseException
     try:
         df = spark.sql(sql)
-        df.schema
-        return df
-    except (AnalysisException, ParseException) as exc:
+        names = df.columns
+        if path is None:
+            return df
+        numbered = df.toDF(*[f"c{i}" for i in range(len(names))])  # a result may repeat names, a file may not
+        numbered.write.parquet(path)
+        return spark.read.schema(numbered.schema).parquet(path).toDF(*names)
+    except PySparkException as exc:
         raise ValueError(f"query failed: {exc}") from exc
