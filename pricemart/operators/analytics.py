@@ -156,8 +156,10 @@ def orphan_price_facts(dim: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def staging_duplicates(staging: DataFrame) -> DataFrame:
+    """Document ids on several rows; whole rows are compared only for these ids."""
     row = F.struct(*[F.col(f"`{c}`") for c in staging.columns])
-    return (staging.groupBy("_id")
+    repeated = staging.groupBy(F.col("_id").alias("repeated_id")).count().where("count >= 2").select("repeated_id")
+    return (staging.join(repeated, F.col("_id").eqNullSafe(F.col("repeated_id")), "left_semi").groupBy("_id")
             .agg(F.count(F.lit(1)).alias("n_copies"), F.countDistinct(row).alias("n_distinct_rows"))
             .where(F.col("n_copies") >= 2))
 
@@ -166,7 +168,7 @@ def top_price_increases(staging: DataFrame, k: int = 10) -> DataFrame:
     """The k largest shelf-price rises between the two latest batch dates."""
     last_two = (staging.select("date_extracted").distinct()
                 .orderBy(F.col("date_extracted").desc()).limit(2))
-    dp = day_prices(staging).join(last_two, "date_extracted")
+    dp = day_prices(staging.join(last_two, "date_extracted", "left_semi"))
     # day prices restricted to the two latest dates are one row per product and date
     paired = (dp.groupBy("product_id")
               .agg(F.max_by("price", "date_extracted").alias("new_price"),

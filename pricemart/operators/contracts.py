@@ -56,9 +56,12 @@ def document_paths(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 def path_census(valid_docs: DataFrame) -> DataFrame:
     """Valid documents holding each path, per batch; a null path counts documents without keys."""
-    paths = document_paths(valid_docs.select("batch_date", "line_id", "document"), ["batch_date", "line_id"])
-    return (paths.groupBy("batch_date", F.col("path").alias("column_path"))
-            .agg(F.count(F.lit(1)).alias("n_documents")))
+    # a document whose keys hold dots may spell one path in two ways; only such documents are told apart
+    dotted = F.when(F.contains(F.schema_of_variant("document"), F.lit(".")), F.col("line_id")).alias("dotted_line")
+    paths = document_paths(valid_docs.select("batch_date", dotted, "document"), ["batch_date", "dotted_line"])
+    return (paths.groupBy("batch_date", F.col("path").alias("column_path"), "dotted_line").count()
+            .groupBy("batch_date", "column_path")
+            .agg(F.sum(F.when(F.col("dotted_line").isNull(), F.col("count")).otherwise(1)).alias("n_documents")))
 
 
 def _required_paths(contract: list) -> list[str]:

@@ -10,6 +10,8 @@ next one and the pair is rejected as invalid JSON. Matching is a built-in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,11 +31,11 @@ def fragments_of(html, pattern: str = FRAGMENT_PATTERN):
                       F.array().cast("array<string>"))
 
 
-def extract_fragments(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
+def extract_fragments(pages: DataFrame, pattern: str = FRAGMENT_PATTERN, keep: Sequence[str] = ()) -> DataFrame:
     """One row per fragment, numbered from 1 in page order within its capture."""
     return (pages.where(F.col("html").isNotNull())
-            .select("capture_id", F.posexplode(fragments_of(F.col("html"), pattern)).alias("pos", "fragment"))
-            .select("capture_id", (F.col("pos") + 1).cast("int").alias("fragment_no"), "fragment"))
+            .select("capture_id", *keep, F.posexplode(fragments_of(F.col("html"), pattern)).alias("pos", "fragment"))
+            .select("capture_id", *keep, (F.col("pos") + 1).cast("int").alias("fragment_no"), "fragment"))
 
 
 def capture_summary(pages: DataFrame, pattern: str = FRAGMENT_PATTERN, with_validity: bool = False) -> DataFrame:
@@ -186,14 +188,15 @@ def reject_reasons(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> DataFra
 def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
     """Parsed fragments of the kept pages of one or more batch dates.
 
-    The page scan is filtered to the batch dates (pushed into Parquet) and
-    semi-joined to the kept capture ids, a list bounded by pages per listing.
+    The page scan is filtered to the batch dates (pushed into Parquet).
+    Fragments are extracted beside the scan and only then joined to the kept
+    captures, so no page body is shuffled. The join is an inner one: Spark
+    would move a semi-join below the extraction.
     """
     dates = list(batch_dates) if isinstance(batch_dates, (list, tuple, set)) else [batch_dates]
     day = pages.where(F.col("date_extracted").isin([F.lit(d).cast("date") for d in dates]))
     kept = pagination_cutoff(choose_page_capture(day, capture_summary(day, pattern))).select("capture_id")
-    frags = extract_fragments(day.join(kept, "capture_id", "left_semi"), pattern)
-    return parse_fragments(frags.join(day.select("capture_id", "date_extracted"), "capture_id"))
+    return parse_fragments(extract_fragments(day, pattern, ["date_extracted"]).join(kept.distinct(), "capture_id"))
 
 
 def land_documents(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:

@@ -18,52 +18,47 @@ from pyspark.sql.window import Window
 from pricemart.functions.scalars import MONEY
 from pricemart.operators.analytics import batch_dates, day_prices
 
-_SPECIAL_FEATURES = ("promo_now", "promo_prev", "promo_rate", "weeks_since_promo", "n_seen", "seen_now")
+_SPECIAL_FEATURES = ("promo_now", "promo_prev", "promo_rate", "promo_recency", "seen_now", "seen_recency")
 
 
 def _promotion_panel(staging: DataFrame) -> DataFrame:
-    """Per product and batch date: seen, promoted, and history features up to that date."""
+    """Per product and batch date since its first sighting: promotion history up to that date.
+
+    Dates on which the product is missing count too. Recency is 1 for the
+    date itself, falls with the batches since, and is 0 for what never happened.
+    """
     dates = batch_dates(staging)
     seen = (staging.where(F.col("id").isNotNull())
             .groupBy(F.col("id").alias("product_id"), "date_extracted")
-            .agg(F.max(F.col("pricing_promotion_type").isNotNull().cast("int")).alias("promo_now"))
+            .agg(F.max(F.col("pricing_promotion_type").isNotNull().cast("int")).alias("promo"))
             .join(dates, "date_extracted"))
+    last = dates.agg(F.max("date_idx")).scalar()
+    every = seen.groupBy("product_id").agg(F.min("date_idx").alias("first")).select(
+        "product_id", F.explode(F.sequence("first", last)).alias("date_idx"))
     w = Window.partitionBy("product_id").orderBy("date_idx")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_promo_idx = F.max(F.when(F.col("promo_now") == 1, F.col("date_idx"))).over(upto)
-    return seen.select(
-        "product_id", "date_extracted", "date_idx",
-        F.col("promo_now").cast("double").alias("promo_now"),
-        F.coalesce(F.lag("promo_now").over(w), F.lit(0)).cast("double").alias("promo_prev"),
-        F.avg("promo_now").over(upto).alias("promo_rate"),
-        F.coalesce(F.col("date_idx") - last_promo_idx, F.lit(52)).cast("double").alias("weeks_since_promo"),
-        F.count(F.lit(1)).over(upto).cast("double").alias("n_seen"),
-        F.lit(1.0).alias("seen_now"),
-        F.lead("date_idx").over(w).alias("next_seen_idx"),
-        F.lead("promo_now").over(w).alias("next_promo"))
+    promo = F.coalesce("promo", F.lit(0)).cast("double")
+    recency = lambda when: F.coalesce(1 / (1 + F.col("date_idx") - F.max(F.when(when, F.col("date_idx"))).over(upto)), F.lit(0.0))
+    return every.join(seen, ["product_id", "date_idx"], "left").select(
+        "product_id", "date_idx", F.max("date_extracted").over(upto).alias("last_seen_date"),
+        promo.alias("promo_now"), F.coalesce(F.lag(promo).over(w), F.lit(0.0)).alias("promo_prev"),
+        F.avg("promo").over(upto).alias("promo_rate"), recency(F.col("promo") == 1).alias("promo_recency"),
+        F.col("promo").isNotNull().cast("double").alias("seen_now"), recency(F.col("promo").isNotNull()).alias("seen_recency"),
+        F.lead(promo).over(w).alias("label"))
 
 
 def next_week_special_scores(staging: DataFrame) -> DataFrame:
     """Probability that each product is promoted in the batch after the latest one.
 
-    Trained on every (product, date) with a following batch: the label is
-    whether the product was promoted in the very next batch date (not seen
-    counts as not promoted). Scored on each product's state at the latest
-    batch date it was seen.
+    Trained on every product and date after its first sighting: the label is
+    whether the product was promoted in the next batch (missing counts as not
+    promoted). Scored on each product's state at the latest batch date.
     """
     panel = _promotion_panel(staging)
-    last_idx = panel.agg(F.max("date_idx")).scalar()
-    label = F.when(F.col("next_seen_idx") == F.col("date_idx") + 1, F.col("next_promo")).otherwise(0)
-    train = panel.where(F.col("date_idx") < last_idx).withColumn("label", label.cast("double"))
     assembler = VectorAssembler(inputCols=list(_SPECIAL_FEATURES), outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    w = Window.partitionBy("product_id")
-    latest = (panel.withColumn("m", F.max("date_idx").over(w)).where(F.col("date_idx") == F.col("m"))
-              .withColumn("seen_now", (F.col("date_idx") == last_idx).cast("double")))
-    scored = model.transform(latest)
-    return scored.select(
-        "product_id", F.col("date_extracted").alias("last_seen_date"),
-        vector_to_array("probability")[1].alias("special_probability"),
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(panel.where("label IS NOT NULL"))
+    return model.transform(panel.where("label IS NULL")).select(
+        "product_id", "last_seen_date", vector_to_array("probability")[1].alias("special_probability"),
         F.col("promo_now").cast("boolean").alias("on_special_now"))
 
 

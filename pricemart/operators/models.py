@@ -13,7 +13,7 @@ because the dimension is its preserved side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.scalars import MONEY, size_quantity, size_unit, surrogate_key, unit_price
@@ -156,13 +156,20 @@ def mart_specials(dim: DataFrame, specials: DataFrame) -> DataFrame:
         "special_subtype", "min_purchase_quantity", "savings")
 
 
-def latest_total_price(mart: DataFrame) -> DataFrame:
+def latest_mart_date(dim: DataFrame, prices: DataFrame) -> Column:
+    """The pricing mart's latest date, found without building the mart."""
+    ids = dim.select("product_id").distinct()
+    return prices.join(ids, "product_id", "left_semi").agg(F.max("pricing_date")).scalar()
+
+
+def latest_total_price(mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Sum of prices on the mart's latest date: always exactly one row.
 
     The latest date is an uncorrelated scalar subquery, so on a mart stored
-    partitioned by date the total reads only that date's partition.
+    partitioned by date the total reads only that date's partition. For a mart
+    that is not stored, pass ``latest``, so that it is not built twice.
     """
-    latest = mart.agg(F.max("pricing_date")).scalar()
+    latest = mart.agg(F.max("pricing_date")).scalar() if latest is None else latest
     return (mart.where(F.col("pricing_date") == latest)
             .agg(F.sum("price_aud").alias("total_price_aud"))
             .select(latest.cast("date").alias("latest_pricing_date"),

@@ -81,7 +81,8 @@ def mart_specials(spark, folder):
 
 def latest_total_price(spark, folder):
     """Price of one of everything in the pricing mart on its latest date (one row)."""
-    return M.latest_total_price(_mart(_t(spark, folder)))
+    t = _t(spark, folder)
+    return M.latest_total_price(_mart(t), M.latest_mart_date(t.dim_current, t.price_facts))
 
 
 def weekly_basket_totals(spark, folder):
@@ -97,8 +98,9 @@ def mart_pricing_by_product_id(spark, folder):
 
 def latest_total_by_product_id(spark, folder):
     """Latest-date total over the dimension cut to one row per product id, so changed descriptions count once."""
+    t = _t(spark, folder)
     mart = mart_pricing_by_product_id(spark, folder)
-    latest = mart.agg(F.max("pricing_date")).scalar()
+    latest = M.latest_mart_date(t.dim_current, t.price_facts)
     on_latest = mart.where(F.col("pricing_date") == latest)
     return on_latest.agg(
         F.sum("price_aud").alias("total"),
@@ -334,18 +336,13 @@ def pagination_cutoff(spark, folder):
 
 
 def parse_fragments(spark, folder):
-    """Fragments split into a valid-documents table and a rejects table."""
+    """Fragments as valid documents and rejects, stored apart in one pass."""
     parsed = X.parse_fragments(X.extract_fragments(_t(spark, folder).listing_pages))
-    root = run_folder(spark, "parse_fragments")
-    parsed.where(F.col("valid")).select("capture_id", "fragment_no", "product_id", "document") \
-        .write.parquet(f"{root}/documents")
-    parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "fragment") \
-        .write.parquet(f"{root}/rejects")
-    good = spark.read.parquet(f"{root}/documents").select(
-        "capture_id", "fragment_no", F.lit(True).alias("valid"), "product_id")
-    bad = spark.read.parquet(f"{root}/rejects").select(
-        "capture_id", "fragment_no", F.lit(False).alias("valid"), F.lit(None).cast("int").alias("product_id"))
-    return good.unionByName(bad)
+    path = run_folder(spark, "parse_fragments")
+    split = parsed.select("capture_id", "fragment_no", "product_id", "document",
+                          F.when(~F.col("valid"), F.col("fragment")).alias("rejected"), "valid")
+    split.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(split.schema).parquet(path).select("capture_id", "fragment_no", "valid", "product_id")
 
 
 def land_documents(spark, folder, batch_date=None):
@@ -395,7 +392,7 @@ def export_duplicate_documents(spark, folder):
 
 
 def _valid_exports(t: Tables) -> DataFrame:
-    return E.scan_exports(t.doc_exports).where(F.col("valid"))
+    return E.valid_documents(t.doc_exports)
 
 
 def flatten_documents(spark, folder):

@@ -207,8 +207,7 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     Rows carry the batch's date; a document without an id gets a stable one.
     """
     d = batch_date or exports.agg(F.max("batch_date")).first()[0]
-    scanned = E.scan_exports(exports.where(F.col("batch_date") == F.lit(d)))
-    landed = scanned.where(F.col("valid")).select("line_id", "batch_date", "doc_id", "document")
+    landed = E.valid_documents(exports.where(F.col("batch_date") == F.lit(d))).select("line_id", "batch_date", "doc_id", "document")
     landed.limit(0).write.mode("overwrite").parquet(wh.landing)
     landed.write.mode("append").parquet(wh.landing)
     docs = spark.read.parquet(wh.landing)

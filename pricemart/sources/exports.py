@@ -16,14 +16,26 @@ from pricemart.functions import json as J
 
 def scan_exports(exports: DataFrame) -> DataFrame:
     """Adds ``document``, ``valid``, ``doc_id``, ``product_id`` and ``date_text``."""
-    doc = J.single_object(F.col("body"))
+    parsed = exports.withColumn("document", J.single_object(F.col("body")))
+    return _with_fields(parsed.withColumn("valid", F.col("document").isNotNull()))
+
+
+def valid_documents(exports: DataFrame) -> DataFrame:
+    """The valid lines of ``scan_exports``, without ``valid``.
+
+    Invalid lines fall out of a generator, because a filter on the parsed
+    document would make Spark parse each line once more.
+    """
+    parsed = F.filter(F.array(J.single_object(F.col("body"))), lambda d: d.isNotNull())
+    return _with_fields(exports.select("*", F.explode(parsed).alias("document")))
+
+
+def _with_fields(parsed: DataFrame) -> DataFrame:
     raw_id = J.get(F.col("document"), "_id")
     oid = J.as_string(J.get(F.col("document"), "_id.$oid"))
     # a string _id is the id itself; an object _id holds it under $oid
     doc_id = F.coalesce(J.as_string(raw_id), oid)
-    return (exports.withColumn("document", doc)
-            .withColumn("valid", F.col("document").isNotNull())
-            .withColumn("doc_id", doc_id)
+    return (parsed.withColumn("doc_id", doc_id)
             .withColumn("product_id", J.as_int(J.get(F.col("document"), "id")))
             .withColumn("date_text", J.as_string(J.get(F.col("document"), "date_extracted"))))
 

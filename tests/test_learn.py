@@ -58,3 +58,12 @@ def test_price_forecast_weighs_the_whole_history_by_age(spark):
         mx, my = np.average(x, weights=w), np.average(y, weights=w)
         slope = (w * (x - mx) * (y - my)).sum() / ((w * (x - mx) ** 2).sum() + 1)
         assert abs(float(got[pid]["forecast_price"]) - max(my - slope * mx, 0.0)) < 1e-3, pid
+
+
+def test_product_gone_for_long_scores_below_one_just_seen(spark):
+    rows = spark.sql("""SELECT id, date_add(DATE'2024-01-07', 7 * week) AS date_extracted,
+                               IF(pmod(hash(id, week), 3) = 0, 'SPECIAL', NULL) AS pricing_promotion_type
+                        FROM (SELECT CAST(id AS int) AS id FROM range(200)), (SELECT CAST(id AS int) AS week FROM range(16))
+                        WHERE id % 2 = 0 OR week < 8""")
+    scores = {r.product_id: r.special_probability for r in L.next_week_special_scores(rows).collect()}
+    assert len(scores) == 200 and max(scores[i] for i in range(1, 200, 2)) < min(scores[i] for i in range(0, 200, 2))

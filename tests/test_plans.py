@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from pricemart.operators import extract as X
 from pricemart.operators import models as M
 from pricemart.plans import jobs
 from pricemart.sources.store import VersionedTable, run_folder
@@ -35,6 +36,22 @@ def test_no_python_evaluation(spark, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
+def test_page_bodies_are_not_shuffled(spark):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pages = Tables(spark, data_dir("sf0.001")).listing_pages
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            X.land_documents(pages, [r[0] for r in pages.select("date_extracted").distinct().collect()]).explain("formatted")
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    exchanges = re.findall(r"\(\d+\) Exchange.*?\nInput[^\n]*", out.getvalue(), re.S)
+    assert exchanges and not any("html#" in e for e in exchanges)
+
+
 def test_latest_total_reads_one_partition_of_a_stored_mart(spark):
     t = Tables(spark, data_dir("sf0.01"))
     table = VersionedTable(spark, run_folder(spark, "test-plan-mart"), "pricing_date")

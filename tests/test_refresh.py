@@ -11,6 +11,7 @@ from pricemart.operators import contracts as C
 from pricemart.operators import models as M
 from pricemart.plans import refresh as R
 from pricemart.plans.warehouse import Warehouse
+from pricemart.sources import exports as E
 from pricemart.sources.store import run_folder
 from pricemart.sources.tables import Tables
 from tests.conftest import data_dir
@@ -47,3 +48,20 @@ def test_failed_gate_stops_before_the_staging_write(spark):
     assert not wh.staging.exists()
     rows = R.load_export_batch(spark, t.doc_exports, t.expected_columns, wh, dt.date(2024, 3, 24))
     assert rows.count() > 0 and wh.staging.exists()
+
+
+def test_exported_rows_carry_the_batch_date_and_an_id(spark):
+    body = '{"id":%d,"name":"x"%s}'  # made-up documents
+    lines = [(1, body % (5, ',"_id":"a"')), (2, body % (6, ',"date_extracted":"2020-01-01"')), (3, body % (7, "") + "}"), (4, None)]
+    exports = spark.createDataFrame(lines, "line_id long, body string").withColumn("batch_date", F.lit(dt.date(2024, 3, 3)))
+    contract = Tables(spark, data_dir("sf0.001")).expected_columns
+    contract = contract.where("column_path IN ('_id', 'id', 'name', 'date_extracted')")
+    rows = R.load_export_batch(spark, exports, contract, Warehouse(spark, run_folder(spark, "test-export"))).collect()
+    assert sorted((r["id"], r["name"], r["date_extracted"]) for r in rows) == [(5, "x", dt.date(2024, 3, 3)), (6, "x", dt.date(2024, 3, 3))]
+    assert {r["id"]: r["_id"] for r in rows}[5] == "a" and all(r["_id"] for r in rows)
+
+
+def test_path_spelled_in_two_ways_counts_once(spark):
+    exports = spark.createDataFrame([(1, '{"a.b":1,"a":{"b":2}}'), (2, '{"a":{"b":2}}')], "line_id long, body string")
+    docs = E.valid_documents(exports.withColumn("batch_date", F.lit(dt.date(2024, 3, 3))))
+    assert [(r.column_path, r.n_documents) for r in C.path_census(docs).collect()] == [("a.b", 2)]
