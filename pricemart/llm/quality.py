@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricemart.llm.sampling import labelled_sample, remainder
 from pricemart.llm.storage import short_batches
 
-DICTIONARY_BYTES = 110_000
+DICTIONARY_BYTES = 500_000
 PIECE = 4096  # bytes compressed at once, so that a long text does not outweigh the dictionary
 SAMPLE_ROWS = 2000  # labelled texts of each class that the fit may read
 THRESHOLD = 0.3
