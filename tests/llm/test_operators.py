@@ -173,14 +173,36 @@ def test_sequence_model_chances_sum_to_one_and_learn(spark):
     docs = spark.createDataFrame(rows, DOCS)
     model = sequence_model.fit(docs)
     start = sequence_model.grams("the ca")[6] & np.uint64(~0xFF & (2**64 - 1))
-    chances = 10 ** sequence_model.log10_chances(start | np.arange(256, dtype=np.uint64), model[0])
-    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    following = spark.createDataFrame([(int(start) + b,) for b in range(256)], "gram long")
+    chances = [10 ** r.chance for r in sequence_model.gram_chances(following, model[0]).collect()]
+    assert len(chances) == 256 and sum(chances) == pytest.approx(1, abs=1e-5)
     asked = spark.createDataFrame([(1, "the cat sat"), (2, "zq xv jkw"), (3, None)], DOCS)
     found = {r.doc_id: r for r in sequence_model.score(asked, model).collect()}
     assert found[1].score > found[2].score and found[1].n_known == 4 and found[2].n_known == 1
     assert found[3].n_tokens == 1 and found[3].score < 0
 
 
+@pytest.mark.parametrize("most_grams", [sequence_model.MOST_GRAMS, 20])
+def test_texts_are_scored_by_the_whole_context_tree(spark, monkeypatch, most_grams):
+    monkeypatch.setattr(sequence_model, "MOST_GRAMS", most_grams)  # the smaller value joins nearly all grams
+    monkeypatch.setattr(sequence_model, "TASK_GRAMS", 500)
+    rows = made_corpus()
+    keys, n = np.unique(np.concatenate([sequence_model.grams(t) for _, t in rows[:30]]), return_counts=True)
+    tree = sequence_model.weigh(sequence_model.suffixes(keys, n, range(sequence_model.DEPTH + 1)))[0]
+    model = sequence_model.fit(spark.createDataFrame(rows[:30], DOCS))
+    found = {r.doc_id: r.score for r in sequence_model.score(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert found == pytest.approx({i: sequence_model.log10_chances(sequence_model.grams(t), tree).sum() for i, t in rows}, rel=1e-5)
+    nothing = sequence_model.fit(spark.createDataFrame([], DOCS))
+    assert sequence_model.score(spark.createDataFrame([(1, "abc")], DOCS), nothing).first().score == pytest.approx(-5 * np.log10(256))
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rows = [(i, "ab cd " * 20_000) for i in range(20)]
+    docs = spark.createDataFrame(rows + [(100 + i, "xqzjvkw") for i in range(8)], DOCS)
+    asked = spark.createDataFrame([(1, "xqzjvkw")], DOCS)
+    assert sequence_model.score(asked, sequence_model.fit(docs)).first().score > -9
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     rng = random.Random(4)
     rows, labels = [], []
