@@ -8,8 +8,10 @@ are split by new pivots until they are small or no longer narrow.
 Unrelated documents all have distance 1, so pivots alone cannot part them.
 The first regions therefore come from an exact pigeonhole rule: the shingle
 space is cut into one part more than the shingles in which two similar
-documents of a size class can differ, so they agree on a whole part. Each
-group that agrees on a part gathers around its first document, its pivot.
+documents of a size class can differ, so they agree on a whole part. Where all
+parts that they agree on may be empty, as in short texts, they share one of
+their smallest shingles instead. Each group that agrees on a part or on such a
+shingle gathers around its first document, its pivot.
 """
 
 from __future__ import annotations
@@ -36,13 +38,15 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Size classes grow by the inverse similarity, so similar sets lie in the
     same or in neighbouring classes; each set is entered in its own and the next.
+    A set with so many empty parts that a similar one may differ in all others
+    also gives its smallest shingles, one more than it can lack in a similar set.
     """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.uint64)
     grow = 100 / percent
     own = int(np.floor(np.log(n) / np.log(grow) + 1e-9))
-    mixed, out = mix(shingles), []
+    mixed, out, sparse = mix(shingles), [], False
     for size_class in (own, own + 1):
         largest = int(np.ceil(grow ** (size_class + 1))) + 1
         parts = (100 - percent) * 2 * largest // (100 + percent) + 2
@@ -50,8 +54,11 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(part, kind="stable")
         used = part[order]
         first = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1]]))
+        sparse |= len(first) <= (100 - percent) * (n + largest) // (100 + percent)
         sums = np.add.reduceat(mixed[order], first)
         out.append(mix(sums + used[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size_class)))
+    if sparse:
+        out.append(mixed[: (100 - percent) * n // 100 + 1])  # the shingles are sorted
     return np.concatenate(out)
 
 

@@ -70,6 +70,21 @@ def test_similar_documents_are_grouped_as_by_brute_force(spark, monkeypatch, reg
     assert metric_join.components(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_short_sets_share_a_key(percent):
+    rng = np.random.default_rng(8)
+    compared = 0
+    for _ in range(20_000):
+        pool = rng.integers(1, 2**63, 24).astype(np.uint64)
+        n = rng.integers(4, 21)
+        start, end = rng.integers(0, 3), n + rng.integers(0, 4)
+        a, b = np.unique(pool[:n]), np.unique(pool[start:end])
+        if 100 * (n - start) >= percent * end:
+            compared += 1
+            assert np.intersect1d(metric_join.part_keys(a, percent), metric_join.part_keys(b, percent)).size
+    assert compared > 5000
+
+
 def test_region_split_by_pivots_finds_every_component():
     rng = np.random.default_rng(3)
     sets = []
