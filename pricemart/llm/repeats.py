@@ -1,12 +1,12 @@
 """Remove text that occurs more than once, byte for byte, anywhere in a corpus.
 
-Every string of LENGTH bytes that starts at two places is found by bucket
-refinement over the texts' suffixes. Suffixes first fall into buckets by their
-first GRAM bytes; only positions that winnowing chooses are entered, and any
-repeated string holds such a position at the same offset. A bucket with several
-members is refined by the bytes further on and before: members with equal
-surroundings are repeated as a whole, and for the others the strings that
-contain the position are put into buckets in turn. Buckets are counted by key,
+Every string of LENGTH bytes that starts at two places is found by counting
+hashes; no suffixes are sorted. Positions first fall into buckets by the hash of
+the GRAM bytes that follow; only positions that winnowing chooses are entered,
+and any repeated string holds such a position at the same offset. In a bucket
+with several members, those with equal surroundings are repeated as a whole, and
+for the others the strings that contain the position are hashed and counted in
+turn. Buckets are counted by key,
 so a passage shared by a third of the corpus needs no task of its own.
 """
 
