@@ -49,7 +49,6 @@ def fingerprint(paths) -> str:
 
 
 _MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
-_KNOWN = {p for paths in LAYOUTS for p in paths}
 
 
 def canonical_turns(df: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -60,7 +59,9 @@ def canonical_turns(df: DataFrame, key: str = "conv_id") -> DataFrame:
     repeated rows have a fixed place; rows with a null key form one conversation.
     An unknown layout raises ValueError.
     """
-    mark = fingerprint(_KNOWN.intersection(field_paths(df.schema)))
+    fields = set(field_paths(df.schema))
+    present = [paths for paths in LAYOUTS if fields.issuperset(paths)]
+    mark = fingerprint(max(present, key=len, default=()))  # the layout that uses the most of the fields
     if mark not in _MAPPINGS:
         raise ValueError(f"no chat layout has the fields {sorted(field_paths(df.schema))}")
     if _MAPPINGS[mark] is None:

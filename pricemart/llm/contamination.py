@@ -48,8 +48,9 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containment: fl
     ``containment`` is the share of the item's distinct shingles that the
     document holds. Documents and items that are null or have no words match
     nothing; an item shorter than a shingle matches only a document that is
-    equally short. Repeated rows give each pair once.
+    equally short. Repeated rows give each pair once. Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     known = stored(sketches(items, words, containment), "contamination")
     marks = stored(known.select("size_class", "item_id", F.explode("sketch").alias("mark")), "contamination")
     cuts = marks.groupBy("size_class").agg(F.max("mark").alias("cut")).orderBy("size_class").collect()  # at most 31

@@ -49,11 +49,12 @@ def add_fingerprints(df: DataFrame, texts: dict[str, str], compare: dict[str, tu
     eight hexadecimal digits per hash in order of position; ``<name>_positions``
     holds the positions. ``compare`` maps new columns to pairs of text columns
     whose likeness (0 to 1) they hold. Null texts count as empty. Other columns
-    are kept; a text column that is only compared is dropped.
+    are kept, unless a new one has their name; a text column that is only compared is dropped.
     """
     short_batches(df.sparkSession)
     used = list(dict.fromkeys([*texts, *(c for pair in compare.values() for c in pair)]))
-    kept = [c for c in df.columns if c not in used]
+    new = [*texts.values(), *(f"{name}_positions" for name in texts.values()), *compare]
+    kept = [c for c in df.columns if c not in used and c not in new]
     schema = T.StructType([df.schema[c] for c in kept])
     for name in texts.values():
         schema = schema.add(name, T.StringType()).add(f"{name}_positions", T.ArrayType(T.IntegerType()))

@@ -70,7 +70,7 @@ def fit(docs: DataFrame, allowed: Column, rows: int = SAMPLE_ROWS) -> tuple[list
                     own = np.unique(found).view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own)], ["lang", "gram"])
 
-    least = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(2.0 if n > 20 else 1.0, LEAST_SHARE * min(rows, n)))])
+    least = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, LEAST_SHARE * min(rows, n))])
     kept = (sample.mapInArrow(each, "lang string, gram long").groupBy("lang", "gram").count()
             .where(F.col("count") >= least[F.col("lang")]).select("lang", "gram").toPandas())
     langs = sorted(sizes)
@@ -101,13 +101,14 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """All columns of ``docs`` but ``text``, with ``lang_pred`` and ``score``, the best language's share of all hits.
 
     A null text or one without letters is ``und`` with score 0. Equal hits go
-    to the language that comes first by name.
+    to the language that comes first by name. Columns of ``docs`` that already have
+    the new names are replaced.
     """
     langs, table = model
     filled = np.unpackbits(table, axis=1)[:, : len(langs)].mean(axis=0) if langs else np.zeros(0)
     wrong = np.minimum(filled ** PROBES, 0.99)
     shared = docs.sparkSession.sparkContext.broadcast(table)  # 2**SLOT_BITS bits a language
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
     schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def run(batches):

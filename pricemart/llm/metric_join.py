@@ -159,9 +159,12 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long, keys array<long>"), "metric_join")
     sets = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     agree = Window.partitionBy("key")
-    pairs = stored(sets.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
-                   .withColumn("pivot", F.min("doc_id").over(agree)).withColumn("last", F.max("doc_id").over(agree))
-                   .where("pivot < last").select("pivot", "doc_id", "n_shingles").distinct(), "metric_join")
+    near = (sets.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
+            .withColumn("pivot", F.min("doc_id").over(agree)).withColumn("last", F.max("doc_id").over(agree))
+            .where("pivot < last").select("pivot", "doc_id").distinct())
+    # sizes come back only for documents that share a key, which are few
+    sizes = profiles.where("n_shingles > 0").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    pairs = stored(near.join(sizes, "doc_id").select("pivot", "doc_id", "n_shingles"), "metric_join")
 
     def shingle_sets(wanted, batches):
         for batch in batches:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.llm.sampling import labelled_sample, remainder
-from pricemart.llm.storage import short_batches
+from pricemart.llm.storage import short_batches, stored
 
 DICTIONARY_BYTES = 500_000
 PIECE = 4096  # bytes compressed at once, so that a long text does not outweigh the dictionary
 SAMPLE_ROWS = 2000  # labelled texts of each class that the fit may read
+EXCERPT = 16_000  # characters from the middle of one text that a dictionary may take
 THRESHOLD = 0.3
 
 
@@ -81,35 +82,43 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 def fit(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, rows: int = SAMPLE_ROWS) -> tuple[list[bytes], np.ndarray]:
     """Dictionaries from one half of a bounded labelled sample, the curve from the other.
 
-    With only one class, the curve is flat at that class; without labels it is flat at one half.
+    The curve is fitted on whole texts, measured in tasks as they are for a score;
+    three numbers of each reach the driver. With only one class, the curve is flat at that class; without labels it is flat at one half.
     """
     short_batches(docs.sparkSession)
-    sample = labelled_sample(docs, labels, label, allowed, rows)
-    shown = sorted((r.doc_id, r.label, r.text) for r in sample.select(
-        "doc_id", "label", F.expr("substring(text, greatest(1, int(length(text) / 2) - 8000), 16000)").alias("text")).collect())
-    halves = ([], []), ([], [])
-    for _, value, text in shown:
-        halves[len(halves[0][value]) > len(halves[1][value])][value].append(text)  # by turns within each class
-    good, bad = ([x.encode("utf-8", "surrogatepass") for x in halves[0][value]] for value in (1, 0))
+    sample = stored(labelled_sample(docs, labels, label, allowed, rows)
+                    .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(2))), "quality")
+    shown = sorted((r.doc_id, r.label, r.text) for r in sample.where("half = 0").select("doc_id", "label", F.expr(
+        f"substring(text, greatest(1, int(length(text) / 2) - {EXCERPT // 2}), {EXCERPT})").alias("text")).collect())
+    good, bad = ([x.encode("utf-8", "surrogatepass") for _, y, x in shown if y == value] for value in (1, 0))
     size = min(DICTIONARY_BYTES, sum(map(len, good)), sum(map(len, bad)))  # the larger dictionary would match more of any text
     dictionaries = [_fill(x, size).as_bytes() for x in (good, bad, [d.translate(_SKELETON) for d in good], [d.translate(_SKELETON) for d in bad])]
-    rest = halves[1][0] + halves[1][1]
-    y = np.repeat([0.0, 1.0], [len(halves[1][0]), len(halves[1][1])])
+
+    def measure(batches):
+        for batch in batches:
+            x = measures(batch.column("text").to_pylist(), dictionaries)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *(pa.array(c) for c in x.T.copy())],
+                                             ["doc_id", "label", "words", "layout", "ratio"])
+
+    rest = np.array(sorted(map(tuple, sample.where("half = 1").select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
+        measure, "doc_id long, label int, words double, layout double, ratio double").collect())), float).reshape(-1, 5)
+    y = rest[:, 1]
     share = labels.where(allowed).agg(F.avg(F.col(label).cast("double"))).first()[0]
     if len(set(y)) < 2 or share is None or not 0 < share < 1:
         even = 0.5 if share is None else share
         return dictionaries, np.array([np.log((even + 1e-3) / (1 - even + 1e-3)), 0, 0, 0, 0, 0, 0])
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))  # the sample is balanced, the corpus isn't
-    return dictionaries, _fit_logistic(_terms(measures(rest, dictionaries)), y, weight)
+    return dictionaries, _fit_logistic(_terms(rest[:, 2:]), y, weight)
 
 
 def score(docs: DataFrame, model: tuple[list[bytes], np.ndarray]) -> DataFrame:
     """All columns of ``docs`` but ``text``, and ``score``, the chance that the text is good.
 
     Null and empty texts get the score of a text that resembles neither side.
+    A column of ``docs`` that is named ``score`` is replaced.
     """
     dictionaries, curve = model
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "score")]
     schema = docs.select(*kept, F.lit(0.0).alias("score")).schema
 
     def run(batches):

@@ -124,7 +124,8 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``n_removed``, ``n_spans`` and ``kept_sha256`` (of the bytes left). Where a
     cut falls inside a character, ``text`` leaves out the character's rest. A
     null text stays null and counts as empty. Strings are compared by 64-bit
-    hashes. Repeated rows repeat each other's text.
+    hashes. Repeated rows repeat each other's text. Columns that already have the
+    new names are replaced.
     """
     line = F.xxhash64("doc_id", "text").alias("line")  # names a row; equal rows have equal repeats
     lines = docs.select(line, "text")
@@ -144,6 +145,8 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def may_have_ranges(line: pd.Series) -> pd.Series:
         return pd.Series(is_member(cut_lines, line.to_numpy()))
 
+    new = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    docs = docs.drop(*new)
     rest = [c for c in docs.columns if c != "text"]
     own = docs.select(F.struct(*rest).alias("row"), "text", line)
     touched = own.where(may_have_ranges("line")).join(ranges, "line", "left").drop("line")
@@ -172,7 +175,7 @@ def strip(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     done = touched.mapInArrow(cut, schema).unionByName(clean.mapInArrow(cut, schema))
     return done.select(*[F.col("row")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns],
-                       "n_bytes", "n_removed", "n_spans", "kept_sha256")
+                       *new)
 
 
 def strip_documents(spark: SparkSession, folder: str) -> DataFrame:

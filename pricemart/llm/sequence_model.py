@@ -270,10 +270,11 @@ def score(docs: DataFrame, model) -> DataFrame:
     ``score`` is the log10 probability of the text's words, in lower case and
     with one space after each, and of its end. A null text counts as empty.
     Without training texts every byte has chance 1/256. Repeated rows are
-    scored as often as they occur.
+    scored as often as they occur. Columns of ``docs`` that already have the new
+    names are replaced.
     """
     tree, (common, (known, n_known)), vocabulary, tokens, distinct = model
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
     own = docs.select(F.struct(*kept).alias("row"), "text")
     floor = np.log10(max(tokens + 0.1 * (distinct + 1), 1e-9))
     logs = np.log10(n_known + 0.1) - floor

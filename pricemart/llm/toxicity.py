@@ -121,10 +121,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, rows: i
 def score(docs: DataFrame, model) -> DataFrame:
     """All columns of ``docs`` but ``text``, and ``score``, the chance that the text is toxic.
 
-    Null and empty texts are scored like any text without lexicon words.
+    Null and empty texts are scored like any text without lexicon words. A
+    column of ``docs`` that is named ``score`` is replaced.
     """
     lexicon, fitted = model
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "score")]
     if lexicon is None:
         return docs.select(*kept, F.lit(float(fitted)).alias("score"))
     own = docs.select(F.struct(*kept).alias("row"), "text")  # other columns may have the features' names
