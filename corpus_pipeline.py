@@ -21,9 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80 % shared five-word shingles, keep the document with the smallest id."""
+    """Of each group linked by 80 % shared five-word shingles, keep the document with the smallest id.
+
+    Of rows that repeat an id and its text, one stays.
+    """
     groups = metric_join.components(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "corpus_pipeline")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    again = stored(rows.groupBy("row").count().where("count > 1").select("row"), "corpus_pipeline")
+    once = rows.join(again, "row", "left_semi").dropDuplicates(["doc_id", "text"])  # only repeated rows are gathered
+    return rows.join(again, "row", "left_anti").unionByName(once).join(others, "doc_id", "left_anti").select("doc.*")
 
 
 def strip_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
