@@ -26,18 +26,27 @@ class SchemaGateError(ValueError):
     """A batch failed a contract check; nothing was written for it."""
 
 
+def nesting_depth(document) -> F.Column:
+    """How deep objects and arrays are nested in a document; 1 for an object of plain values."""
+    plain = F.regexp_replace(F.schema_of_variant(document), "`(?:[^`]|``)*+`", "")  # unusual names are quoted
+    steps = F.transform(F.regexp_extract_all(plain, F.lit("[<>]"), F.lit(0)), lambda mark: F.when(mark == "<", 1).otherwise(-1))
+    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("most"))
+    return F.aggregate(steps, start, lambda at, step: F.struct(
+        (at["open"] + step).alias("open"), F.greatest(at["most"], at["open"] + step).alias("most")), lambda at: at["most"])
+
+
 def document_paths(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Every dotted key path of each document, with arrays and scalars as leaves.
 
     An object-valued key yields its children's paths, or itself when the
     object is empty. ``_id`` is a single path whatever its form. The levels
     are a chain of ``explode_outer`` over object members, so each document
-    is parsed once and the plan has no unions. There are as many levels as a
-    document has objects at most, so none is cut short. A document without
-    keys gives one null path, so that its batch is not lost.
+    is parsed once and the plan has no unions. There are as many levels as the
+    deepest document has, so none is cut short, however many objects stand side
+    by side. A document without keys gives one null path, so that its batch is
+    not lost. Documents are read twice; pass stored ones.
     """
-    objects = F.size(F.regexp_extract_all(F.schema_of_variant("document"), F.lit("OBJECT<"), F.lit(0)))
-    max_depth = (docs.agg(F.max(objects)).first()[0] or 0) + 1
+    max_depth = docs.agg(F.max(nesting_depth(F.col("document")))).first()[0] or 1
     keys = [f"_k{i}" for i in range(1, max_depth + 1)]
     df = docs.select(*keep, F.explode_outer(J.as_object_map(F.col("document"))).alias(keys[0], "_v"))
     for i in range(1, max_depth + 1):

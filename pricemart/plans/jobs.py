@@ -416,27 +416,34 @@ def declared_type_violations(spark, folder):
     return N.declared_type_violations(_valid_exports(t), declared, ["line_id", "batch_date"])
 
 
+def _parsed_exports(t: Tables) -> DataFrame:
+    """Valid exported documents, parsed once and stored, for jobs that read them more than once."""
+    path = run_folder(t.spark, "parsed_exports")
+    _valid_exports(t).select("line_id", "batch_date", "document").write.parquet(path)
+    return t.spark.read.schema("line_id bigint, batch_date date, document variant").parquet(path)
+
+
 def path_census(spark, folder):
     """Valid documents holding each dotted JSON path, per export batch."""
-    return C.path_census(_valid_exports(_t(spark, folder))).where("column_path IS NOT NULL")
+    return C.path_census(_parsed_exports(_t(spark, folder))).where("column_path IS NOT NULL")
 
 
 def drift_missing_columns(spark, folder):
     """Contract paths that no valid document of an export batch holds."""
     t = _t(spark, folder)
-    return C.drift_missing_columns(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns))
+    return C.drift_missing_columns(C.path_census(_parsed_exports(t)), contract_rows(t.expected_columns))
 
 
 def drift_new_columns(spark, folder):
     """Observed document paths that the column contract does not list, per export batch."""
     t = _t(spark, folder)
-    return C.drift_new_columns(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns))
+    return C.drift_new_columns(C.path_census(_parsed_exports(t)), contract_rows(t.expected_columns))
 
 
 def schema_gate(spark, folder, fail_on_new: bool = False):
     """Whether each export batch may be loaded, from missing and new contract paths."""
     t = _t(spark, folder)
-    return C.schema_gate(C.path_census(_valid_exports(t)), contract_rows(t.expected_columns), fail_on_new)
+    return C.schema_gate(C.path_census(_parsed_exports(t)), contract_rows(t.expected_columns), fail_on_new)
 
 
 def expect_columns_exist(spark, folder):

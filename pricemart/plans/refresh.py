@@ -115,18 +115,6 @@ def rebuild_and_publish(spark: SparkSession, wh: Warehouse, metrics_seed: DataFr
     return M.latest_total_price(wh.mart_pricing.read())
 
 
-def _gate_or_raise(census: DataFrame, contract: list, fail_on_new: bool) -> None:
-    # the census is one row per (batch, path); cache it for the three small reports
-    census = census.cache()
-    try:
-        gate = C.schema_gate(census, contract, fail_on_new).collect()
-        missing = C.drift_missing_columns(census, contract).collect()
-        new = C.drift_new_columns(census, contract).collect()
-    finally:
-        census.unpersist()
-    C.enforce_gate(gate, missing, new)
-
-
 def _violations_or_raise(docs: DataFrame, contract: list, keep: list[str], wh: Warehouse) -> None:
     """Write all values that cannot load to the violations table, and stop if there are any."""
     declared = [(r["column_path"], r["declared_type"]) for r in contract if r["declared_type"]]
@@ -145,7 +133,8 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFr
     pagination cutoff keeps the pages before the first empty one. Fragments
     are extracted once and written; rejected ones replace those of the same dates
     in the rejects table, valid ones land in an emptied landing area. A batch date that fails
-    the drift gate or holds values of the wrong declared type is not staged:
+    the drift gate, holds values of the wrong declared type or has no valid
+    document at all, as after a crawl of error pages, is not staged:
     with ``raise_on_failure`` the run stops before any staging write,
     otherwise the date is returned in the failed list.
     """
@@ -165,27 +154,25 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFr
         .withColumn("line_id", F.col("doc_id"))
 
     contract = contract_rows(expected_columns)
-    failed = set(_failed_batches(C.path_census(docs), contract, fail_on_new))
+    failed = set(_failed_batches(C.path_census(docs), contract, fail_on_new, batch_dates))
     declared = [(r["column_path"], r["declared_type"]) for r in contract if r["declared_type"]]
     bad = N.declared_type_violations(docs, declared, ["batch_date"]).select("batch_date").distinct().collect()
     failed |= {r[0] for r in bad}
     if failed and raise_on_failure:
-        raise C.SchemaGateError(f"batch(es) {sorted(map(str, failed))} failed the drift gate or declared types")
+        raise C.SchemaGateError(f"batch(es) {sorted(map(str, failed))} have no documents or failed the drift gate or declared types")
     overrides = {"_id": F.col("doc_id"), "date_extracted": F.col("date_extracted").cast("string")}
     ok = docs.where(~F.col("batch_date").isin([F.lit(d) for d in failed])) if failed else docs
     flat = N.flatten_documents(ok, [r["column_path"] for r in contract], overrides=overrides)
     return N.cast_declared_types(flat, contract), sorted(failed)
 
 
-def _failed_batches(census: DataFrame, contract: list, fail_on_new: bool) -> list:
-    census = census.cache()
-    try:
-        gate = C.schema_gate(census, contract, fail_on_new).collect()
-        C.enforce_gate([], C.drift_missing_columns(census, contract).collect(),
-                       C.drift_new_columns(census, contract).collect())
-    finally:
-        census.unpersist()
-    return [r["batch_date"] for r in gate if not r["passed"]]
+def _failed_batches(census: DataFrame, contract: list, fail_on_new: bool, requested: list) -> list:
+    """The requested batch dates that may not load; one without any document is among them."""
+    gate = C.schema_gate(census, contract, fail_on_new).collect()
+    for r in gate:
+        log.info("batch %s: %s contract paths missing, %s new ones", r["batch_date"], r["n_missing"], r["n_new"])
+    passed = {r["batch_date"] for r in gate if r["passed"]}
+    return [d for d in requested if d not in passed]
 
 
 def ingest_listing_pages(spark: SparkSession, pages: DataFrame,
@@ -212,7 +199,8 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     landed.write.mode("append").parquet(wh.landing)
     docs = spark.read.parquet(wh.landing)
     contract = contract_rows(expected_columns)
-    _gate_or_raise(C.path_census(docs), contract, fail_on_new)
+    if _failed_batches(C.path_census(docs), contract, fail_on_new, [d]):
+        raise C.SchemaGateError(f"batch {d} has no valid document or fails the drift gate; nothing was loaded")
     _violations_or_raise(docs, contract, ["line_id", "batch_date"], wh)
     flat = N.flatten_documents(docs, [r["column_path"] for r in contract],
                                overrides={"_id": F.coalesce("doc_id", X.document_id(F.col("batch_date"), F.col("line_id"), F.lit(0))),

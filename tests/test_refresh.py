@@ -65,3 +65,27 @@ def test_path_spelled_in_two_ways_counts_once(spark):
     exports = spark.createDataFrame([(1, '{"a.b":1,"a":{"b":2}}'), (2, '{"a":{"b":2}}')], "line_id long, body string")
     docs = E.valid_documents(exports.withColumn("batch_date", F.lit(dt.date(2024, 3, 3))))
     assert [(r.column_path, r.n_documents) for r in C.path_census(docs).collect()] == [("a.b", 2)]
+
+
+def test_crawl_of_error_pages_keeps_the_prices(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    d = dt.date(2024, 12, 22)
+    down = t.listing_pages.where(F.col("date_extracted") == F.lit(d)).limit(3).withColumns(
+        {"http_status": F.lit(503), "html": F.lit("<h1>busy</h1>")})  # made-up error pages
+    wh = Warehouse(spark, run_folder(spark, "test-down"))
+    seeds = dict(dim_seed=t.dim_current, prices_seed=t.price_facts, specials_seed=M.fct_specials(t.staging_rows), metrics_seed=t.metric_values)
+    with pytest.raises(C.SchemaGateError):
+        R.weekly_refresh(spark, pages=down, expected_columns=t.expected_columns, wh=wh, batch_date=d, **seeds)
+    assert not wh.staging.exists() and not wh.metrics.exists()
+    rows, failed = R.ingest_pages(spark, down, t.expected_columns, wh, [d], raise_on_failure=False)
+    assert failed == [d] and rows.count() == 0
+
+
+def test_census_depth_follows_nesting_not_siblings(spark):
+    siblings = ",".join(f'"k{i}":{{"a":1}}' for i in range(5000))
+    deep = '{"d":' * 12 + "1" + "}" * 12
+    exports = spark.createDataFrame([(1, "{" + siblings + "}"), (2, deep), (3, '{"a>b":{"`x<":{"c":[{"z":1}]}}}')], "line_id long, body string")
+    docs = E.valid_documents(exports.withColumn("batch_date", F.lit(dt.date(2024, 3, 3))))
+    assert [r[0] for r in docs.orderBy("line_id").select(C.nesting_depth(F.col("document"))).collect()] == [2, 12, 5]
+    found = {r.column_path for r in C.path_census(docs).collect()}
+    assert len(found) == 5002 and {"k4999.a", ".".join("d" * 12), "a>b.`x<.c"} <= found
