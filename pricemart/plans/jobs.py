@@ -23,6 +23,7 @@ from pricemart.operators import learn as L
 from pricemart.operators import models as M
 from pricemart.operators import normalize as N
 from pricemart.operators import products as PR
+from pricemart.operators import recover as RC
 from pricemart.plans import refresh as R
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
@@ -376,6 +377,15 @@ def reject_reasons(spark, folder):
     return X.reject_reasons(_t(spark, folder).listing_pages)
 
 
+def recover_lost_products(spark, folder, landing: str | None = None):
+    """Products that pages hold but ingestion loses, landed unless ``landing`` already has them."""
+    root = run_folder(spark, "recover_lost_products")
+    RC.lost_products(_t(spark, folder).listing_pages).write.parquet(f"{root}/lost")
+    lost = spark.read.parquet(f"{root}/lost")
+    RC.land_new(lost, landing or f"{root}/landing")
+    return lost.drop("doc_id", "document")
+
+
 def late_captures(spark, folder):
     """Captures that arrived on a day after their batch date."""
     return P.late_captures(_t(spark, folder).listing_pages)
