@@ -90,6 +90,39 @@ def snapshot(history: DataFrame, dim: DataFrame, as_of, hard_deletes: bool = Tru
     return closed.unionByName(updated_open).unionByName(new_rows)
 
 
+def add_late_batches(history: DataFrame, dim_rows: DataFrame) -> DataFrame:
+    """Versions of batches that the type-2 history missed, fitted between those it has.
+
+    ``dim_rows`` holds the dimension rows of any batches, in any order. Per
+    product and batch the row with the greatest document id gives a version that
+    starts at the batch date's midnight, unless one of the product already does.
+    It ends where another version of the product next starts, or an old one ended.
+    An old version ends at the first new start within it. Rows without a product
+    id add nothing, and running it again changes nothing.
+    """
+    hist = history.select(*HISTORY_COLUMNS)
+    start = midnight("date_last_updated")
+    best = (dim_rows.where(F.col("product_id").isNotNull()).groupBy("product_id", "date_last_updated")
+            .agg(F.max(F.struct("mongodb_document_id", F.struct(*DIM_COLUMNS).alias("row"))).alias("best")).select("best.row.*"))
+    new = best.withColumn("valid_from", start).join(hist.select("product_id", "valid_from").distinct(), ["product_id", "valid_from"], "left_anti")
+
+    known = hist.where(F.col("product_id").isNotNull())
+    starts = new.select("product_id", F.col("valid_from").alias("at"), F.col("valid_from").alias("new_start")).unionByName(
+        known.select("product_id", F.col("valid_from").alias("at"), F.lit(None).cast("timestamp_ntz").alias("new_start")))
+    moments = starts.select("product_id", "at").union(known.where("valid_to IS NOT NULL").select("product_id", "valid_to")).distinct()
+    by_time = Window.partitionBy("product_id").orderBy("at")  # a product has a few moments per batch date
+    following = moments.select("product_id", F.col("at").alias("valid_from"), F.lead("at").over(by_time).alias("valid_to"))
+    added = new.join(following, ["product_id", "valid_from"]).select(
+        *DIM_COLUMNS, _scd_id(F.lit("late"), F.col("product_id"), F.col("valid_from"), F.col("mongodb_document_id")).alias("scd_id"),
+        F.col("valid_from").alias("updated_at"), "valid_from", "valid_to")
+
+    cuts = (starts.withColumn("cut", F.min("new_start").over(by_time.rowsBetween(1, Window.unboundedFollowing)))
+            .where("new_start IS NULL AND cut IS NOT NULL").select("product_id", F.col("at").alias("valid_from"), "cut").distinct())
+    shortened = hist.join(cuts, ["product_id", "valid_from"], "left").withColumn(
+        "valid_to", F.when(F.col("valid_to").isNull() | (F.col("cut") < F.col("valid_to")), F.coalesce("cut", "valid_to")).otherwise(F.col("valid_to")))
+    return shortened.select(*HISTORY_COLUMNS).unionByName(added)
+
+
 def hard_deletes(history: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     """Open versions that a snapshot closes because their id left the source."""
     ids = dim.where(F.col("product_id").isNotNull()).select("product_id").distinct()

@@ -25,12 +25,14 @@ from pricemart.operators import normalize as N
 from pricemart.operators import products as PR
 from pricemart.operators import recover as RC
 from pricemart.plans import refresh as R
+from pricemart.plans.backfill import backfill_exports
+from pricemart.plans.marts import update_pricing_mart
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
 from pricemart.sources import pages as P
 from pricemart.sources.csv_extract import read_csv_extract, write_csv_extract
-from pricemart.sources.store import PartitionedTable, VersionedTable, run_folder
+from pricemart.sources.store import PartitionedTable, VersionedTable, rebalanced, run_folder
 from pricemart.sources.tables import Tables, run_sql
 from pricemart import streaming as S
 
@@ -509,6 +511,27 @@ def snapshot_history(spark, folder, as_of=DEFAULT_AS_OF):
     return table.read()
 
 
+def snapshot_late_batches(spark, folder):
+    """Type-2 history with every staged batch that it missed, each in its place."""
+    t = _t(spark, folder)
+    path = run_folder(spark, "snapshot_late_batches")
+    late = I.add_late_batches(t.product_history, M.dim_products(t.staging_rows))
+    late.write.parquet(path)
+    return spark.read.schema(late.schema).parquet(path)
+
+
+def update_changed_mart_dates(spark, folder, batch_date=None):
+    """Pricing mart brought up to date after a batch by writing only the dates that change; shows what changed."""
+    t = _t(spark, folder)
+    root = run_folder(spark, "update_changed_mart_dates")
+    rebalanced(_mart(t), "pricing_date").write.partitionBy("pricing_date").parquet(f"{root}/mart")
+    d = batch_date or M.latest_batch_date(t.staging_rows)
+    batch = M.batch_rows(t.staging_rows, d)
+    dim = I.replace_by_key(t.dim_current.select(*M.DIM_COLUMNS), M.dim_products(batch), "description")
+    prices = I.replace_by_date(t.price_facts.select(*M.PRICE_COLUMNS), M.fct_prices(batch), "pricing_date", d)
+    return update_pricing_mart(spark, f"{root}/mart", t.dim_current, dim, prices, d, f"{root}/update")
+
+
 def scd2_snapshot(spark, folder, as_of=DEFAULT_AS_OF):
     """Type-2 snapshot step without hard deletes: opens and supersedes versions by update date."""
     t = _t(spark, folder)
@@ -569,6 +592,12 @@ def load_export_batch(spark, folder, batch_date=None):
     return R.load_export_batch(spark, t.doc_exports, t.expected_columns, wh, batch_date)
 
 
+def backfill_from_exports(spark, folder, as_of=DEFAULT_AS_OF):
+    """Every table rebuilt from the exported documents, with each batch's outcome and the total after it."""
+    t = _t(spark, folder)
+    return backfill_exports(spark, t.doc_exports, t.expected_columns, run_folder(spark, "backfill_from_exports"), as_of)
+
+
 def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF, with_history: bool = False):
     """Captured pages of a batch date through staging, models, marts and the published total."""
     t = _t(spark, folder)

@@ -202,12 +202,16 @@ def load_export_batch(spark: SparkSession, exports: DataFrame, expected_columns:
     if _failed_batches(C.path_census(docs), contract, fail_on_new, [d]):
         raise C.SchemaGateError(f"batch {d} has no valid document or fails the drift gate; nothing was loaded")
     _violations_or_raise(docs, contract, ["line_id", "batch_date"], wh)
+    wh.staging.write(exported_staging(docs, contract))
+    return wh.staging.read()
+
+
+def exported_staging(docs: DataFrame, contract: list) -> DataFrame:
+    """Typed staging rows of parsed exported documents, dated by their batch; missing ids get a stable one."""
     flat = N.flatten_documents(docs, [r["column_path"] for r in contract],
                                overrides={"_id": F.coalesce("doc_id", X.document_id(F.col("batch_date"), F.col("line_id"), F.lit(0))),
-                                      "date_extracted": F.col("batch_date").cast("string")})
-    staging = N.cast_declared_types(flat, contract)
-    wh.staging.write(staging)
-    return wh.staging.read()
+                                          "date_extracted": F.col("batch_date").cast("string")})
+    return N.cast_declared_types(flat, contract)
 
 
 def weekly_refresh(spark: SparkSession, *, pages: DataFrame,
