@@ -6,7 +6,9 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,7 +119,9 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark):
             if seen[d[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         kept = bytes(b for b, g in zip(d, gone) if not g)
-        assert (found[i].n_bytes, found[i].n_removed, found[i].kept_sha256) == (len(d), int(gone.sum()), hashlib.sha256(kept).hexdigest())
+        spans = sum(g and (k == 0 or not gone[k - 1]) for k, g in enumerate(gone))
+        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, found[i].kept_sha256) == (
+            len(d), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     assert repeats.strip(spark.createDataFrame([], DOCS)).count() == 0
 
 
@@ -211,6 +215,18 @@ def test_texts_are_scored_by_the_whole_context_tree(spark, monkeypatch, most_gra
     assert sequence_model.score(spark.createDataFrame([(1, "abc")], DOCS), nothing).first().score == pytest.approx(-5 * np.log10(256))
 
 
+def test_base_scores_follow_from_word_counts(spark):
+    rows = made_corpus()
+    tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in rows}  # None stands for the end
+    counts = Counter(w for i in range(30) for w in tokens[i])
+    total, distinct = sum(counts.values()), len(counts)
+    found = sequence_model.score(spark.createDataFrame(rows, DOCS), sequence_model.fit(spark.createDataFrame(rows[:30], DOCS))).collect()
+    for r in found:
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own))
+
+
 def test_rare_contexts_count_in_a_large_corpus(spark):
     rows = [(i, "ab cd " * 20_000) for i in range(20)]
     docs = spark.createDataFrame(rows + [(100 + i, "xqzjvkw") for i in range(8)], DOCS)
