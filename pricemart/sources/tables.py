@@ -14,6 +14,7 @@ from pricemart.session import configure
 TABLES = (
     "listings", "listing_pages", "doc_exports", "staging_rows", "dim_current",
     "product_history", "price_facts", "expected_columns", "metric_values",
+    "crawl_requests", "recrawl_pages",
 )
 
 
