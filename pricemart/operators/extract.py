@@ -185,8 +185,9 @@ def reject_reasons(pages: DataFrame, pattern: str = FRAGMENT_PATTERN) -> DataFra
             .agg(F.sum("count").alias("n_fragments"), F.count_distinct("capture_id").alias("n_captures")))
 
 
-def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:
-    """Parsed fragments of the kept pages of one or more batch dates.
+def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN,
+                   keep: Sequence[str] = ("date_extracted",)) -> DataFrame:
+    """Parsed fragments of the kept pages of one or more batch dates; ``None`` means all.
 
     The page scan is filtered to the batch dates (pushed into Parquet).
     Fragments are extracted beside the scan and only then joined to the kept
@@ -194,9 +195,9 @@ def kept_fragments(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTER
     would move a semi-join below the extraction.
     """
     dates = list(batch_dates) if isinstance(batch_dates, (list, tuple, set)) else [batch_dates]
-    day = pages.where(F.col("date_extracted").isin([F.lit(d).cast("date") for d in dates]))
+    day = pages if batch_dates is None else pages.where(F.col("date_extracted").isin([F.lit(d).cast("date") for d in dates]))
     kept = pagination_cutoff(choose_page_capture(day, capture_summary(day, pattern))).select("capture_id")
-    return parse_fragments(extract_fragments(day, pattern, ["date_extracted"]).join(kept.distinct(), "capture_id"))
+    return parse_fragments(extract_fragments(day, pattern, keep).join(kept.distinct(), "capture_id"))
 
 
 def land_documents(pages: DataFrame, batch_dates, pattern: str = FRAGMENT_PATTERN) -> DataFrame:

@@ -16,6 +16,7 @@ from pricemart.functions.scalars import size_quantity, size_unit, size_unit_deci
 from pricemart.operators import analytics as A
 from pricemart.operators import approx as AP
 from pricemart.operators import contracts as C
+from pricemart.operators import crawls as CR
 from pricemart.operators import extract as X
 from pricemart.operators import graph as G
 from pricemart.operators import incremental as I
@@ -24,9 +25,12 @@ from pricemart.operators import models as M
 from pricemart.operators import normalize as N
 from pricemart.operators import products as PR
 from pricemart.operators import recover as RC
+from pricemart.operators import typos as T
 from pricemart.plans import refresh as R
 from pricemart.plans.backfill import backfill_exports
 from pricemart.plans.marts import update_pricing_mart
+from pricemart.plans.recrawl import reload_dates
+from pricemart.plans.summaries import price_figures, store_summaries
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
@@ -388,6 +392,23 @@ def recover_lost_products(spark, folder, landing: str | None = None):
     return lost.drop("doc_id", "document")
 
 
+def crawl_run_report(spark, folder):
+    """What each crawl run fetched and lost, its retries, and waits between requests that were too short."""
+    t = _t(spark, folder)
+    return CR.crawl_run_report(t.crawl_requests, t.listing_pages)
+
+
+def compare_store_prices(spark, folder):
+    """Each product's shelf price compared between stores on every batch date."""
+    t = _t(spark, folder)
+    return CR.compare_store_prices(t.listings, t.listing_pages)
+
+
+def description_typos(spark, folder):
+    """Descriptions one typing error apart, which count a product twice."""
+    return T.description_typos(_t(spark, folder).staging_rows)
+
+
 def late_captures(spark, folder):
     """Captures that arrived on a day after their batch date."""
     return P.late_captures(_t(spark, folder).listing_pages)
@@ -610,6 +631,29 @@ def weekly_refresh(spark, folder, batch_date=None, as_of=DEFAULT_AS_OF, with_his
                             history_seed=t.product_history if with_history else None)
 
 
+def reload_recrawled_dates(spark, folder):
+    """Dates crawled a second time, loaded where the second crawl is sound; the others keep their prices."""
+    t = _t(spark, folder)
+    root = run_folder(spark, "reload_recrawled_dates")
+    facts = PartitionedTable(spark, f"{root}/facts", "pricing_date")
+    facts.write_all(t.price_facts.select(*M.PRICE_COLUMNS))
+    return reload_dates(t.recrawl_pages, t.expected_columns, facts.path, root)
+
+
+def price_figures_any_range(spark, folder, ranges: DataFrame | None = None):
+    """Typical prices and product counts of date ranges, from one stored summary per date.
+
+    Without ``ranges``, each batch date with the twelve weeks before it.
+    """
+    staging = _t(spark, folder).staging_rows
+    path = run_folder(spark, "price_figures_any_range")
+    store_summaries(staging, path)
+    if ranges is None:
+        ranges = (staging.select(F.col("date_extracted").alias("to_date")).where("to_date IS NOT NULL").distinct()
+                  .select(F.date_sub("to_date", 84).alias("from_date"), "to_date"))
+    return price_figures(spark, path, ranges)
+
+
 # --- streams ---------------------------------------------------------------------
 
 def stream_fragments(spark, folder):

@@ -13,7 +13,8 @@ import pytest
 from pricemart.session import build_session
 
 TABLES = ("listings", "listing_pages", "doc_exports", "staging_rows", "dim_current",
-          "product_history", "price_facts", "expected_columns", "metric_values")
+          "product_history", "price_facts", "expected_columns", "metric_values",
+          "crawl_requests", "recrawl_pages")
 
 
 def data_root() -> str:

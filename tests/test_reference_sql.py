@@ -7,6 +7,7 @@ import pytest
 from pricemart.functions import scalars as SC
 from pricemart.operators import analytics as A
 from pricemart.operators import contracts as C
+from pricemart.operators import crawls as CR
 from pricemart.operators import extract as X
 from pricemart.operators import graph as G
 from pricemart.operators import incremental as I
@@ -18,6 +19,7 @@ from pricemart.sources import pages as P
 from tests.conftest import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
+    "crawl_run_report": (jobs.crawl_run_report, CR.CRAWL_RUN_REPORT_SQL),
     "weekly_basket_totals": (jobs.weekly_basket_totals, M.WEEKLY_BASKET_TOTALS_SQL),
     "latest_total_price": (jobs.latest_total_price, M.LATEST_TOTAL_PRICE_SQL),
     "mart_pricing": (jobs.mart_pricing, M.MART_PRICING_SQL),
