@@ -10,6 +10,7 @@ a pattern are used once more than the others.
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def route(capacity: dict, quotas: dict, repeats: int = REPEATS) -> dict:
 
 
 def mix(docs: DataFrame, sources: Column, weights=WEIGHTS, share: float = SHARE,
-        repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
-    """Adds ``size``, ``source_size``, ``target`` and ``taken`` to ``doc_id``.
+        repeats: int = REPEATS, seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
+    """Adds ``size``, ``source_size``, ``target`` and ``taken`` to ``doc_id`` and the columns in ``keep``.
 
     ``sources`` is an array column with the sources a document belongs to.
     Weights are dealt to the sources in code point order, null last, and
@@ -98,7 +99,7 @@ def mix(docs: DataFrame, sources: Column, weights=WEIGHTS, share: float = SHARE,
     empty result. One row per pattern reaches the driver.
     """
     rows = stored(docs.select(
-        F.col("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        "doc_id", *keep, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.array_sort(F.array_distinct(sources)).alias("pattern"))
         .withColumn("place", F.xxhash64("doc_id", F.lit(seed)))
         .withColumn("slice", F.pmod("place", F.lit(_SLICES))), "mix")
@@ -126,10 +127,27 @@ def mix(docs: DataFrame, sources: Column, weights=WEIGHTS, share: float = SHARE,
     rest = F.col("flow") - uses * F.col("words")
     return (rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(starts, ["pattern", "slice"])
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", *keep, "size", "source_size", "target",
                     (uses * F.col("size") + F.greatest(F.lit(0), F.least(rest - at, F.col("size")))).cast("long").alias("taken")))
 
 
+def training_mix(docs: DataFrame, sources: Column, **settings) -> DataFrame:
+    """The documents that a mix takes words of, with all their columns and those that ``mix`` adds.
+
+    Rows with the same id and text become one, which holds the words taken of all
+    of them. Columns that already have the new names are replaced. Texts are
+    joined to their shares once; the mix itself moves only sizes.
+    """
+    row = F.xxhash64("doc_id", "text").alias("row")
+    shares = mix(docs.select("doc_id", "text", sources.alias("sources"), row), F.col("sources"), keep=["row"], **settings)
+    chosen = (shares.where("taken > 0").groupBy("row")
+              .agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target")], F.sum("taken").alias("taken")))
+    new = ["size", "source_size", "target", "taken"]
+    docs = docs.drop(*new)
+    return (docs.select(row, F.struct("*").alias("doc")).dropDuplicates(["row"]).join(chosen, "row")
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns], *new))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents by source, 3 : 1 : 2 repeating, to 1.5 times their words."""
     return mix(spark.read.parquet(f"{folder}/documents.parquet"), F.array("source"))

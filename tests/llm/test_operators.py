@@ -181,6 +181,22 @@ def test_mix_meets_targets(spark):
         assert abs(r.taken - r.target) <= 1 and r.size == r.told
 
 
+def test_targets_stop_at_twice_a_source_and_the_mix_keeps_the_texts(spark):
+    sizes = {"a": 100, "b": 100, None: 1000}
+    rows = [(i, " ".join(f"{s}{i}" for _ in range(10)), s, "own") for s, n in sizes.items() for i in range({"a": 0, "b": 100, None: 200}[s], {"a": 0, "b": 100, None: 200}[s] + n // 10)]
+    rows += [(900, "", "a", "own"), (901, None, None, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    # by weight a gets 900 of 1800 words and may give 200; b then 533 of 1600 and may give 200; the rest gets 1400
+    want = {"a": 200, "b": 200, None: 1400}
+    found = mixing.mix(docs, F.array("source")).join(docs.select("doc_id", "source"), "doc_id").collect()
+    assert {(r.source, r.source_size, r.target) for r in found} == {(s, sizes[s], want[s]) for s in sizes} and len(found) == len(rows)
+    chosen = mixing.training_mix(docs.union(docs.where("doc_id = 3")), F.array("source")).collect()
+    given = {r[0]: r for r in rows}
+    assert all((r.text, r.source) == given[r.doc_id][1:3] and r.size == 10 for r in chosen)
+    assert len({r.doc_id for r in chosen}) == len(chosen) == len(rows) - 2
+    assert sum(r.taken for r in chosen if r.source == "b") == 200
+
+
 def test_flow_uses_words_once_before_it_repeats_any():
     flow = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 150, "b": 60})
     assert sum(flow.values()) == 210

@@ -52,3 +52,24 @@ def test_columns_may_have_the_names_of_new_ones(spark):
 def test_turn_rows_may_have_further_fields(spark):
     turns = chat.canonical_turns(spark.sql("SELECT 1L conv_id, 0L turn, 'user' role, 'hi' text, 'x' input"))
     assert [tuple(t) for t in turns.first().turns] == [("user", "hi")]
+
+
+def test_documents_with_benchmark_items_go_and_the_mix_returns_texts(spark, tmp_path):
+    item = made_text(50, 20)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = made_docs(spark, [(1, made_text(1)), (2, made_text(2) + " " + item + " " + made_text(3)), (3, ""), (4, None)])
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in clean.collect()} == {1, 3, 4} and clean.columns == docs.columns
+    mixed = corpus_pipeline.mix_sources(spark, clean, str(tmp_path)).collect()
+    assert [(r.doc_id, r.text, r.size, r.taken) for r in mixed] == [(1, made_text(1), 100, 150)]
+
+
+def test_documents_like_the_toxic_ones_go(spark, tmp_path):
+    # invented words stand for abuse here
+    calm = lambda i: f"The {made_text(i, 6)} report was useful and the team thanked everyone for it."
+    rude = lambda i: f"YOU are a st*pid idiot, you {made_text(i, 3)} moron!!! Shut up, you idiot, everyone hates you!!!"
+    docs = made_docs(spark, [(i, rude(i) if i % 2 else calm(i)) for i in range(300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic").where("doc_id < 250").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {i for i in range(300) if i % 2 == 0}
