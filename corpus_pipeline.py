@@ -46,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixing.mix(docs, F.array("source"))
+    """The documents of the training mix, with the number of words that it takes of each."""
+    return mixing.training_mix(docs, F.array("source"))
 
 
 STAGES = [
