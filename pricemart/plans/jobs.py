@@ -36,7 +36,7 @@ from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
 from pricemart.sources import pages as P
 from pricemart.sources.csv_extract import read_csv_extract, write_csv_extract
-from pricemart.sources.store import PartitionedTable, VersionedTable, rebalanced, run_folder
+from pricemart.sources.store import PartitionedTable, rebalanced, run_folder, written
 from pricemart.sources.tables import Tables, run_sql
 from pricemart import streaming as S
 
@@ -73,17 +73,14 @@ def fct_specials(spark, folder):
 def mart_pricing(spark, folder):
     """Pricing mart, written partitioned by date (null date included) and read back."""
     t = _t(spark, folder)
-    table = VersionedTable(spark, run_folder(spark, "mart_pricing"), "pricing_date")
-    table.write(_mart(t))
-    return table.read().select(*M.MART_PRICING_COLUMNS)
+    return written(_mart(t), run_folder(spark, "mart_pricing"), "pricing_date").select(*M.MART_PRICING_COLUMNS)
 
 
 def mart_specials(spark, folder):
     """Specials mart, written partitioned by date and read back: every special with names where known."""
     t = _t(spark, folder)
-    table = VersionedTable(spark, run_folder(spark, "mart_specials"), "date_extracted")
-    table.write(M.mart_specials(t.dim_current, M.fct_specials(t.staging_rows)))
-    return table.read().select(*M.MART_SPECIALS_COLUMNS)
+    mart = M.mart_specials(t.dim_current, M.fct_specials(t.staging_rows))
+    return written(mart, run_folder(spark, "mart_specials"), "date_extracted").select(*M.MART_SPECIALS_COLUMNS)
 
 
 def latest_total_price(spark, folder):
@@ -494,14 +491,12 @@ def expect_column_types(spark, folder):
 # --- merges, history and refreshes ----------------------------------------------
 
 def dim_merge_by_description(spark, folder, batch_date=None):
-    """Dimension merged with one batch by description, written to a new version."""
+    """Dimension merged with one batch by description, written to a fresh folder."""
     t = _t(spark, folder)
     st = t.staging_rows
     d = batch_date or M.latest_batch_date(st)
-    table = VersionedTable(spark, run_folder(spark, "dim_merge_by_description"))
-    table.write(t.dim_current.select(*M.DIM_COLUMNS))
-    table.write(I.replace_by_key(table.read(), M.dim_products(M.batch_rows(st, d)), "description"))
-    return table.read()
+    merged = I.replace_by_key(t.dim_current.select(*M.DIM_COLUMNS), M.dim_products(M.batch_rows(st, d)), "description")
+    return written(merged, run_folder(spark, "dim_merge_by_description"))
 
 
 def price_facts_replace_by_date(spark, folder, batch_date=None):
@@ -518,18 +513,14 @@ def price_facts_replace_by_date(spark, folder, batch_date=None):
 def replay_batches(spark, folder):
     """Dimension rebuilt from empty by every batch in date order, written once."""
     dim = I.replay_dimension(M.dim_products(_t(spark, folder).staging_rows))
-    table = VersionedTable(spark, run_folder(spark, "replay_batches"))
-    table.write(dim)
-    return table.read()
+    return written(dim, run_folder(spark, "replay_batches"))
 
 
 def snapshot_history(spark, folder, as_of=DEFAULT_AS_OF):
-    """Type-2 snapshot of the dimension into the history, written to a new version."""
+    """Type-2 snapshot of the dimension into the history, written to a fresh folder."""
     t = _t(spark, folder)
-    table = VersionedTable(spark, run_folder(spark, "snapshot_history"))
-    table.write(t.product_history.select(*I.HISTORY_COLUMNS))
-    table.write(I.snapshot(table.read(), t.dim_current, as_of, hard_deletes=True))
-    return table.read()
+    history = I.snapshot(t.product_history.select(*I.HISTORY_COLUMNS), t.dim_current, as_of, hard_deletes=True)
+    return written(history, run_folder(spark, "snapshot_history"))
 
 
 def snapshot_late_batches(spark, folder):

@@ -58,6 +58,14 @@ def rebalanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a result to a folder of its own, partitioned by a column if one is named, and read it back."""
+    writer = df.write if partition_by is None else rebalanced(df, partition_by).write.partitionBy(partition_by)
+    writer.parquet(path)
+    # a table without rows may have no file to take the schema from
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 class VersionedTable:
     """A table whose every state is written to its own folder.
 
