@@ -506,7 +506,7 @@ def price_facts_replace_by_date(spark, folder, batch_date=None):
     d = batch_date or M.latest_batch_date(st)
     table = PartitionedTable(spark, run_folder(spark, "price_facts_replace_by_date"), "pricing_date")
     table.write_all(t.price_facts.select(*M.PRICE_COLUMNS))
-    table.replace_partition(d, M.fct_prices(M.batch_rows(st, d)))
+    table.replace_partitions([d], M.fct_prices(M.batch_rows(st, d)))
     return table.read().select(*M.PRICE_COLUMNS)
 
 

@@ -47,13 +47,8 @@ def update_pricing_mart(spark: SparkSession, path: str, old_dim: DataFrame, new_
     by_date.where("n_removed + n_added > 0").write.parquet(f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
 
-    changed = changes.select("pricing_date", "rows").collect()  # at most one per batch
-    kept = [r.pricing_date for r in changed if r.rows]
-    same = F.col("pricing_date").isin([F.lit(d) for d in kept if d is not None]) | (F.col("pricing_date").isNull() & F.lit(None in kept))
-    if kept:
-        (rebalanced(fresh.where(same), "pricing_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pricing_date").parquet(path))
-    for r in changed:
-        if not r.rows:  # a date without rows is not written by the step above
-            PartitionedTable(spark, path, "pricing_date").replace_partition(r.pricing_date, fresh.limit(0))
+    changed = changes.select("pricing_date").collect()  # at most one per batch
+    days = [r.pricing_date for r in changed]
+    same = F.col("pricing_date").isin([F.lit(d) for d in days if d is not None]) | (F.col("pricing_date").isNull() & F.lit(None in days))
+    PartitionedTable(spark, path, "pricing_date").replace_partitions(days, fresh.where(same))
     return changes.drop("rows")

@@ -44,7 +44,7 @@ def publish_latest_total(spark: SparkSession, mart: DataFrame, wh: Warehouse, me
     """Store the mart's latest-date total under ``key``; a null total changes nothing.
 
     A new metrics table starts from ``metrics_seed``; the table is written
-    once per run, to a new version, and only when it changes or is new.
+    once per run, and only when it changes or is new.
     """
     exists = wh.metrics.exists()
     base = wh.metrics.read() if exists else metrics_seed.select(
@@ -87,8 +87,8 @@ def refresh_models(spark: SparkSession, staging: DataFrame, wh: Warehouse, *,
     wh.seed(wh.prices, prices_seed.select(*M.PRICE_COLUMNS))
     wh.seed(wh.specials, specials_seed.select(*M.SPECIAL_COLUMNS))
 
-    wh.prices.replace_partition(d, M.fct_prices(batch, size_mode))
-    wh.specials.replace_partition(d, M.fct_specials(batch))
+    wh.prices.replace_partitions([d], M.fct_prices(batch, size_mode))
+    wh.specials.replace_partitions([d], M.fct_specials(batch))
 
     return rebuild_and_publish(spark, wh, metrics_seed, as_of).select(
         F.lit(d).cast("date").alias("batch_date"), "latest_pricing_date", "total_price_aud")
@@ -142,10 +142,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, expected_columns: DataFr
     X.kept_fragments(pages, batch_dates).write.mode("overwrite").parquet(fragments)
     parsed = spark.read.parquet(fragments)
     rejected = parsed.where(~F.col("valid")).select("capture_id", "fragment_no", "date_extracted", "fragment")
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_extracted").parquet(wh.rejects)
-    having = {r[0] for r in rejected.select("date_extracted").distinct().collect()}
-    for d in set(batch_dates) - having:  # a date run again may have no rejects left
-        wh.clear_rejects(d, rejected.limit(0))
+    wh.rejects.replace_partitions(batch_dates, rejected)  # a date run again may have no rejects left
 
     landed = X.landed(parsed.where(F.col("valid")))
     landed.limit(0).write.mode("overwrite").parquet(wh.landing)

@@ -1,9 +1,8 @@
-"""Where jobs write: a shared work folder and single-writer versioned tables.
+"""Where jobs write: a shared work folder, catalog tables and tables partitioned by date.
 
-Plain Parquet cannot be updated in place, and overwriting a path that the
-same plan reads destroys it. A ``VersionedTable`` therefore writes every new
-state to a fresh folder and then switches a small pointer to it. Fact tables
-are partitioned by date so that replacing one date rewrites one folder.
+Overwriting a path that the same plan reads destroys it. Tables that change as
+a whole are therefore catalog tables, saved anew and renamed. Fact tables are
+partitioned by date, so that replacing some dates rewrites only their folders.
 
 The work folder comes from the session's ``spark.checkpoint.dir``, which a
 cluster points at shared storage. Only when it is unset on a local master
@@ -13,13 +12,11 @@ does the library choose a temporary folder itself.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _WORK_SUBDIR = "pricemart"
 
@@ -66,94 +63,72 @@ def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-class VersionedTable:
-    """A table whose every state is written to its own folder.
+class CatalogTable:
+    """A table of Spark's catalog whose whole contents each run replaces.
 
-    ``write`` materialises the new state first and only then appends a
-    commit record ``<sequence>|<version>|<schema>`` to the table's commit log, so
-    readers see either the old or the new state, never a mix. The log is
-    append-only: a crash at any point leaves the last committed version
-    readable. One writer at a time is assumed.
+    New contents are saved as a second table in a fresh folder and take over the
+    name once they are complete, so a run may read the table that it replaces,
+    and a failed one leaves it as it was. One writer at a time is assumed. How
+    long the name lasts is up to the session's catalog: with a metastore, beyond
+    the session.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, folder: str, partition_by: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.name = name
+        self.folder = folder
         self.partition_by = partition_by
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _head(self) -> tuple[int, str, StructType] | None:
-        try:
-            row = self.spark.read.text(self._log).agg(F.max("value")).first()
-        except Exception as exc:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if not row or row[0] is None:
-            return None
-        seq, version, schema = row[0].split("|", 2)
-        return int(seq), version, StructType.fromJson(json.loads(schema))
-
-    def current_version(self) -> str | None:
-        head = self._head()
-        return head[1] if head else None
-
     def exists(self) -> bool:
-        return self._head() is not None
+        if not self.spark.catalog.tableExists(self.name) and self.spark.catalog.tableExists(f"{self.name}_next"):
+            self._take_over()  # an earlier run ended between its last two steps
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        head = self._head()
-        if head is None:
-            raise FileNotFoundError(f"table {self.path} has no version yet")
-        _, version, schema = head
-        location = f"{self.path}/{version}"
-        # a table without rows may have no file to take the schema from
-        return self.spark.read.schema(schema).option("basePath", location).parquet(location).select(schema.names)
-
-    def write(self, df: DataFrame, version: str | None = None) -> str:
-        version = version or f"v-{uuid.uuid4().hex[:16]}"
-        if self.partition_by:
-            df = rebalanced(df, self.partition_by)
-        # a version folder is never the current one, so a retry may overwrite it
-        writer = df.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/{version}")
-        self._commit(version, df.schema)
-        return version
-
-    def _commit(self, version: str, schema: StructType) -> None:
-        head = self._head()
-        seq = (head[0] if head else 0) + 1
-        (self.spark.createDataFrame([(f"{seq:020d}|{version}|{schema.json()}",)], "value string")
-         .coalesce(1).write.mode("append").text(self._log))
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.name} has not been written yet")
+        self.spark.catalog.refreshTable(self.name)  # another session may have replaced it
+        return self.spark.table(self.name)
 
+    def write(self, df: DataFrame) -> None:
+        self.exists()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}_next")
+        writer = df.write if self.partition_by is None else rebalanced(df, self.partition_by).write.partitionBy(self.partition_by)
+        writer.format("parquet").option("path", f"{self.folder}/{uuid.uuid4().hex}").saveAsTable(f"{self.name}_next")
+        self._take_over()
 
-class PartitionedTable:
-    """A table partitioned by one column where a run replaces whole partitions.
+    def _take_over(self) -> None:
+        # both tables are external: dropping or renaming one leaves its files alone
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {self.name}_next RENAME TO {self.name}")
 
-    ``replace_partition`` overwrites exactly one partition folder, also when
-    the new slice is empty, which a dynamic partition overwrite would not do.
-    """
+
+class PartitionedTable:
+    """A table partitioned by one column where a run replaces whole partitions."""
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.column = partition_column
 
-    def _folder(self, value) -> str:
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        return f"{self.path}/{self.column}={text}"
-
     def write_all(self, df: DataFrame) -> None:
         """Create the table; an existing folder is never replaced wholesale."""
         rebalanced(df, self.column).write.mode("append").partitionBy(self.column).parquet(self.path)
 
-    def replace_partition(self, value, rows: DataFrame) -> None:
-        rows.drop(self.column).write.mode("overwrite").parquet(self._folder(value))
+    def replace_partitions(self, values: list, rows: DataFrame) -> None:
+        """Replace the partitions of ``values`` by ``rows``, which hold no other values.
+
+        One write covers all of them; the old rows stay until the new ones are
+        complete. A value without new rows is emptied afterwards, since a
+        dynamic overwrite leaves partitions alone for which it gets no rows.
+        """
+        filled = {r[0] for r in rows.select(self.column).distinct().collect()}
+        if filled:
+            (rebalanced(rows, self.column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.column).parquet(self.path))
+        for value in set(values) - filled:
+            text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+            rows.limit(0).drop(self.column).write.mode("overwrite").parquet(f"{self.path}/{self.column}={text}")
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

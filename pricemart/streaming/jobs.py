@@ -15,7 +15,6 @@ from pricemart.plans import refresh as R
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schema import contract_rows
 from pricemart.sources import exports as E
-from pricemart.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +38,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
-class EpochTable(VersionedTable):
-    """A versioned table written once per micro-batch epoch."""
+def _epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the micro-batches stored under ``path``, with their number as ``epoch``; at first a table without rows."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/epoch=-1")
+    return spark.read.schema(f"{schema}, epoch bigint").parquet(path)
 
-    def committed(self, epoch_id: int) -> bool:
-        return self.current_version() == f"epoch-{epoch_id:012d}"
 
-    def commit(self, df: DataFrame, epoch_id: int) -> None:
-        self.write(df, version=f"epoch-{epoch_id:012d}")
+def _store_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Store a micro-batch's result in a folder of its own, which a repeated micro-batch writes again."""
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
 
 def stream_fragments(spark: SparkSession, pages_path: str, root: str, source: DataFrame | None = None) -> DataFrame:
@@ -62,10 +62,9 @@ def stream_fragments(spark: SparkSession, pages_path: str, root: str, source: Da
 _PRICE_STATE = "product_id int, latest_date date, price_aud decimal(18,4), n_sightings bigint"
 
 
-def merge_latest_prices(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Combine two latest-price summaries: the later date wins, equal dates merge."""
-    both = state.unionByName(update)
-    per_day = (both.groupBy("product_id", "latest_date")
+def merge_latest_prices(summaries: DataFrame) -> DataFrame:
+    """Combine latest-price summaries of several batches: the latest date wins, equal dates merge."""
+    per_day = (summaries.groupBy("product_id", "latest_date")
                .agg(F.min("price_aud").alias("price_aud"), F.sum("n_sightings").alias("n_sightings")))
     best = per_day.groupBy("product_id").agg(F.max(F.struct("latest_date", "price_aud", "n_sightings")).alias("b"))
     return best.select("product_id", "b.latest_date", F.col("b.price_aud").cast(MONEY).alias("price_aud"),
@@ -73,54 +72,39 @@ def merge_latest_prices(state: DataFrame, update: DataFrame) -> DataFrame:
 
 
 def stream_latest_price(spark: SparkSession, staging_path: str, root: str, source: DataFrame | None = None) -> DataFrame:
-    """Each product's latest shelf price, upserted by product id per micro-batch."""
+    """Each product's latest shelf price, merged from one stored summary per micro-batch."""
     from pricemart.operators.analytics import latest_price_per_product
-    state = EpochTable(spark, f"{root}/state")
-    if not state.exists():
-        state.write(spark.createDataFrame([], _PRICE_STATE), version="epoch-init")
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        if state.committed(epoch_id):
-            return
-        update = latest_price_per_product(batch)
-        state.commit(merge_latest_prices(state.read(), update), epoch_id)
-
+    path = f"{root}/summaries"
     src = source if source is not None else read_stream(spark, staging_path)
-    q = (src.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
+    q = (src.writeStream.foreachBatch(lambda batch, epoch_id: _store_epoch(latest_price_per_product(batch), path, epoch_id))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return state.read()
+    return merge_latest_prices(_epochs(spark, path, _PRICE_STATE))
+
+
+_COUNTS = "listing_id bigint, date_extracted date, n_captures bigint, n_errors bigint, last_captured_at timestamp_ntz"
 
 
 def stream_capture_counts(spark: SparkSession, pages_path: str, root: str, source: DataFrame | None = None) -> DataFrame:
     """Running capture and error counts per listing and batch date.
 
     A stateful streaming aggregate without a watermark, because captures may
-    arrive days late and must still count; updated groups are upserted into
-    the result table per epoch.
+    arrive days late and must still count. Each micro-batch stores only the
+    groups that it changed; a group's last stored counts are the valid ones.
     """
     src = source if source is not None else read_stream(spark, pages_path)
     counts = (src.groupBy("listing_id", "date_extracted")
               .agg(F.count(F.lit(1)).alias("n_captures"),
                    F.count_if(F.col("http_status").isNull() | (F.col("http_status") != 200)).alias("n_errors"),
                    F.max(F.col("captured_at").cast("timestamp_ntz")).alias("last_captured_at")))
-    table = EpochTable(spark, f"{root}/counts")
-    if not table.exists():
-        table.write(spark.createDataFrame(
-            [], "listing_id bigint, date_extracted date, n_captures bigint, n_errors bigint, "
-                "last_captured_at timestamp_ntz"), version="epoch-init")
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        if table.committed(epoch_id):
-            return
-        keys = ["listing_id", "date_extracted"]
-        kept = table.read().join(batch.select(*keys), keys, "left_anti")
-        table.commit(kept.unionByName(batch.select(*kept.columns)), epoch_id)
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    path = f"{root}/counts"
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda batch, epoch_id: _store_epoch(batch, path, epoch_id))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return table.read()
+    figures = ["n_captures", "n_errors", "last_captured_at"]
+    return (_epochs(spark, path, _COUNTS).groupBy("listing_id", "date_extracted")
+            .agg(F.max_by(F.struct(*figures), "epoch").alias("last"))
+            .select("listing_id", "date_extracted", *[f"last.{c}" for c in figures]))
 
 
 _CENSUS = "batch_date date, column_path string, n_documents bigint"
@@ -130,34 +114,28 @@ def stream_drift_monitor(spark: SparkSession, exports_path: str, root: str, expe
                          source: DataFrame | None = None, fail_on_new: bool = False) -> DataFrame:
     """The schema gate per export batch, kept current as exported lines arrive.
 
-    Each micro-batch's path census is added to a running census (one row per
-    batch and path, plus one null-path row counting valid lines) and the gate
-    is recomputed from it.
+    Each micro-batch stores its path census (one row per batch and path, plus
+    one null-path row counting valid lines); the gate is computed from their sum.
     """
     contract = contract_rows(expected_columns)
-    census = EpochTable(spark, f"{root}/census")
-    if not census.exists():
-        census.write(spark.createDataFrame([], _CENSUS), version="epoch-init")
+    path = f"{root}/census"
 
     def add(batch: DataFrame, epoch_id: int) -> None:
-        if census.committed(epoch_id):
-            return
         valid = E.scan_exports(batch).where(F.col("valid"))
         part = C.path_census(valid).unionByName(
             valid.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_documents"))
             .select("batch_date", F.lit(None).cast("string").alias("column_path"), "n_documents"))
-        merged = (census.read().unionByName(part)
-                  .groupBy("batch_date", "column_path").agg(F.sum("n_documents").alias("n_documents")))
-        census.commit(merged, epoch_id)
+        _store_epoch(part, path, epoch_id)
 
     src = source if source is not None else read_stream(spark, exports_path)
     q = (src.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    return C.schema_gate(census.read(), contract, fail_on_new)
+    census = _epochs(spark, path, _CENSUS).groupBy("batch_date", "column_path").agg(F.sum("n_documents").alias("n_documents"))
+    return C.schema_gate(census, contract, fail_on_new)
 
 
-_RUNS = ("epoch bigint, batch_date date, status string, n_staging_rows bigint, "
+_RUNS = ("batch_date date, status string, n_staging_rows bigint, "
          "latest_pricing_date date, total_price_aud decimal(28,4)")
 
 
@@ -178,18 +156,13 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
     """
     from pricemart.operators.incremental import replace_by_key, replay_dimension
     captures = f"{root}/captures"
-    runs = EpochTable(spark, f"{root}/runs")
+    runs = f"{root}/runs"
     wh = Warehouse(spark, f"{root}/warehouse")
-    if not runs.exists():
-        runs.write(spark.createDataFrame([], _RUNS), version="epoch-init")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if runs.committed(epoch_id):
-            return
         batch.write.mode("overwrite").parquet(f"{captures}/epoch={epoch_id:012d}")
         touched = sorted(r[0] for r in batch.select("date_extracted").distinct().collect())
         if not touched:
-            runs.commit(runs.read(), epoch_id)
             return
         stored = spark.read.parquet(captures).drop("epoch")
         todo = sorted(r[0] for r in stored.where(F.col("date_extracted") >= F.lit(touched[0]))
@@ -206,15 +179,12 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
         wh.seed(wh.staging_history, staged.limit(0))
         earlier = [r[0] for r in wh.staging_history.read(staged.schema).agg(F.max("date_extracted")).collect()]
         only_newer = wh.dim.exists() and earlier[0] is not None and todo[0] > earlier[0]
-        for d in ok:
-            day = staged.where(F.col("date_extracted") == F.lit(d))
-            wh.staging_history.replace_partition(d, day)
-            wh.prices.replace_partition(d, M.fct_prices(day))
-            wh.specials.replace_partition(d, M.fct_specials(day))
+        wh.staging_history.replace_partitions(ok, staged)  # failed dates have no staged rows
+        wh.prices.replace_partitions(ok, M.fct_prices(staged))
+        wh.specials.replace_partitions(ok, M.fct_specials(staged))
         if only_newer:
             # every re-ingested date is later than all staged ones: merge just these batches
-            batches = staged.where(F.col("date_extracted").isin([F.lit(d) for d in ok])) if ok else staged.limit(0)
-            wh.dim.write(replace_by_key(wh.dim.read(), replay_dimension(M.dim_products(batches)), "description"))
+            wh.dim.write(replace_by_key(wh.dim.read(), replay_dimension(M.dim_products(staged)), "description"))
         else:
             # a late or re-crawled date: replay every staged batch in date order from the seed
             history = wh.staging_history.read(staged.schema)
@@ -222,16 +192,17 @@ def incremental_refresh(spark: SparkSession, tables, root: str, source: DataFram
                                         replay_dimension(M.dim_products(history)), "description"))
         total = R.rebuild_and_publish(spark, wh, tables.metric_values, as_of).first()
         counts = {r[0]: r[1] for r in staged.groupBy("date_extracted").count().collect()}
-        rows = [(epoch_id, d, "gate_failed" if d in failed else "refreshed",
+        rows = [(d, "gate_failed" if d in failed else "refreshed",
                  None if d in failed else counts.get(d, 0),
                  total["latest_pricing_date"], total["total_price_aud"]) for d in todo]
-        runs.commit(runs.read().unionByName(spark.createDataFrame(rows, _RUNS)), epoch_id)
+        _store_epoch(spark.createDataFrame(rows, _RUNS), runs, epoch_id)
 
     src = source if source is not None else read_stream(spark, tables.path("listing_pages"))
     q = (src.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    return runs.read()
+    log_of_runs = _epochs(spark, runs, _RUNS)
+    return log_of_runs.select("epoch", *[c for c in log_of_runs.columns if c != "epoch"])
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names): the

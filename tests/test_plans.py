@@ -11,7 +11,7 @@ import pytest
 from pricemart.operators import extract as X
 from pricemart.operators import models as M
 from pricemart.plans import jobs
-from pricemart.sources.store import VersionedTable, run_folder
+from pricemart.sources.store import run_folder, written
 from pricemart.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -54,9 +54,7 @@ def test_page_bodies_are_not_shuffled(spark):
 
 def test_latest_total_reads_one_partition_of_a_stored_mart(spark):
     t = Tables(spark, data_dir("sf0.01"))
-    table = VersionedTable(spark, run_folder(spark, "test-plan-mart"), "pricing_date")
-    table.write(M.mart_pricing(t.dim_current, t.price_facts))
-    total = M.latest_total_price(table.read())
+    total = M.latest_total_price(written(M.mart_pricing(t.dim_current, t.price_facts), run_folder(spark, "test-plan-mart"), "pricing_date"))
     total.collect()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

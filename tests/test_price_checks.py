@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricemart.operators import analytics as A
 from pricemart.operators import contracts as C
 from pricemart.sources.csv_extract import read_csv_extract, write_csv_extract
-from pricemart.sources.store import VersionedTable, run_folder
+from pricemart.sources.store import run_folder, written
 
 DAY = [dt.date(2024, 1, 7) + dt.timedelta(7 * i) for i in range(4)]
 
@@ -66,6 +66,5 @@ def test_deep_and_empty_documents_are_counted(spark):
 
 
 def test_partitioned_table_without_rows_can_be_read(spark):
-    table = VersionedTable(spark, run_folder(spark, "empty_test"), "day")
-    table.write(spark.createDataFrame([], "day date, price int"))
-    assert table.read().count() == 0 and table.read().columns == ["day", "price"]
+    table = written(spark.createDataFrame([], "day date, price int"), run_folder(spark, "empty_test"), "day")
+    assert table.count() == 0 and table.columns == ["day", "price"]

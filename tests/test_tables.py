@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricemart.operators import incremental as I
@@ -13,7 +14,7 @@ from pricemart.operators import models as M
 from pricemart.plans import refresh as R
 from pricemart.plans.warehouse import Warehouse
 from pricemart.sources.csv_extract import read_csv_extract, write_csv_extract
-from pricemart.sources.store import PartitionedTable, VersionedTable, run_folder
+from pricemart.sources.store import PartitionedTable, run_folder
 
 D1, D2, D3 = dt.date(2024, 1, 7), dt.date(2024, 1, 14), dt.date(2024, 1, 21)
 DIM = ("product_id int, product_name string, description string, fruit_or_veg string, category string, "
@@ -51,20 +52,35 @@ def test_partition_replacement_is_idempotent_and_clears_empty_batches(spark):
     schema = "product_id int, price_aud decimal(18,4), pricing_date date"
     table.write_all(spark.createDataFrame([(1, Decimal(1), D1), (2, Decimal(2), D2), (3, Decimal(3), None)], schema))
     rerun = spark.createDataFrame([(5, Decimal(5), D2)], schema)
-    table.replace_partition(D2, rerun)
-    table.replace_partition(D2, rerun)
+    table.replace_partitions([D2], rerun)
+    table.replace_partitions([D2], rerun)
     got = sorted((r["product_id"], r["pricing_date"]) for r in table.read().collect())
     assert got == [(1, D1), (3, None), (5, D2)]
-    table.replace_partition(D2, rerun.limit(0))
+    table.replace_partitions([D2], rerun.limit(0))
     assert sorted(r["product_id"] for r in table.read().collect()) == [1, 3]
 
 
-def test_versioned_table_switches_only_after_the_write(spark):
-    t = VersionedTable(spark, run_folder(spark, "test-versions"))
-    assert not t.exists()
-    t.write(spark.range(3))
-    t.write(t.read().where("id > 0"))
-    assert sorted(r[0] for r in t.read().collect()) == [1, 2]
+def test_catalog_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark):
+    table = Warehouse(spark, run_folder(spark, "test-catalog")).dim
+    assert not table.exists()
+    table.write(spark.range(3))
+    before = table.read()
+    table.write(table.read().where("id > 0"))
+    assert sorted(r[0] for r in table.read().collect()) == [1, 2]
+    assert before.count() == 3  # results read earlier stay readable
+    with pytest.raises(Exception, match="made up"):
+        table.write(table.read().withColumn("id", F.expr("raise_error('made up')").cast("long")))
+    assert sorted(r[0] for r in table.read().collect()) == [1, 2]
+    spark.sql(f"ALTER TABLE {table.name} RENAME TO {table.name}_next")  # as after a run that ended before its last step
+    assert table.exists() and table.read().count() == 2
+
+
+def test_several_partitions_are_replaced_at_once(spark):
+    table = PartitionedTable(spark, run_folder(spark, "test-dates"), "day")
+    schema = "n int, day date"
+    table.write_all(spark.createDataFrame([(1, D1), (2, D2), (3, D3), (4, None)], schema))
+    table.replace_partitions([D1, D2, None], spark.createDataFrame([(5, D1), (6, None)], schema))
+    assert sorted((r.n, r.day) for r in table.read().collect()) == [(3, D3), (5, D1), (6, None)]
 
 
 def _hist(pid, upd, valid_to=None, scd="s"):
