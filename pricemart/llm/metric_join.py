@@ -36,20 +36,20 @@ PIVOTS = 8
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if they are ``percent`` similar.
 
-    Size classes grow by the inverse similarity, so similar sets lie in the
-    same or in neighbouring classes; each set is entered in its own and the next.
+    Size classes grow by the square of the inverse similarity. Each set is
+    entered in its own class, and in the next one if a similar set can lie there.
     A set with so many empty parts that a similar one may differ in all others
     also gives its smallest shingles, one more than it can lack in a similar set.
     """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.uint64)
-    grow = 100 / percent
-    own = int(np.floor(np.log(n) / np.log(grow) + 1e-9))
+    grow = (100 / percent) ** 2
+    own, last = (int(np.floor(np.log(size) / np.log(grow) + 1e-9)) for size in (n, 100 * n // percent))
     mixed, out, sparse = mix(shingles), [], False
-    for size_class in (own, own + 1):
-        largest = int(np.ceil(grow ** (size_class + 1))) + 1
-        parts = (100 - percent) * 2 * largest // (100 + percent) + 2
+    for size_class in range(own, last + 1):
+        largest = int(np.ceil(grow ** (size_class + 1)))
+        parts = (100 - percent) * 2 * largest // (100 + percent) + 1  # similar sets differ in fewer shingles
         part = (shingles % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         used = part[order]
@@ -157,9 +157,15 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long, keys array<long>"), "metric_join")
-    sets = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
+    # only repeated sets and the ids of copies are gathered; the keys of the other documents stay where they are
+    repeated = stored(profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "metric_join")
+    rows = profiles.select("doc_id", "n_shingles", "digest").join(repeated, ["digest", "n_shingles"], "left").withColumn(
+        "first", F.coalesce("first", F.when(F.col("n_shingles") > 0, F.col("doc_id"))))
+    copies = stored(rows.where("doc_id <> first").select("doc_id").distinct(), "metric_join")
+    sets = profiles.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     agree = Window.partitionBy("key")
-    pairs = stored(sets.select(F.col("first").alias("doc_id"), "n_shingles", F.explode("keys").alias("key"))
+    pairs = stored(sets.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
                    .withColumn("pivot", F.min("doc_id").over(agree)).withColumn("last", F.max("doc_id").over(agree))
                    .where("pivot < last").select("pivot", "doc_id", "n_shingles").distinct(), "metric_join")
 
@@ -198,8 +204,7 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     apart = found.where("b IS NULL").select("pivot", F.col("a").alias("doc_id"), F.lit(True).alias("apart"))
     if not apart.isEmpty():
         links = links.unionByName(_links_across_tiles(placed, apart, every, with_sets, percent))
-    first = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
-    return profiles.select("doc_id", "n_shingles", "digest").join(first, ["digest", "n_shingles"], "left"), links
+    return rows, links
 
 
 def components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
