@@ -17,6 +17,7 @@ shingle gathers around its first document, its pivot.
 from __future__ import annotations
 
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ WORDS = 4
 PERCENT = 85
 REGION_SHINGLES = 1_000_000  # a larger region is dealt to several tasks
 PIVOTS = 8
+OUTLINED_MEMBERS = 64  # in regions of so many documents, outlines are compared before shingles are fetched
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -62,6 +64,24 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles fall into each hash bucket, four to eight on average."""
+    buckets = 1 << (len(shingles) // 8).bit_length()
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two outlines leave it open that their sets are similar.
+
+    Sets differ in at least as many shingles as the counts of their buckets do.
+    The longer outline is folded to the length of the shorter one.
+    """
+    width = min(len(a), len(b))
+    a, b = (x.reshape(-1, width).sum(axis=0, dtype=np.int64) for x in (a, b))
+    return (100 + percent) * np.abs(a - b).sum() <= (100 - percent) * (a.sum() + b.sum())
+
+
 class Region:
     """Documents of one region; finds links enough to connect all that are connected by similar pairs."""
 
@@ -104,6 +124,30 @@ class Region:
 
 
 _LINKS = "pivot long, a long, b long"
+_PAIRS = "pivot long, doc_id long, n_shingles long"
+
+
+def _plausible_members(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Members of regions without those of small regions that can't be similar to any other member.
+
+    Unrelated documents that share a passage often share a key. Their outlines
+    tell them apart, at a twentieth of the size of their shingles or less.
+    """
+    def plausible(table: pa.Table) -> pa.Table:
+        ids, at = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        shapes = [np.frombuffer(x, np.uint8) for x in table.column("outline").take(pa.array(at)).to_pylist()]
+        keep = np.zeros(len(ids), bool)
+        for i, j in combinations(range(len(ids)), 2):
+            if not (keep[i] and keep[j]) and may_be_similar(shapes[i], shapes[j], percent):
+                keep[[i, j]] = True
+        if keep.any():
+            keep |= ids == table.column("pivot")[0].as_py()  # a region is nothing without its pivot
+        return table.take(pa.array(at[keep])).select(["pivot", "doc_id", "n_shingles"])
+
+    small = F.col("members") <= OUTLINED_MEMBERS
+    regions = pairs.join(pairs.groupBy("pivot").agg(F.count("*").alias("members")), "pivot")
+    return (regions.where(small).drop("members").join(outlines, "doc_id").groupBy("pivot").applyInArrow(plausible, _PAIRS)
+            .unionByName(regions.where(~small).drop("members")))
 
 
 def _region(table: pa.Table, percent: int) -> Region:
@@ -150,13 +194,14 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
             rows = []
             for text in batch.column("text").to_pylist():
                 own = np.unique(shingle_hashes(text, words))
-                rows.append((len(own), int(mix(own).sum(dtype=np.uint64).view(np.int64)), part_keys(own, percent).view(np.int64)))
-            n, digest, keys = zip(*rows) if rows else ((), (), ())
+                rows.append((len(own), int(mix(own).sum(dtype=np.uint64).view(np.int64)), part_keys(own, percent).view(np.int64), outline(own).tobytes()))
+            n, digest, keys, outlines = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.int64()),
-                                              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "keys"])
+                                              pa.array(keys, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
+                                             ["doc_id", "n_shingles", "digest", "keys", "outline"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long, keys array<long>"), "metric_join")
+    profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long, keys array<long>, outline binary"), "metric_join")
     # only repeated sets and the ids of copies are gathered; the keys of the other documents stay where they are
     repeated = stored(profiles.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "metric_join")
@@ -168,6 +213,7 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     pairs = stored(sets.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
                    .withColumn("pivot", F.min("doc_id").over(agree)).withColumn("last", F.max("doc_id").over(agree))
                    .where("pivot < last").select("pivot", "doc_id", "n_shingles").distinct(), "metric_join")
+    pairs = stored(_plausible_members(pairs, profiles.select("doc_id", "outline").dropDuplicates(["doc_id"]), percent), "metric_join")
 
     def shingle_sets(wanted, batches):
         for batch in batches:

@@ -87,6 +87,23 @@ def test_similar_short_sets_share_a_key(percent):
     assert compared > 5000
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_outlines_never_part_similar_sets(percent):
+    rng, parted = np.random.default_rng(7), 0
+    for _ in range(3000):
+        n = int(rng.integers(1, 900))
+        a = np.unique(rng.integers(1, 1 << 63, n, dtype=np.uint64))
+        changed = int(rng.integers(0, n // 5 + 1))
+        added = int(rng.integers(0, changed + 1))
+        b = np.concatenate([a[changed - added:], rng.integers(1, 1 << 63, added, dtype=np.uint64)])
+        shared = len(np.intersect1d(a, b))
+        open_ = metric_join.may_be_similar(metric_join.outline(a), metric_join.outline(b), percent)
+        assert open_ or 100 * shared < percent * (len(a) + len(b) - shared)
+        other = rng.integers(1, 1 << 63, n, dtype=np.uint64)
+        parted += not metric_join.may_be_similar(metric_join.outline(a), metric_join.outline(other), percent)
+    assert parted > 2700  # unrelated sets of one size are told apart
+
+
 def test_region_split_by_pivots_finds_every_component():
     rng = np.random.default_rng(3)
     sets = []
