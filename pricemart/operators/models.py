@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.functions.copies import COPIES, with_copies
 from pricemart.functions.scalars import MONEY, size_quantity, size_unit, surrogate_key, unit_price
 
 DIM_COLUMNS = ("product_id", "product_name", "description", "fruit_or_veg", "category",
@@ -114,10 +115,18 @@ def cut_dimension_by_id(dim: DataFrame) -> DataFrame:
             .select(*[F.col(f"best.row.{c}").alias(c) for c in DIM_COLUMNS]))
 
 
-def mart_pricing(dim: DataFrame, prices: DataFrame, keep_product_id: bool = False) -> DataFrame:
-    """Dimension left-joined to price facts on product id, plus price per size unit."""
+def mart_pricing(dim: DataFrame, prices: DataFrame, keep_product_id: bool = False, counted: bool = False) -> DataFrame:
+    """Dimension left-joined to price facts on product id, plus price per size unit.
+
+    A product that a batch shows on every page has as many dimension rows, and
+    each meets all its prices, so the mart grows with the square of the pages.
+    With ``counted``, equal rows are joined once and ``n_copies`` tells how many
+    mart rows each result row stands for.
+    """
     d = dim.select("product_id", "product_name", "category", "subcategory")
     p = prices.select("product_id", "pricing_date", "price_aud", "size_quantity", "size_unit")
+    if counted:
+        d, p = with_copies(d, "dim_copies"), with_copies(p, "price_copies")
     # A left outer join cannot have its right (fact) side split for skew, and
     # one product may hold a large share of all facts. The same rows come from
     # an inner join, whose sides adaptive execution can split, plus the
@@ -139,21 +148,30 @@ def mart_pricing(dim: DataFrame, prices: DataFrame, keep_product_id: bool = Fals
     ]
     if keep_product_id:
         cols = [F.col("product_id")] + cols
+    if counted:
+        cols.append((F.col("dim_copies") * F.coalesce("price_copies", F.lit(1))).alias(COPIES))
     return joined.select(*cols)
 
 
-def mart_specials(dim: DataFrame, specials: DataFrame) -> DataFrame:
-    """Promotions right-joined to the dimension: every special survives."""
+def mart_specials(dim: DataFrame, specials: DataFrame, counted: bool = False) -> DataFrame:
+    """Promotions right-joined to the dimension: every special survives.
+
+    ``counted`` does the same as for the pricing mart.
+    """
     d = dim.select("product_id", "product_name", "category", "subcategory")
     s = specials.select("product_id", "date_extracted", "special_id", "special_description",
                         "special_end_date_text", "special_type", "special_subtype",
                         "min_purchase_quantity", "savings")
+    copies = []
+    if counted:
+        d, s = with_copies(d, "dim_copies"), with_copies(s, "special_copies")
+        copies = [(F.coalesce("dim_copies", F.lit(1)) * F.col("special_copies")).alias(COPIES)]
     return d.join(s, on="product_id", how="right").select(
         "date_extracted", "product_name",
         F.col("category").alias("product_category"),
         F.col("subcategory").alias("product_subcategory"),
         "special_id", "special_description", "special_end_date_text", "special_type",
-        "special_subtype", "min_purchase_quantity", "savings")
+        "special_subtype", "min_purchase_quantity", "savings", *copies)
 
 
 def latest_mart_date(dim: DataFrame, prices: DataFrame) -> Column:
@@ -167,11 +185,13 @@ def latest_total_price(mart: DataFrame, latest: Column | None = None) -> DataFra
 
     The latest date is an uncorrelated scalar subquery, so on a mart stored
     partitioned by date the total reads only that date's partition. For a mart
-    that is not stored, pass ``latest``, so that it is not built twice.
+    that is not stored, pass ``latest``, so that it is not built twice. In a
+    counted mart, each price counts as often as its row says.
     """
+    price = F.col("price_aud") * F.col(COPIES) if COPIES in mart.columns else F.col("price_aud")
     latest = mart.agg(F.max("pricing_date")).scalar() if latest is None else latest
     return (mart.where(F.col("pricing_date") == latest)
-            .agg(F.sum("price_aud").alias("total_price_aud"))
+            .agg(F.sum(price).alias("total_price_aud"))
             .select(latest.cast("date").alias("latest_pricing_date"),
                     F.col("total_price_aud").cast("decimal(28,4)")))
 

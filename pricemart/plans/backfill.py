@@ -67,7 +67,7 @@ def backfill_exports(spark: SparkSession, exports: DataFrame, expected_columns:
 
     A batch that fails the drift gate or holds values of a wrong type changes no
     table; ``missing_paths`` and ``type_violations`` tell why. Staging ends with
-    the last loaded batch. Returns one row per batch with its status, its numbers
+    the last loaded batch. The marts hold equal rows once, with ``n_copies``. Returns one row per batch with its status, its numbers
     of documents and specials, and the published total after it.
     """
     def kept(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
@@ -94,8 +94,8 @@ def backfill_exports(spark: SparkSession, exports: DataFrame, expected_columns:
     dim = kept("dim_product_descriptions", replay_dimension(M.dim_products(staging)))
     prices = kept("fct_product_prices", M.fct_prices(staging), "pricing_date")
     specials = kept("fct_product_specials", M.fct_specials(staging), "date_extracted")
-    mart = kept("mart_pricing_over_time", M.mart_pricing(dim, prices), "pricing_date")
-    kept("mart_specials_over_time", M.mart_specials(dim, specials), "date_extracted")
+    mart = kept("mart_pricing_over_time", M.mart_pricing(dim, prices, counted=True), "pricing_date")
+    kept("mart_specials_over_time", M.mart_specials(dim, specials, counted=True), "date_extracted")
     total = M.latest_total_price(mart).first()["total_price_aud"]
     metrics = spark.createDataFrame([], R.METRICS_SCHEMA)
     kept("metrics", metrics if total is None else R.upsert_metric(metrics, R.LATEST_TOTAL_METRIC, total, as_of))

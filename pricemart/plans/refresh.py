@@ -109,10 +109,10 @@ def snapshot_dimension(wh: Warehouse, history_seed: DataFrame, as_of=DEFAULT_AS_
 def rebuild_and_publish(spark: SparkSession, wh: Warehouse, metrics_seed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild both marts over all dates from the stored tables and publish the total."""
     dim = wh.dim.read()
-    wh.mart_pricing.write(M.mart_pricing(dim, wh.prices.read()))
-    wh.mart_specials.write(M.mart_specials(dim, wh.specials.read()))
-    publish_latest_total(spark, wh.mart_pricing.read(), wh, metrics_seed, as_of)
-    return M.latest_total_price(wh.mart_pricing.read())
+    wh.mart_pricing.write(M.mart_pricing(dim, wh.prices.read(), counted=True))
+    wh.mart_specials.write(M.mart_specials(dim, wh.specials.read(), counted=True))
+    publish_latest_total(spark, wh.mart_pricing.counted(), wh, metrics_seed, as_of)
+    return M.latest_total_price(wh.mart_pricing.counted())
 
 
 def _violations_or_raise(docs: DataFrame, contract: list, keep: list[str], wh: Warehouse) -> None:

@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.sources.store import CatalogTable, PartitionedTable
+from pricemart.sources.store import CatalogTable, CountedTable, PartitionedTable
 
 
 def _missing(exc: Exception) -> bool:
@@ -23,7 +23,8 @@ class Warehouse:
 
     ``database`` names the catalog database, for queries such as
     ``SELECT * FROM prices.mart_pricing_over_time``. Without it, each root
-    folder gets a database of its own.
+    folder gets a database of its own. The marts are views of tables that hold
+    equal rows once.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -36,8 +37,8 @@ class Warehouse:
         self.dim = self._table("dim_product_descriptions")
         self.prices = PartitionedTable(spark, f"{self.root}/fct_product_prices", "pricing_date")
         self.specials = PartitionedTable(spark, f"{self.root}/fct_product_specials", "date_extracted")
-        self.mart_pricing = self._table("mart_pricing_over_time", "pricing_date")
-        self.mart_specials = self._table("mart_specials_over_time", "date_extracted")
+        self.mart_pricing = CountedTable(spark, f"{self.database}.mart_pricing_over_time", f"{self.root}/mart_pricing_over_time", "pricing_date")
+        self.mart_specials = CountedTable(spark, f"{self.database}.mart_specials_over_time", f"{self.root}/mart_specials_over_time", "date_extracted")
         self.history = self._table("scd_dim_product_descriptions")
         self.metrics = self._table("metrics")
         self.rejects = PartitionedTable(spark, f"{self.root}/rejected_fragments", "date_extracted")

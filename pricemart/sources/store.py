@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemart.functions.copies import unfolding_sql
+
 _WORK_SUBDIR = "pricemart"
 
 
@@ -103,6 +105,33 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name}_next RENAME TO {self.name}")
 
 
+class CountedTable:
+    """A table that stores equal rows once with their number, and a view of that name that shows all of them."""
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, partition_by: str | None = None):
+        self.spark = spark
+        self.name = name
+        self.stored = CatalogTable(spark, f"{name}_counted", f"{folder}_counted", partition_by)
+
+    def exists(self) -> bool:
+        return self.stored.exists()
+
+    def counted(self) -> DataFrame:
+        """The different rows, with ``n_copies``."""
+        return self.stored.read()
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        self.counted()  # another session may have replaced them
+        return self.spark.table(self.name)
+
+    def write(self, counted: DataFrame) -> None:
+        self.stored.write(counted)
+        if self.spark.catalog.tableExists(self.name) and self.spark.catalog.getTable(self.name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {self.name}")  # an external table that held all rows; its files stay
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {unfolding_sql(self.stored.name, counted.columns)}")
+
+
 class PartitionedTable:
     """A table partitioned by one column where a run replaces whole partitions."""
 

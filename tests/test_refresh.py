@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricemart.functions.copies import unfolded
 from pricemart.operators import contracts as C
 from pricemart.operators import models as M
 from pricemart.plans import refresh as R
@@ -89,3 +91,25 @@ def test_census_depth_follows_nesting_not_siblings(spark):
     assert [r[0] for r in docs.orderBy("line_id").select(C.nesting_depth(F.col("document"))).collect()] == [2, 12, 5]
     found = {r.column_path for r in C.path_census(docs).collect()}
     assert len(found) == 5002 and {"k4999.a", ".".join("d" * 12), "a>b.`x<.c"} <= found
+
+
+def test_repeated_sightings_are_joined_once(spark):
+    dim = spark.sql("SELECT 1 AS product_id, 'tile' AS product_name, 'c' AS category, 's' AS subcategory FROM range(30000)")
+    facts = spark.sql("""SELECT 1 AS product_id, DATE'2024-01-07' AS pricing_date, CAST(2 AS DECIMAL(18,4)) AS price_aud,
+                                CAST(4 AS DECIMAL(18,4)) AS size_quantity, 'g' AS size_unit FROM range(40000)""")
+    counted = M.mart_pricing(dim, facts, counted=True)  # 1.2 billion mart rows
+    assert [r.n_copies for r in counted.collect()] == [1_200_000_000]
+    assert M.latest_total_price(counted).first()["total_price_aud"] == 2_400_000_000
+
+
+def test_stored_marts_show_every_row(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, run_folder(spark, "test-marts"))
+    _run(spark, t, wh, M.latest_batch_date(t.staging_rows))
+    for stored, mart in ((wh.mart_pricing, M.mart_pricing(wh.dim.read(), wh.prices.read())),
+                         (wh.mart_specials, M.mart_specials(wh.dim.read(), wh.specials.read()))):
+        rows = spark.sql(f"SELECT * FROM {stored.name}").select(mart.columns)
+        assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, mart.collect()))
+        assert stored.counted().count() < rows.count()
+    wide = spark.sql("SELECT 'x' AS name, 25000L AS n_copies UNION ALL SELECT NULL, 1L")
+    assert Counter(r.name for r in unfolded(wide).collect()) == {"x": 25000, None: 1}
