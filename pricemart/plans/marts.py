@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemart.functions.copies import COPIES, unfolded
 from pricemart.operators import models as M
 from pricemart.sources.store import PartitionedTable, rebalanced
 
@@ -27,28 +28,32 @@ def update_pricing_mart(spark: SparkSession, path: str, old_dim: DataFrame, new_
     """Write the mart's changed dates, the null date included, and return what changed on each.
 
     ``path`` holds the mart of the old dimension and facts, partitioned by
-    ``pricing_date``; ``new_prices`` differs from the old facts on ``batch_date``
-    only. New rows are stored under ``work`` first, so a failure before the last
-    step leaves the mart as it was, and the step can be repeated.
+    ``pricing_date``, with all rows or with equal ones counted; it stays as it is.
+    ``new_prices`` differs from the old facts on ``batch_date`` only. New rows are
+    stored under ``work`` first, so a failure before the last step leaves the mart
+    as it was, and the step can be repeated.
     """
     dates = dates_to_compare(old_dim, new_dim, new_prices, batch_date)
     at_stake = F.col("pricing_date").isin([F.lit(d) for d in dates]) | F.col("pricing_date").isNull()
-    fresh = M.mart_pricing(new_dim, new_prices)
+    fresh = M.mart_pricing(new_dim, new_prices, counted=True)
     rebalanced(fresh.where(at_stake), "pricing_date").write.partitionBy("pricing_date").parquet(f"{work}/rows")
-    fresh = spark.read.schema(fresh.schema).parquet(f"{work}/rows").select(*M.MART_PRICING_COLUMNS)
-    old = spark.read.schema(fresh.schema).parquet(path).where(at_stake).select(*M.MART_PRICING_COLUMNS)
-
-    both = old.withColumn("n", F.lit(-1)).unionByName(fresh.withColumn("n", F.lit(1)))
-    apart = both.groupBy(*M.MART_PRICING_COLUMNS).agg(F.sum("n").alias("more"), F.count_if(F.col("n") > 0).alias("rows"))
-    by_date = apart.groupBy("pricing_date").agg(
-        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("n_removed"), F.sum(F.greatest("more", F.lit(0))).alias("n_added"),
-        F.sum(F.col("price_aud") * F.when(F.col("rows") > 0, F.col("rows"))).cast("decimal(28,4)").alias("total_price_aud"),
-        F.sum("rows").alias("rows"))
+    fresh = spark.read.schema(fresh.schema).parquet(f"{work}/rows").select(fresh.columns)
+    counts = COPIES in spark.read.parquet(path).columns
+    stored = fresh if counts else fresh.drop(COPIES)
+    old = spark.read.schema(stored.schema).parquet(path).where(at_stake)
+
+    both = (old.select(*M.MART_PRICING_COLUMNS, (F.col(COPIES) if counts else F.lit(1)).alias("old"), F.lit(0).alias("new"))
+            .unionAll(fresh.select(*M.MART_PRICING_COLUMNS, F.lit(0), COPIES)))
+    rows = both.groupBy(*M.MART_PRICING_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    by_date = rows.groupBy("pricing_date").agg(
+        F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("n_removed"), F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("n_added"),
+        F.sum(F.col("price_aud") * F.when(F.col("new") > 0, F.col("new"))).cast("decimal(28,4)").alias("total_price_aud"))
     by_date.where("n_removed + n_added > 0").write.parquet(f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
 
     changed = changes.select("pricing_date").collect()  # at most one per batch
     days = [r.pricing_date for r in changed]
     same = F.col("pricing_date").isin([F.lit(d) for d in days if d is not None]) | (F.col("pricing_date").isNull() & F.lit(None in days))
-    PartitionedTable(spark, path, "pricing_date").replace_partitions(days, fresh.where(same))
-    return changes.drop("rows")
+    fresh = fresh.where(same)
+    PartitionedTable(spark, path, "pricing_date").replace_partitions(days, fresh if counts else unfolded(fresh))
+    return changes

@@ -49,6 +49,18 @@ def test_only_changed_dates_are_written(spark, tmp_path):
     assert [d for d in before if before[d] == after.get(d)] == [f"pricing_date={WEEK[2]}"]
 
 
+def test_repeated_sightings_are_counted_in_the_updated_mart(spark, tmp_path):
+    old_dim = spark.createDataFrame([dim_row(1, "a", WEEK[0])], DIM)
+    new_dim = spark.createDataFrame([dim_row(1, "a", WEEK[1])], DIM).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    prices = spark.sql(f"""SELECT 1 AS product_id, DATE'{WEEK[0]}' AS pricing_date, CAST(2 AS DECIMAL(18,4)) AS price_aud,
+                           CAST(NULL AS DECIMAL(18,4)) AS size_quantity, 'g' AS size_unit FROM range(50000)""")
+    path = str(tmp_path / "mart")
+    M.mart_pricing(old_dim, prices, counted=True).write.partitionBy("pricing_date").parquet(path)
+    found = update_pricing_mart(spark, path, old_dim, new_dim, prices, WEEK[1], run_folder(spark, "test-counted-mart")).collect()
+    assert [tuple(r) for r in found] == [(WEEK[0], 0, 999_950_000, Decimal(2_000_000_000))]
+    assert [r.n_copies for r in spark.read.parquet(path).collect()] == [1_000_000_000]
+
+
 def history_by_hand(history: list[tuple], batches: list[tuple]) -> set:
     """Versions as (product, start, end) after the late batches, one product and batch at a time."""
     had = {(p, s) for p, s, _ in history}
