@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from pricemart.operators import recover
+from pricemart.session import configure
 from pricemart.sources.document_files import read_documents
 from pricemart.sources.exports import scan_exports
 from pricemart.sources.store import run_folder
@@ -23,6 +27,16 @@ def lost(spark, htmls: dict, status=lambda page: 200):
     return recover.lost_products(spark.createDataFrame(rows, PAGES))
 
 
+def test_python_holds_few_pages_at_once(spark):
+    @F.pandas_udf("int")
+    def together(pages: pd.Series) -> pd.Series:
+        return pd.Series([len(pages)] * len(pages))
+
+    configure(spark)
+    pages = spark.range(0, 5000, 1, 1).select(together("id").alias("n"))
+    assert pages.agg(F.max("n")).first()[0] <= 1000
+
+
 def test_products_are_lost_by_layout_and_by_cutoff(spark):
     whole = product(1)
     flat = product(2, pricing=None)
