@@ -5,17 +5,17 @@ word shingles (a bottom-k MinHash), with k one more than the shingles that a
 leaked copy may lack: so a document that holds enough of an item shares at
 least one sketch hash, and none is missed. A document looks up only hashes up
 to the largest sketch hash of the size classes that fit into it. Candidates
-are then verified by exact shingle containment.
-
-Everything is built-in functions; hashes are computed once per document.
+are then verified by exact shingle containment. Only their texts are moved: a
+bitmap of their ids holds back the others where they are read.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm.storage import stored
+from pricemart.llm.storage import is_member, membership, stored
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -42,6 +42,17 @@ def sketches(items: DataFrame, words: int = WORDS, containment: float = CONTAINM
                     F.slice("shingles", 1, least.cast("int")).alias("sketch")))
 
 
+def having_ids_of(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``others``, with few further ones, and without a shuffle of texts."""
+    wanted = membership(others, F.xxhash64("doc_id"))
+
+    @F.pandas_udf("boolean")
+    def occurs(keys: pd.Series) -> pd.Series:
+        return pd.Series(is_member(wanted, keys.to_numpy()))
+
+    return docs.where(occurs(F.xxhash64("doc_id")))
+
+
 def leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each item held by a document.
 
@@ -62,7 +73,7 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containment: fl
     low = hashed.select("doc_id", F.explode(F.filter("shingles", lambda h: h <= F.col("cut"))).alias("mark"))
     pairs = stored(low.join(marks, "mark").select("doc_id", "item_id").distinct(), "contamination")
     suspects = pairs.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))  # no more than there are items
-    text = docs.join(suspects, "doc_id").select("doc_id", "items", shingle_hashes(F.col("text"), words).alias("own"))
+    text = having_ids_of(docs, pairs).join(suspects, "doc_id").select("doc_id", "items", shingle_hashes(F.col("text"), words).alias("own"))
     held = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
     return (text.select("doc_id", "own", F.explode("items").alias("item_id")).join(known.select("item_id", "shingles"), "item_id")
             .select("doc_id", "item_id", held.alias("containment")).where(F.col("containment") >= containment)

@@ -170,6 +170,14 @@ def test_leaked_items_are_found_as_by_brute_force(spark):
     assert contamination.leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_only_texts_that_may_hold_an_item_are_moved(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'any text' AS text")
+    some = spark.createDataFrame([(17,), (17,), (4000,), (None,)], "doc_id long")
+    kept = contamination.having_ids_of(docs, some)
+    assert {17, 4000} <= {r.doc_id for r in kept.collect()} and kept.count() < 10
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_share_hashes_of_shared_passages():
     a, b = " ".join(made_words(1, 300)), " ".join(made_words(2, 300))
     passage = " ".join(made_words(3, 15))[:36]
