@@ -83,3 +83,19 @@ def test_layout_of_a_file_does_not_matter(spark, tmp_path):
         found.setdefault(r.path.rsplit("/", 1)[1], {})[r.doc_no] = (r.doc_id, r.product_id, json.loads(r.body))
     want = {1: ("a", 1, docs[0]), 2: ("b", 2, docs[1]), 3: (None, 3, docs[2])}
     assert found == {name: want for name in layouts} | {"single": {1: want[1]}}
+
+
+def test_only_documents_over_a_border_are_put_together(spark, tmp_path):
+    docs = [{"_id": str(i), "id": i, "tags": [{"k": i}, {}], "name": "a } b"} for i in range(300)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "docs").write_text(json.dumps(docs, indent=2))
+    work = run_folder(spark, "test-pieces")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        rows = read_documents(spark, str(tmp_path / "in"), work).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [json.loads(r.body) for r in sorted(rows, key=lambda r: r.doc_no)] == docs
+    pieces = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/pieces")
+    parts = pieces.select("part").distinct().count()
+    assert parts > 3 and pieces.count() < 300 + 5 * parts
