@@ -5,17 +5,18 @@ word shingles (a bottom-k MinHash), with k one more than the shingles that a
 leaked copy may lack: so a document that holds enough of an item shares at
 least one sketch hash, and none is missed. A document looks up only hashes up
 to the largest sketch hash of the size classes that fit into it. Candidates
-are then verified by exact shingle containment. Only their texts are moved: a
-bitmap of their ids holds back the others where they are read.
+are then verified by exact shingle containment. Only their texts are moved; a
+semi-join with the ids found holds back the others where they are read.
+
+Everything is built-in functions; hashes are computed once per document.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm.storage import is_member, membership, stored
+from pricemart.llm.storage import stored
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -43,14 +44,8 @@ def sketches(items: DataFrame, words: int = WORDS, containment: float = CONTAINM
 
 
 def having_ids_of(docs: DataFrame, others: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` occurs in ``others``, with few further ones, and without a shuffle of texts."""
-    wanted = membership(others, F.xxhash64("doc_id"))
-
-    @F.pandas_udf("boolean")
-    def occurs(keys: pd.Series) -> pd.Series:
-        return pd.Series(is_member(wanted, keys.to_numpy()))
-
-    return docs.where(occurs(F.xxhash64("doc_id")))
+    """The documents whose ``doc_id`` occurs in a stored table, whose known size lets Spark send it to them."""
+    return docs.join(others.select("doc_id"), "doc_id", "left_semi")
 
 
 def leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containment: float = CONTAINMENT) -> DataFrame:

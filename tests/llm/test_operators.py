@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricemart.llm import (chat, contamination, fingerprints, language, metric_join, mixing, quality, repeats, sequence_model,
                            toxicity)
 from pricemart.llm.hashing import winnow
+from pricemart.llm.storage import stored
 
 DOCS = "doc_id long, text string"
 
@@ -173,9 +174,9 @@ def test_leaked_items_are_found_as_by_brute_force(spark):
 def test_only_texts_that_may_hold_an_item_are_moved(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "'any text' AS text")
     some = spark.createDataFrame([(17,), (17,), (4000,), (None,)], "doc_id long")
-    kept = contamination.having_ids_of(docs, some)
-    assert {17, 4000} <= {r.doc_id for r in kept.collect()} and kept.count() < 10
-    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    kept = contamination.having_ids_of(docs, stored(some, "test-ids"))
+    assert sorted(r.doc_id for r in kept.collect()) == [17, 4000]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_fingerprints_share_hashes_of_shared_passages():
