@@ -1,24 +1,25 @@
 """Streams of page requests and captures: documents landed once, pages that never came.
 
-Both jobs keep only what recent arrivals need. Watermarks tell how far each
-stream has come, and Spark drops what lies further back than the stated limits.
+Both jobs carry on only what recent arrivals need, and forget what lies further
+back than the stated limits.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricemart.operators.extract import fragments_of, landed, parse_fragments
 from pricemart.sources.pages import is_usable
+from pricemart.streaming.jobs import _epochs, _run, _store_epoch
 
 LANDED = "capture_id bigint, fragment_no int, product_id int, date_extracted date, doc_id string, document variant"
 PAGE = ("run_id", "listing_id", "date_extracted", "page_no")
 OVERDUE = "run_id bigint, listing_id bigint, date_extracted date, page_no int, deadline timestamp_ntz, n_requests bigint"
+_CLOCK = "requested_at timestamp_ntz, captured_at timestamp_ntz"
+_OPEN = f"run_id bigint, listing_id bigint, date_extracted date, page_no int, capture_id bigint, {_CLOCK}, forget_at timestamp_ntz, missed timestamp_ntz"
 
 
 def _append(rows: DataFrame, root: str, schema: str) -> DataFrame:
@@ -52,55 +53,49 @@ def overdue_pages(requests: DataFrame, captures: DataFrame, root: str, limit: st
     """Report each requested page that no usable capture answered in time, once its deadline has passed.
 
     The deadline is the page's first request plus ``limit``; further requests of
-    the same page in the same run are retries. Requests wait for the capture that
-    carries their id in an outer join of both streams, which gives up after
-    ``limit``. The outcomes then meet per page. A page that was decided is
+    the same page in the same run are retries. Each micro-batch joins its rows to
+    those that earlier ones left open, decides the pages whose deadline both
+    streams have passed, and stores what stays open. A page that was decided is
     remembered for ``retried_within``, so that a retry after the deadline does not
     report it again. Rows of either stream may be out of order by ``lateness``.
     """
-    limit_us = int(pd.Timedelta(limit).total_seconds() * 1_000_000)
-    memory_ms = int(pd.Timedelta(retried_within).total_seconds() * 1000)
-    asked = (requests.select(*PAGE, F.col("capture_id").alias("asked_id"), F.col("requested_at").cast("timestamp").alias("requested_at"))
-             .withWatermark("requested_at", lateness))
-    came = (captures.where(is_usable(captures)).select("capture_id", F.col("captured_at").cast("timestamp").alias("captured_at"))
-            .withWatermark("captured_at", lateness))
-    span = F.expr(f"INTERVAL {limit_us // 1_000_000} SECONDS")
-    outcome = (asked.join(came, (F.col("asked_id") == F.col("capture_id"))
-                          & (F.col("captured_at") >= F.col("requested_at") - span)
-                          & (F.col("captured_at") <= F.col("requested_at") + span), "left_outer")
-               .select(*PAGE, "asked_id", "requested_at", F.unix_micros("requested_at").alias("asked_us"),
-                       F.unix_micros("captured_at").alias("came_us")))
-
-    def decide(page: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = json.loads(state.get[0]) if state.exists else {}  # request: when asked, when answered; None once decided
-        now = state.getCurrentWatermarkMs()
-        if seen is None:
-            if state.hasTimedOut:
-                state.remove()
-            else:
-                state.setTimeoutTimestamp(now + memory_ms)
-            return
-        if not state.hasTimedOut:
-            for rows in batches:
-                for request, asked, came in zip(rows.asked_id, rows.asked_us, rows.came_us):
-                    before = seen.get(str(request), (None, None))[1]
-                    times = [int(t) for t in (before, came) if not pd.isna(t)]
-                    seen[str(request)] = (int(asked), min(times, default=None))
-        deadline = min(asked for asked, _ in seen.values()) + limit_us
-        due = deadline // 1000 + 1
-        if now < due and not state.hasTimedOut:
-            state.update((json.dumps(seen),))
-            state.setTimeoutTimestamp(due)
-            return
-        # all outcomes up to the watermark are here, also when they came with the batch that moved it
-        state.update((json.dumps(None),))
-        state.setTimeoutTimestamp(now + memory_ms)
-        if not any(came is not None and came <= deadline for _, came in seen.values()):
-            n_requests = sum(asked <= deadline for asked, _ in seen.values())
-            yield pd.DataFrame([(*page, deadline, n_requests)], columns=[*PAGE, "deadline_us", "n_requests"])
-
-    late = outcome.groupBy(*PAGE).applyInPandasWithState(
-        decide, "run_id bigint, listing_id bigint, date_extracted date, page_no int, deadline_us bigint, n_requests bigint",
-        "seen string", "append", "EventTimeTimeout")
-    return _append(late.select(*PAGE, F.timestamp_micros("deadline_us").cast("timestamp_ntz").alias("deadline"), "n_requests"),
-                   root, OVERDUE)
+    spark = requests.sparkSession
+    span, slack, memory = (F.lit(pd.Timedelta(t).to_pytimedelta()) for t in (limit, lateness, retried_within))
+    asked = requests.select(*PAGE, "capture_id", F.col("requested_at").cast("timestamp_ntz").alias("requested_at"))
+    came = captures.where(is_usable(captures)).select("capture_id", F.col("captured_at").cast("timestamp_ntz").alias("captured_at"))
+    page = Window.partitionBy(*PAGE)
+
+    def decide(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        _store_epoch(batch.agg(F.max("requested_at").alias("requested_at"), F.max("captured_at").alias("captured_at")),
+                     f"{root}/clock", epoch_id)
+        both = F.max("requested_at").isNotNull() & F.max("captured_at").isNotNull()
+        now = (_epochs(spark, f"{root}/clock", _CLOCK).where(F.col("epoch") <= epoch_id)
+               .agg(F.when(both, F.least(F.max("requested_at"), F.max("captured_at")) - slack)).scalar())
+        rows = (_epochs(spark, f"{root}/open", _OPEN).where(F.col("epoch") == epoch_id - 1).drop("epoch", "missed")
+                .unionByName(batch, allowMissingColumns=True))
+
+        answers = rows.where("requested_at IS NULL AND captured_at IS NOT NULL").select("capture_id", "captured_at")
+        in_time = F.col("captured_at").between(F.col("requested_at") - span, F.col("deadline"))
+        decided = F.max("forget_at").over(page)  # rows of this micro-batch have none yet
+        due = F.col("deadline") < now
+        pages = (rows.where("requested_at IS NOT NULL").drop("captured_at")
+                 .join(answers.groupBy("capture_id").agg(F.min("captured_at").alias("captured_at")), "capture_id", "left")
+                 .withColumn("deadline", F.min("requested_at").over(page) + span)
+                 .withColumn("missed", F.when(due & decided.isNull() & ~F.max(F.coalesce(in_time, F.lit(False))).over(page), F.col("deadline")))
+                 .withColumn("forget_at", F.when(F.count_if(F.col("forget_at").isNull()).over(page) == 0, decided)
+                             .when(due | decided.isNotNull(), now + memory))
+                 .where(F.col("forget_at").isNull() | (F.col("forget_at") >= now)).drop("captured_at", "deadline"))
+        # an open page's first request is at most one limit old, and its capture may be dated one limit before that
+        waiting = answers.where(now.isNull() | (F.col("captured_at") >= now - span - span))
+        _store_epoch(pages.unionByName(waiting, allowMissingColumns=True), f"{root}/open", epoch_id)
+        batch.unpersist()
+
+        missed = spark.read.schema(_OPEN).parquet(f"{root}/open/epoch={epoch_id}").where("missed IS NOT NULL")
+        _store_epoch(missed.groupBy(*PAGE, F.col("missed").alias("deadline"))
+                     .agg(F.count_distinct(F.when(F.col("requested_at") <= F.col("missed"), F.col("capture_id"))).alias("n_requests")),
+                     f"{root}/overdue", epoch_id)
+
+    _run(asked.unionByName(came, allowMissingColumns=True).writeStream.foreachBatch(decide)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return _epochs(spark, f"{root}/overdue", OVERDUE).drop("epoch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pricemart.streaming import land_captures, overdue_pages
@@ -56,3 +57,17 @@ def test_pages_without_an_answer_in_time_are_reported_once(spark):
     # a retry after the deadline changes nothing
     assert arrive([(25, 5, 61), (8, 8, 120)], [(8, 120, 200)]) == late
     assert arrive([(9, 9, 240)], [(9, 240, 200)]) == late
+
+
+def test_overdue_pages_keep_no_state_per_shuffle_partition(spark):
+    root = tempfile.mkdtemp(prefix="pricemart-overdue-")
+    (spark.createDataFrame([(1, 1, 10, DAY, 1, _at(0)), (2, 1, 10, DAY, 2, _at(0)), (3, 1, 10, DAY, 3, _at(60))],
+                           "capture_id long, run_id long, listing_id long, date_extracted date, page_no int, requested_at timestamp_ntz")
+     .write.parquet(f"{root}/requests"))
+    (spark.createDataFrame([(1, _at(1), 200, "page"), (3, _at(60), 200, "page")],
+                           "capture_id long, captured_at timestamp_ntz, http_status int, html string")
+     .write.parquet(f"{root}/captures"))
+    found = overdue_pages(read_stream(spark, f"{root}/requests"), read_stream(spark, f"{root}/captures"), f"{root}/overdue")
+    assert [(r.page_no, r.deadline, r.n_requests) for r in found.collect()] == [(2, _at(24), 1)]
+    # state stores cost time for each shuffle partition and micro-batch, however few pages there are
+    assert os.path.isdir(f"{root}/overdue/checkpoint") and not os.path.exists(f"{root}/overdue/checkpoint/state")
